@@ -19,9 +19,11 @@ harmless; a purge writes a new generation instead of rewriting files in place.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakekit.functions import now_literal
 
@@ -197,23 +199,37 @@ class ChangeTable:
         log = self.spark.read.parquet(self._log_path)
         return log.orderBy(F.desc("generation")).first()
 
-    def _log(self, generation: int, oldest: int | None) -> None:
-        row = [(generation, oldest)]
-        self.spark.createDataFrame(row, "generation int, oldest_complete_version long").coalesce(1).write.mode(
-            "append"
-        ).parquet(self._log_path)
+    def _log(self, generation: int, oldest: int | None, schema_json: str) -> None:
+        row = [(generation, oldest, schema_json)]
+        self.spark.createDataFrame(
+            row, "generation int, oldest_complete_version long, table_schema string"
+        ).coalesce(1).write.mode("append").parquet(self._log_path)
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, rows: DataFrame, keys=DEFAULT_KEYS) -> "ChangeTable":
         """Write ``rows`` as generation 1 of a new change table under ``root``."""
         t = cls(spark, root, keys)
         rows.hint("rebalance", "_version").write.partitionBy("_version").parquet(t._generation_path(1))
-        t._log(1, None)
+        t._log(1, None, rows.schema.json())
         return t
 
+    @classmethod
+    def ensure(cls, spark: SparkSession, root: str, schema, keys=DEFAULT_KEYS) -> "ChangeTable":
+        """Open the change table under ``root``, creating an empty one with ``schema`` if missing."""
+        t = cls(spark, root, keys)
+        try:
+            t._state()
+            return t
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+        return cls.create(spark, root, spark.createDataFrame([], schema), keys)
+
     def read(self) -> DataFrame:
         """All change rows, columns in stored order with ``_version`` among the metadata."""
-        df = self.spark.read.parquet(self._generation_path(self._state().generation))
+        state = self._state()
+        schema = T.StructType.fromJson(json.loads(state.table_schema))
+        df = self.spark.read.schema(schema).parquet(self._generation_path(state.generation))
         user = [c for c in df.columns if c not in META_COLUMNS]
         return df.select(*user, *META_COLUMNS)
 
@@ -264,5 +280,5 @@ class ChangeTable:
         kept = retained_rows(current, now, retention_hours, self.keys)
         nxt = state.generation + 1
         kept.hint("rebalance", "_version").write.partitionBy("_version").parquet(self._generation_path(nxt))
-        self._log(nxt, oldest)
+        self._log(nxt, oldest, state.table_schema)
         return self.read()
