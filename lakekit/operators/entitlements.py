@@ -21,10 +21,15 @@ from pyspark.sql import functions as F
 ALL_PRIVILEGES = "ALL_PRIVILEGES"
 
 
-def _latest(events: DataFrame, keys: list[str], value: str = "action") -> DataFrame:
-    """Latest ``value`` and its ``seq`` per key tuple."""
+def _latest_flag(events: DataFrame, keys: list[str], flag) -> DataFrame:
+    """Per key tuple: whether the latest event (greatest ``seq``) satisfies ``flag``, and that seq.
+
+    The flag travels as an integer so the aggregate keeps fixed-width buffers
+    and runs as a hash aggregate with a map-side partial step.
+    """
     return events.groupBy(*keys).agg(
-        F.max_by(F.struct(F.col(value).alias("v"), F.col("seq").alias("s")), F.col("seq")).alias("_last")
+        F.max_by(flag.cast("int"), F.col("seq")).alias("_in"),
+        F.max("seq").alias("_seq"),
     )
 
 
@@ -37,16 +42,16 @@ def grant_state(events: DataFrame) -> DataFrame:
     g = events.where(F.col("action").isin("GRANT", "REVOKE")).withColumn(
         "privilege", F.upper(F.trim(F.col("privilege")))
     )
-    last = _latest(g, ["securable_type", "full_name", "principal", "privilege"])
-    return last.where(F.col("_last.v") == "GRANT").select(
-        "securable_type", "full_name", "principal", "privilege", F.col("_last.s").alias("granted_seq")
+    last = _latest_flag(g, ["securable_type", "full_name", "principal", "privilege"], F.col("action") == "GRANT")
+    return last.where(F.col("_in") == 1).select(
+        "securable_type", "full_name", "principal", "privilege", F.col("_seq").alias("granted_seq")
     )
 
 
 def current_owners(events: DataFrame) -> DataFrame:
     """The owner of each object: the principal of its latest SET_OWNER event."""
     o = events.where(F.col("action") == "SET_OWNER")
-    return _latest(o, ["full_name"], "principal").select("full_name", F.col("_last.v").alias("owner"))
+    return o.groupBy("full_name").agg(F.max_by("principal", "seq").alias("owner"))
 
 
 def ancestors_and_self(name) -> F.Column:
@@ -68,22 +73,23 @@ def effective_privileges(events: DataFrame, principal_groups: DataFrame) -> Data
             F.col("owner").alias("principal"), F.col("full_name").alias("holder"), F.lit(ALL_PRIVILEGES).alias("privilege")
         )
     )
+    # A group's holding also holds for each member: expand before fanning out to objects.
+    members = principal_groups.select(F.col("group_name").alias("principal"), "member").distinct()
+    holders = (
+        holdings.join(members, "principal", "left")
+        .select(F.explode(F.array_compact(F.array("principal", "member"))).alias("principal"), "holder", "privilege")
+        .distinct()
+    )
     objects = events.select("full_name").distinct()
     # Each object paired with itself and its ancestors: a holding on any of them applies.
     covers = objects.select("full_name", F.explode(ancestors_and_self(F.col("full_name"))).alias("holder"))
-    on_objects = covers.join(holdings, "holder").select("principal", "full_name", "privilege")
-    members = principal_groups.select(F.col("group_name").alias("principal"), "member").distinct()
-    via_groups = on_objects.join(members, "principal").select(F.col("member").alias("principal"), "full_name", "privilege")
-    return on_objects.unionByName(via_groups).distinct()
+    return covers.join(holders, "holder").select("principal", "full_name", "privilege").distinct()
 
 
 def share_membership(events: DataFrame) -> DataFrame:
     """Current members of each share: one row per (share_name, kind, member) in, with its deciding seq."""
-    e = events.withColumn("action", F.upper(F.col("action")))
-    last = _latest(e, ["share_name", "kind", "member"])
-    return last.where(F.col("_last.v") == "ADD").select(
-        "share_name", "kind", "member", F.col("_last.s").alias("last_seq")
-    )
+    last = _latest_flag(events, ["share_name", "kind", "member"], F.upper(F.col("action")) == "ADD")
+    return last.where(F.col("_in") == 1).select("share_name", "kind", "member", F.col("_seq").alias("last_seq"))
 
 
 def share_entitlements(events: DataFrame) -> DataFrame:

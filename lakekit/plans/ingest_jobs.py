@@ -24,6 +24,7 @@ from lakekit.streaming.ingest import (
     load_schema,
     read_files,
     run_until_idle,
+    start,
     spread_partitions,
     with_provenance,
 )
@@ -217,12 +218,16 @@ def metrics_run(spark: SparkSession, source: str, records: str, metrics: str, ch
     return run_until_idle(df, Sink(checkpoint, foreach_batch=handler))
 
 
-def repartitioned_run(spark: SparkSession, source: str, target: str, checkpoint: str, schema=CUSTOMER_SCHEMA) -> StreamingQuery:
-    """Ingest large batches spread over twice the default parallelism on a 5-second trigger."""
-    return json_schema_run(
-        spark, source, target, checkpoint, schema,
-        spread=spread_partitions(spark), trigger={"processingTime": "5 seconds"},
-    )
+def repartitioned_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
+                         schema=CUSTOMER_SCHEMA, interval: str = "5 seconds") -> StreamingQuery:
+    """Start a long-running ingestion that spreads each batch over twice the default parallelism.
+
+    The query keeps running on a processing-time trigger; call
+    ``processAllAvailable()`` to wait for landed files and ``stop()`` to end it.
+    """
+    df = read_files(spark, FileSource(source, "json", schema))
+    sink = Sink(checkpoint, path=target, spread=spread_partitions(spark), trigger={"processingTime": interval})
+    return start(df, sink)
 
 
 def transaction_feed_run(spark: SparkSession, source: str, table_root: str, bad: str, checkpoint: str) -> StreamingQuery:

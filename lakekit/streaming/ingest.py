@@ -237,6 +237,25 @@ def run_until_idle(df: DataFrame, sink: Sink) -> StreamingQuery:
     return q
 
 
+def wait_for_batches(query: StreamingQuery, batches: int = 1, timeout_s: float = 600.0) -> None:
+    """Block until ``query`` has completed ``batches`` micro-batches since it started.
+
+    Without a per-trigger cap, the first batch after a start takes every file
+    present, so waiting for one batch is enough to drain a landing folder.
+    """
+    import time
+
+    deadline = time.monotonic() + timeout_s
+    while len(query.recentProgress) < batches:
+        if query.exception() is not None:
+            raise query.exception()
+        if not query.isActive:
+            break
+        if time.monotonic() > deadline:
+            raise TimeoutError(f"stream {query.name or query.id} did not finish {batches} batches in time")
+        time.sleep(0.05)
+
+
 def spread_partitions(spark: SparkSession, factor: int = 2) -> int:
     """``factor`` times the default parallelism: the partition count for large batches."""
     return factor * spark.sparkContext.defaultParallelism
