@@ -2,10 +2,10 @@
 
 Flows record many sources feeding one target.  ``lineage_edges`` turns them
 into distinct ``source -> target`` edges.  ``lineage_closure`` walks the edges
-breadth-first for a whole DataFrame of start tables at once: each round joins
-the frontier to the edges, removes ``(start, table)`` pairs already reached with
-an anti join, and checkpoints the new level into the shared checkpoint folder so
-the plan never grows with the number of rounds.  The first round that reaches a
+breadth-first for a whole DataFrame of start tables (and both directions) at
+once: each round joins the frontier to the edges and removes ``(start, table)``
+pairs already reached with an anti join.  Each level is checkpointed into the
+shared checkpoint folder, so the plan never grows with the number of rounds.  The first round that reaches a
 table gives its minimum depth; cycles end because nothing is visited twice.
 The number of rounds is the longest shortest path, not the number of tables.
 """
@@ -50,23 +50,26 @@ def lineage_edges(flows: DataFrame) -> DataFrame:
     )
 
 
-def lineage_closure(edges: DataFrame, starts: DataFrame, direction: str = "upstream") -> DataFrame:
-    """Every table related to each start table, with the fewest edges between them.
+def _closure(edges: DataFrame, starts: DataFrame, directions: list[str]) -> DataFrame:
+    """Breadth-first closure for each ``(direction, start_table)``.
 
-    ``edges`` has ``source_table, target_table``; ``starts`` has ``start_table``.
-    ``upstream`` follows edges against their direction (what a table depends
-    on), ``downstream`` along it (what depends on the table).  The start table
-    itself is never reported.  Output: ``start_table, related_table, depth``.
+    Each level is written as a reliable checkpoint: the next level's plan then
+    starts from stored rows, so plans stay small and a lost executor never forces
+    earlier levels to be recomputed.  The visited set is a union of checkpointed
+    levels, collapsed into one checkpoint every ``COLLAPSE_EVERY`` levels.
     """
-    if direction not in ("upstream", "downstream"):
-        raise ValueError("direction must be 'upstream' or 'downstream'")
-    shared_dir(edges.sparkSession)
-    here, there = ("target_table", "source_table") if direction == "upstream" else ("source_table", "target_table")
-    step = edges.select(F.col(here).alias("node"), F.col(there).alias("next")).distinct()
+    spark = edges.sparkSession
+    shared_dir(spark)
+    steps = []
+    for d in directions:
+        here, there = ("target_table", "source_table") if d == "upstream" else ("source_table", "target_table")
+        steps.append(edges.select(F.lit(d).alias("direction"), F.col(here).alias("node"), F.col(there).alias("next")))
+    step = reduce(DataFrame.unionByName, steps).distinct()
+    keys = ["direction", "start_table", "node"]
+    roots = starts.select(normalise_name("start_table").alias("start_table")).distinct()
     level = (
-        starts.select(normalise_name("start_table").alias("start_table"))
-        .distinct()
-        .select("start_table", F.col("start_table").alias("node"), F.lit(0).alias("depth"))
+        roots.select(F.explode(F.array(*[F.lit(d) for d in directions])).alias("direction"), "start_table")
+        .select("direction", "start_table", F.col("start_table").alias("node"), F.lit(0).alias("depth"))
         .checkpoint()
     )
     visited = level
@@ -74,12 +77,9 @@ def lineage_closure(edges: DataFrame, starts: DataFrame, direction: str = "upstr
     depth = 0
     while True:
         depth += 1
-        reached = level.join(step, "node").select("start_table", F.col("next").alias("node")).distinct()
-        level = (
-            reached.join(visited, ["start_table", "node"], "left_anti")
-            .withColumn("depth", F.lit(depth))
-            .checkpoint()
-        )
+        reached = level.join(step, ["direction", "node"]).select("direction", "start_table", F.col("next").alias("node"))
+        level = reached.distinct().join(visited, keys, "left_anti").withColumn("depth", F.lit(depth))
+        level = level.checkpoint()
         if level.isEmpty():
             break
         found.append(level)
@@ -87,14 +87,27 @@ def lineage_closure(edges: DataFrame, starts: DataFrame, direction: str = "upstr
         if depth % COLLAPSE_EVERY == 0:
             visited = visited.checkpoint()
     if not found:
-        return edges.sparkSession.createDataFrame([], "start_table string, related_table string, depth int")
+        return spark.createDataFrame([], "direction string, start_table string, related_table string, depth int")
     return reduce(DataFrame.unionByName, found).select(
-        "start_table", F.col("node").alias("related_table"), "depth"
+        "direction", "start_table", F.col("node").alias("related_table"), "depth"
     )
 
 
+def lineage_closure(edges: DataFrame, starts: DataFrame, direction: str = "upstream") -> DataFrame:
+    """Every table related to each start table, with the fewest edges between them.
+
+    ``edges`` has ``source_table, target_table``; ``starts`` has ``start_table``.
+    ``upstream`` follows edges against their direction (what a table depends
+    on), ``downstream`` along it (what depends on the table).  The start table
+    itself is never reported.  Output: ``start_table, related_table, depth``.
+    """
+    if direction not in ("upstream", "downstream"):
+        raise ValueError("direction must be 'upstream' or 'downstream'")
+    return _closure(edges, starts, [direction]).drop("direction")
+
+
 def lineage_both_ways(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Upstream and downstream closure of each start table, labelled by ``direction``."""
-    up = lineage_closure(edges, starts, "upstream").withColumn("direction", F.lit("upstream"))
-    down = lineage_closure(edges, starts, "downstream").withColumn("direction", F.lit("downstream"))
-    return up.unionByName(down).select("start_table", "direction", "related_table", "depth")
+    """Upstream and downstream closure of each start table in one walk, labelled by ``direction``."""
+    return _closure(edges, starts, ["upstream", "downstream"]).select(
+        "start_table", "direction", "related_table", "depth"
+    )
