@@ -98,3 +98,12 @@ def share_entitlements(events: DataFrame) -> DataFrame:
     recipients = m.where(F.col("kind") == "RECIPIENT").select("share_name", F.col("member").alias("recipient"))
     tables = m.where(F.col("kind") == "TABLE").select("share_name", F.col("member").alias("table_name"))
     return recipients.join(tables, "share_name").select("recipient", "share_name", "table_name")
+
+
+def access_review(effective: DataFrame) -> DataFrame:
+    """Per principal and privilege: how many objects it holds that privilege on.
+
+    ``effective`` is ``effective_privileges`` output; the review is one
+    aggregate with a map-side partial step.
+    """
+    return effective.groupBy("principal", "privilege").agg(F.count(F.lit(1)).alias("object_count"))

@@ -77,6 +77,25 @@ def table_health(stats: DataFrame) -> DataFrame:
     )
 
 
+def partition_health(listing: DataFrame, target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> DataFrame:
+    """Per table partition: data files, total and mean bytes, and whether compaction would rewrite it.
+
+    ``listing`` has ``table_name, partition, file_path, size_bytes``
+    (``partition`` NULL for an unpartitioned table).  A partition needs
+    compaction when more than one of its data files is below ``target_bytes``.
+    """
+    data = _is_data_file(F.col("file_path"))
+    size = F.when(data, F.col("size_bytes"))
+    small = F.count_if(data & (F.col("size_bytes") < target_bytes))
+    return listing.groupBy("table_name", "partition").agg(
+        F.count_if(data).alias("file_count"),
+        F.coalesce(F.sum(size), F.lit(0)).cast("bigint").alias("total_bytes"),
+        F.avg(size).alias("avg_bytes"),
+        small.alias("small_files"),
+        (small > 1).alias("needs_compaction"),
+    )
+
+
 def table_listing(spark: SparkSession, table: str) -> DataFrame:
     """Data files of a catalog table: ``file_path, size_bytes``, the partition columns and ``num_rows``."""
     parts = partition_columns(spark, table)

@@ -111,3 +111,17 @@ def lineage_both_ways(edges: DataFrame, starts: DataFrame) -> DataFrame:
     return _closure(edges, starts, ["upstream", "downstream"]).select(
         "start_table", "direction", "related_table", "depth"
     )
+
+
+def lineage_degree(edges: DataFrame) -> DataFrame:
+    """Per table: how many distinct tables feed it directly and how many it feeds.
+
+    Self-edges count on both sides.  One row per table that appears in any edge.
+    """
+    fan_in = edges.groupBy(F.col("target_table").alias("table_name")).agg(F.count(F.lit(1)).alias("direct_sources"))
+    fan_out = edges.groupBy(F.col("source_table").alias("table_name")).agg(F.count(F.lit(1)).alias("direct_dependents"))
+    return fan_in.join(fan_out, "table_name", "full").select(
+        "table_name",
+        F.coalesce("direct_sources", F.lit(0)).alias("direct_sources"),
+        F.coalesce("direct_dependents", F.lit(0)).alias("direct_dependents"),
+    )

@@ -98,6 +98,11 @@ def effective_privileges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def access_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per principal and privilege, the number of objects it reaches after inheritance and groups."""
+    return entitlements.access_review(effective_privileges_job(spark, tables_dir))
+
+
 def share_entitlements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return entitlements.share_entitlements(read_table(spark, tables_dir, "share_events"))
 
@@ -230,3 +235,9 @@ WITH {_SHARE_CTE}
 SELECT r.member AS recipient, r.share_name, t.member AS table_name
 FROM m r JOIN m t ON r.share_name = t.share_name AND r.kind = 'RECIPIENT' AND t.kind = 'TABLE'
 """
+
+ACCESS_REVIEW_SQL = f"""
+SELECT principal, privilege, count(*) AS object_count
+FROM ({EFFECTIVE_PRIVILEGES_SQL})
+GROUP BY principal, privilege
+"""

@@ -23,6 +23,11 @@ def table_health_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layout.table_health(layout.file_statistics(read_table(spark, tables_dir, "storage_files")))
 
 
+def partition_health_job(spark: SparkSession, tables_dir: str, target_bytes: int = layout.DEFAULT_TARGET_FILE_BYTES) -> DataFrame:
+    """Per table partition of the storage listing: files, bytes and whether compaction would rewrite it."""
+    return layout.partition_health(read_table(spark, tables_dir, "storage_files"), target_bytes)
+
+
 def column_statistics_job(spark: SparkSession, tables_dir: str, table: str = "transactions",
                           catalog_table: str | None = None) -> DataFrame:
     """Exact statistics of every column; with ``catalog_table`` they are also stored in the catalog.
@@ -128,6 +133,22 @@ stats AS (
 
 FILE_STATISTICS_SQL = f"WITH {_LISTING_CTE} SELECT * FROM stats"
 
+PARTITION_HEALTH_SQL = """
+WITH files AS (
+    SELECT table_name, "partition", size_bytes,
+           NOT (regexp_extract(file_path, '[^/]*$') LIKE '\\_%' ESCAPE '\\'
+                OR regexp_extract(file_path, '[^/]*$') LIKE '.%') AS is_data
+    FROM storage_files
+)
+SELECT table_name, "partition",
+       count(*) FILTER (WHERE is_data) AS file_count,
+       CAST(coalesce(sum(size_bytes) FILTER (WHERE is_data), 0) AS BIGINT) AS total_bytes,
+       avg(size_bytes) FILTER (WHERE is_data) AS avg_bytes,
+       count(*) FILTER (WHERE is_data AND size_bytes < 134217728) AS small_files,
+       count(*) FILTER (WHERE is_data AND size_bytes < 134217728) > 1 AS needs_compaction
+FROM files GROUP BY table_name, "partition"
+"""
+
 TABLE_HEALTH_SQL = f"""
 WITH {_LISTING_CTE}
 SELECT table_name, file_count, avg_bytes,

@@ -25,6 +25,11 @@ def lineage_edges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _edges(spark, tables_dir)
 
 
+def lineage_degree_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Direct fan-in and fan-out of every table in the recorded flows."""
+    return lineage.lineage_degree(_edges(spark, tables_dir))
+
+
 def lineage_upstream_job(spark: SparkSession, tables_dir: str, starts=None) -> DataFrame:
     return lineage.lineage_closure(_edges(spark, tables_dir), _starts(spark, starts or UPSTREAM_STARTS), "upstream")
 
@@ -61,6 +66,16 @@ FROM labelled GROUP BY source_table, target_table
 """
 
 
+LINEAGE_DEGREE_SQL = f"""
+WITH {_EDGES_CTE},
+fan_in AS (SELECT target_table AS table_name, count(*) AS direct_sources FROM e GROUP BY 1),
+fan_out AS (SELECT source_table AS table_name, count(*) AS direct_dependents FROM e GROUP BY 1)
+SELECT coalesce(i.table_name, o.table_name) AS table_name,
+       coalesce(direct_sources, 0) AS direct_sources, coalesce(direct_dependents, 0) AS direct_dependents
+FROM fan_in i FULL OUTER JOIN fan_out o ON i.table_name = o.table_name
+"""
+
+
 def _walk_sql(starts: list[str], here: str, there: str, name: str) -> str:
     values = ", ".join(f"('{s}')" for s in starts)
     return f"""

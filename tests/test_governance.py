@@ -94,3 +94,7 @@ def test_revoke_cancels_only_identical_grant_and_inheritance(spark):
     eff = {tuple(r) for r in entitlements.effective_privileges(ev, groups).collect()}
     assert ("carol", "c.s.t", "ALL_PRIVILEGES") in eff and ("team", "c.s.t", "USE SCHEMA") in eff
     assert ("alice", "c.s.t", "ALL_PRIVILEGES") in eff and ("team", "c", "ALL_PRIVILEGES") not in eff
+
+
+def test_access_review_matches_sql(spark, tables):
+    assert_same_rows(g.access_review_job(spark, tables), tables, g.ACCESS_REVIEW_SQL)

@@ -143,3 +143,17 @@ def test_optimized_write_partitions_by_month(spark, tables, workdir):
     months = out.select("txn_month").distinct().count()
     assert len(out.inputFiles()) == months
     assert math.isclose(out.count(), spark.read.parquet(f"{tables}/transactions.parquet").count())
+
+
+def test_partition_health_matches_sql(spark, tables):
+    assert_same_rows(lj.partition_health_job(spark, tables), tables, lj.PARTITION_HEALTH_SQL)
+
+
+def test_partition_health_flags_only_partitions_with_small_files(spark):
+    listing = spark.createDataFrame(
+        [("t", "d=1", "/t/d=1/a", 10), ("t", "d=1", "/t/d=1/b", 10), ("t", "d=2", "/t/d=2/a", 10),
+         ("t", "d=2", "/t/d=2/_SUCCESS", 0), ("u", None, "/u/a", 2**30)],
+        "table_name string, partition string, file_path string, size_bytes long",
+    )
+    got = {(r.table_name, r.partition): (r.file_count, r.needs_compaction) for r in layout.partition_health(listing).collect()}
+    assert got == {("t", "d=1"): (2, True), ("t", "d=2"): (1, False), ("u", None): (1, False)}

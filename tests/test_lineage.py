@@ -69,3 +69,13 @@ def test_closure_without_edges(spark):
     edges = spark.createDataFrame([], "source_table string, target_table string")
     starts = spark.createDataFrame([("a",)], "start_table string")
     assert lineage.lineage_closure(edges, starts).count() == 0
+
+
+def test_lineage_degree_matches_sql(spark, tables):
+    assert_same_rows(lj.lineage_degree_job(spark, tables), tables, lj.LINEAGE_DEGREE_SQL)
+
+
+def test_lineage_degree_counts_self_edges_both_ways(spark):
+    edges = spark.createDataFrame([("a", "b"), ("a", "c"), ("c", "c")], "source_table string, target_table string")
+    got = {r.table_name: (r.direct_sources, r.direct_dependents) for r in lineage.lineage_degree(edges).collect()}
+    assert got == {"a": (0, 2), "b": (1, 0), "c": (2, 1)}
