@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakekit.functions import utc_date
 from lakekit.operators import layout
+from lakekit.session import scratch_dir
 from lakekit.sources import catalog
 from lakekit.sources.tables import read_table, table_path
 
@@ -29,14 +30,16 @@ def partition_health_job(spark: SparkSession, tables_dir: str, target_bytes: int
 
 
 def column_statistics_job(spark: SparkSession, tables_dir: str, table: str = "transactions",
-                          catalog_table: str | None = None) -> DataFrame:
-    """Exact statistics of every column; with ``catalog_table`` they are also stored in the catalog.
+                          catalog_table: str | None = None, store: bool = True) -> DataFrame:
+    """Exact statistics of every column, also stored with the table in the catalog.
 
     ``catalog_table`` names an external table declared over the table's files
-    (created if missing) whose catalog entry receives the statistics.
+    (created if missing; by default in a new database) whose catalog entry
+    receives the statistics.  ``store=False`` only computes them.
     """
     df = read_table(spark, tables_dir, table)
-    if catalog_table:
+    if store:
+        catalog_table = catalog_table or f"{catalog.scratch_database(spark, 'stats')}.{table}"
         if not spark.catalog.tableExists(catalog_table):
             spark.catalog.createTable(catalog_table, path=table_path(tables_dir, table), source="parquet")
         layout.store_column_statistics(spark, catalog_table)
@@ -77,8 +80,15 @@ def monthly_transactions(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn("txn_month", F.date_format(utc_date("transaction_date"), "yyyy-MM"))
 
 
-def optimized_write_job(spark: SparkSession, tables_dir: str, location: str, table: str) -> DataFrame:
-    """Write transactions by month with balanced files, then compact months left with small files."""
+def optimized_write_job(spark: SparkSession, tables_dir: str, location: str | None = None,
+                        table: str | None = None) -> DataFrame:
+    """Write transactions by month with balanced files, then compact months left with small files.
+
+    Without ``location``/``table`` the table goes to a new folder and database
+    under the session's shared folder.
+    """
+    location = location or scratch_dir(spark, "monthly") + "/table"
+    table = table or f"{catalog.scratch_database(spark, 'monthly')}.transactions_monthly"
     layout.balanced_partitioned_write(monthly_transactions(read_table(spark, tables_dir, "transactions")), location, ["txn_month"])
     schema = read_table(spark, tables_dir, "transactions").schema
     columns = [(f.name, f.dataType.simpleString()) for f in schema.fields] + [("txn_month", "string")]

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lakekit.defaults import REPORT_AS_OF
 from lakekit.operators import quality, refine
 from lakekit.operators.merge import merge_into_table, write_table
+from lakekit.session import scratch_dir
+from lakekit.sources.catalog import scratch_database
 from lakekit.sources.tables import read_table
 
 
@@ -44,9 +46,15 @@ def refresh_layers(spark: SparkSession, bronze: DataFrame, orders: DataFrame, da
     return gold_rows, checks
 
 
-def medallion_refresh_job(spark: SparkSession, tables_dir: str, database: str, storage_root: str,
-                          now=REPORT_AS_OF) -> DataFrame:
-    """Refresh the layers from the ``bronze_customers`` and ``transactions`` tables; returns gold."""
+def medallion_refresh_job(spark: SparkSession, tables_dir: str, database: str | None = None,
+                          storage_root: str | None = None, now=REPORT_AS_OF) -> DataFrame:
+    """Refresh the layers from the ``bronze_customers`` and ``transactions`` tables; returns gold.
+
+    Without ``database``/``storage_root`` the layer tables go to a new database
+    and folder under the session's shared folder.
+    """
+    database = database or scratch_database(spark, "layers")
+    storage_root = storage_root or scratch_dir(spark, "layers")
     gold, checks = refresh_layers(
         spark, read_table(spark, tables_dir, "bronze_customers"), read_table(spark, tables_dir, "transactions"),
         database, storage_root, now,

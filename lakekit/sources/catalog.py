@@ -36,6 +36,17 @@ def create_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{loc}")
 
 
+def scratch_database(spark: SparkSession, prefix: str = "lakekit") -> str:
+    """Create a new, uniquely named database stored under the session's shared folder."""
+    import uuid
+
+    from lakekit.session import scratch_dir
+
+    name = f"{prefix}_{uuid.uuid4().hex[:12]}"
+    create_database(spark, name, scratch_dir(spark, name))
+    return name
+
+
 def load_managed_table(spark: SparkSession, name: str, rows: DataFrame, columns) -> DataFrame:
     """Load ``rows`` into a new managed table with exactly the declared columns, in order.
 

@@ -5,7 +5,6 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from lakekit.defaults import REPORT_AS_OF
 from lakekit.operators import refine
 from lakekit.operators.merge import DuplicateKeyError, merge_into_table, upsert_rows, write_table
 from lakekit.plans import layout_jobs, medallion, refinement, table_jobs
