@@ -60,6 +60,9 @@ class FileSource:
 
 def _reader_options(src: FileSource) -> dict:
     opts = {"timeZone": src.time_zone}
+    if src.file_format in ("json", "text", "csv"):
+        # Only a newline ends a record, so a stray carriage return stays in its line.
+        opts["lineSep"] = "\n"
     if src.recursive:
         opts["recursiveFileLookup"] = "true"
     if src.file_format == "csv":
