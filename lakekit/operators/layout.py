@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -190,15 +191,44 @@ def _writer(df: DataFrame, bloom_columns=(), expected_distinct: int | None = Non
     return w
 
 
-def _repoint(spark: SparkSession, table: str, folder: str, parts: list[str], partition_values: list[dict] | None):
-    """Point the table (or the rewritten partitions) at ``folder``."""
+# Name under which the catalog records a partition whose value is NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _sql_literal(v) -> str:
+    if v is None:
+        return f"'{NULL_PARTITION}'"
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, (int, float)):
+        return repr(v)
+    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _written_partitions(spark: SparkSession, table: str, folder: str, parts: list[str]) -> list:
+    """``(values, directory)`` of every partition written under ``folder``.
+
+    Read back under the table's schema so values keep their declared types; the
+    directory comes from the files themselves, so Spark's escaping of special
+    characters and of NULL is taken as written.
+    """
+    schema = spark.table(table).schema
+    located = spark.read.schema(schema).parquet(folder).select(
+        F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]*$", 1).alias("_dir"), *parts
+    )
+    # File paths in ``_metadata`` are URIs: decode them back to the stored directory names.
+    return [(tuple(r[p] for p in parts), unquote(r["_dir"])) for r in located.distinct().collect()]
+
+
+def _repoint(spark: SparkSession, table: str, folder: str, parts: list[str], partition_values=None):
+    """Point the table (or each partition written under ``folder``) at the new files."""
     if not parts:
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
     else:
-        for spec in partition_values or []:
-            clause = ", ".join(f"`{k}` = '{v}'" for k, v in spec.items())
-            sub = "/".join(f"{k}={v}" for k, v in spec.items())
-            spark.sql(f"ALTER TABLE {table} PARTITION ({clause}) SET LOCATION '{folder}/{sub}'")
+        for values, directory in _written_partitions(spark, table, folder, parts):
+            clause = ", ".join(f"`{k}` = {_sql_literal(v)}" for k, v in zip(parts, values))
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({clause}) LOCATION '{directory}'")
+            spark.sql(f"ALTER TABLE {table} PARTITION ({clause}) SET LOCATION '{directory}'")
     spark.catalog.refreshTable(table)
 
 
@@ -225,7 +255,9 @@ def _bucketed(rows: DataFrame, plan: DataFrame, parts: list[str], data_cols: lis
     n_total = plan.agg(F.sum("n_files").alias("n")).first().n or 1
     planned = broadcast_if_small(plan.select(*parts, "n_files")) if parts else plan.select("n_files")
     if parts:
-        tagged = rows.join(planned, parts)
+        r, q = rows.alias("_r"), planned.alias("_q")
+        cond = [F.col(f"_r.`{p}`").eqNullSafe(F.col(f"_q.`{p}`")) for p in parts]
+        tagged = r.join(q, cond).select("_r.*", "_q.n_files")
     else:
         tagged = rows.withColumn("n_files", F.lit(n_total))
     bucket = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in data_cols]), F.col("n_files"))
@@ -245,13 +277,18 @@ def compact_table(spark: SparkSession, table: str, target_bytes: int = DEFAULT_T
         return plan
     src = spark.table(table)
     data_cols = [c for c in src.columns if c not in parts]
-    rows = src.join(broadcast_if_small(plan.select(*parts)), parts, "left_semi") if parts else src
+    if parts:
+        wanted = broadcast_if_small(plan.select(*parts)).alias("_w")
+        # Null-safe: a partition whose value is NULL is compacted like any other.
+        cond = [F.col(f"_s.`{p}`").eqNullSafe(F.col(f"_w.`{p}`")) for p in parts]
+        rows = src.alias("_s").join(wanted, cond, "left_semi").select("_s.*")
+    else:
+        rows = src
     tagged, n_total = _bucketed(rows, plan, parts, data_cols)
     out = tagged.repartition(n_total, *[F.col(p) for p in parts], F.col("_file")).drop("_file")
     folder = new_layout_folder(spark, table, "compacted")
     _writer(out.select(*data_cols, *parts)).partitionBy(*parts).save(folder)
-    specs = [r.asDict() for r in plan.select(*parts).collect()] if parts else None
-    _repoint(spark, table, folder, parts, specs)
+    _repoint(spark, table, folder, parts)
     return plan
 
 
@@ -277,19 +314,28 @@ def _bucket_of(key: Column, edges: list[float], lo: int = 0, hi: int | None = No
     )
 
 
-def zorder_key(df: DataFrame, columns: list[str], bits: int = ZORDER_BITS) -> Column:
+# Rows sampled to place the quantile boundaries of the clustering columns.
+QUANTILE_SAMPLE_ROWS = 1_000_000
+
+
+def zorder_key(df: DataFrame, columns: list[str], bits: int = ZORDER_BITS, row_count: int | None = None) -> Column:
     """A Z-order (bit-interleaved) key over quantile buckets of ``columns``.
 
     Bucket boundaries are approximate quantiles, so a skewed column (one value
     holding a tenth of the rows) still spreads its other values over many
     buckets, and the hot value's rows are split by the remaining columns.
-    Only ``2**bits`` boundaries per column reach the driver.
+    Boundaries are placed on a deterministic sample of about
+    ``QUANTILE_SAMPLE_ROWS`` rows when ``row_count`` says the table is larger;
+    only ``2**bits`` boundaries per column reach the driver.
     """
     dtypes = dict((f.name, f.dataType.simpleString()) for f in df.schema.fields)
     keys = [_order_key(F.col(c), dtypes[c]).alias(c) for c in columns]
     n = 2 ** bits
     probs = [i / n for i in range(1, n)]
-    bounds = df.select(*keys).approxQuantile(columns, probs, 0.5 / n)
+    sample = df.select(*keys)
+    if row_count and row_count > QUANTILE_SAMPLE_ROWS:
+        sample = sample.sample(False, QUANTILE_SAMPLE_ROWS / row_count, seed=17)
+    bounds = sample.approxQuantile(columns, probs, 0.5 / n)
     z = F.lit(0).cast("bigint")
     for j, (c, b) in enumerate(zip(columns, bounds)):
         edges = sorted(set(x for x in b if x is not None and not math.isnan(x)))
@@ -328,11 +374,13 @@ def cluster_table(
 def _rewrite_whole(spark, table, columns, target_bytes, bloom_columns, min_files):
     parts = partition_columns(spark, table)
     src = spark.table(table)
-    total = table_listing(spark, table).agg(F.sum("size_bytes").alias("b"), F.count(F.lit(1)).alias("f")).first()
+    total = table_listing(spark, table).agg(
+        F.sum("size_bytes").alias("b"), F.count(F.lit(1)).alias("f"), F.sum("num_rows").alias("rows")
+    ).first()
     n_files = max(min_files, math.ceil((total.b or 0) / target_bytes), 1)
     data_cols = [c for c in src.columns if c not in parts]
     if columns:
-        z = zorder_key(src, columns)
+        z = zorder_key(src, columns, row_count=total.rows)
         out = src.withColumn("_z", z).repartitionByRange(n_files, *[F.col(p) for p in parts], F.col("_z"))
         out = out.sortWithinPartitions(*parts, "_z").drop("_z")
     else:
@@ -345,11 +393,8 @@ def _rewrite_whole(spark, table, columns, target_bytes, bloom_columns, min_files
     folder = new_layout_folder(spark, table, "clustered" if columns else "rewritten")
     _writer(out.select(*data_cols, *parts), bloom_columns, expected).partitionBy(*parts).save(folder)
     if parts:
-        specs = [r.asDict() for r in src.select(*parts).distinct().collect()]
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
-        _repoint(spark, table, folder, parts, specs)
-    else:
-        _repoint(spark, table, folder, parts, None)
+    _repoint(spark, table, folder, parts)
 
 
 def add_bloom_filters(spark: SparkSession, table: str, columns: list[str], target_bytes: int = DEFAULT_TARGET_FILE_BYTES,

@@ -46,18 +46,23 @@ def _table_location(spark: SparkSession, table: str) -> str:
 def write_table(spark: SparkSession, table: str, rows: DataFrame, storage_root: str, partition_by=()) -> DataFrame:
     """Make ``rows`` the contents of external table ``table``, stored in a new folder under ``storage_root``.
 
-    The rows are written first; only then is the table (re)declared over the new
-    folder, so a failed write leaves the previous contents in place.  Dropping
-    the old declaration of an external table never deletes files.
+    The rows are written first and declared, partitions included, under a
+    temporary name; only then is the old declaration dropped and the new one
+    renamed into place, so readers miss the table only between two catalog
+    calls and a failed write leaves the previous contents in place.  Dropping
+    the declaration of an external table never deletes its files.
     """
     name = table.split(".")[-1]
-    folder = f"{storage_root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
+    tag = uuid.uuid4().hex
+    folder = f"{storage_root.rstrip('/')}/{name}/{tag}"
     w = rows.hint("rebalance", *partition_by) if partition_by else rows
     w.write.format("parquet").partitionBy(*partition_by).save(folder)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, path=folder, source="parquet")
+    staged = f"{table}__{tag[:12]}"
+    spark.catalog.createTable(staged, path=folder, source="parquet")
     if partition_by:
-        spark.catalog.recoverPartitions(table)
+        spark.catalog.recoverPartitions(staged)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
     spark.catalog.refreshTable(table)
     return spark.table(table)
 

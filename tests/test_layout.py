@@ -157,3 +157,19 @@ def test_partition_health_flags_only_partitions_with_small_files(spark):
     )
     got = {(r.table_name, r.partition): (r.file_count, r.needs_compaction) for r in layout.partition_health(listing).collect()}
     assert got == {("t", "d=1"): (2, True), ("t", "d=2"): (1, False), ("u", None): (1, False)}
+
+
+def test_compaction_handles_null_and_escaped_partition_values(spark, workdir):
+    df = spark.createDataFrame([(i, [None, "x/y", "a=b", "it's"][i % 4]) for i in range(80)], "id long, p string")
+    path = f"{workdir}/odd_parts"
+    df.repartition(8).write.partitionBy("p").parquet(path)
+    db = f"t_{uuid.uuid4().hex[:8]}"
+    catalog.create_database(spark, db, f"{workdir}/db")
+    name = f"{db}.odd_parts"
+    catalog.create_partitioned_table(spark, name, path, [("id", "bigint"), ("p", "string")], ["p"])
+    before = spark_rows(spark.table(name))
+    plan = layout.compact_table(spark, name, target_bytes=10**6)
+    assert plan.count() == 4
+    assert spark_rows(spark.table(name)) == before
+    assert len(spark.table(name).inputFiles()) == 4
+    assert spark.table(name).where("p IS NULL").count() == 20
