@@ -107,3 +107,10 @@ def access_review(effective: DataFrame) -> DataFrame:
     aggregate with a map-side partial step.
     """
     return effective.groupBy("principal", "privilege").agg(F.count(F.lit(1)).alias("object_count"))
+
+
+def permissions_on(grants: DataFrame, securable_type: str, full_name: str) -> DataFrame:
+    """Current grants on one object: ``principal, privilege, granted_seq`` from ``grant_state`` output."""
+    return grants.where(
+        (F.col("securable_type") == securable_type) & (F.col("full_name") == full_name)
+    ).select("principal", "privilege", "granted_seq")

@@ -259,3 +259,23 @@ SELECT 'gold', count(*),
        CASE WHEN count(*) FILTER (WHERE total_revenue < 0 OR total_orders < 0) > 0 THEN 0.8 ELSE 1.0 END
 FROM gold
 """
+
+
+# --- checks on catalog tables by name -------------------------------------------
+
+
+def catalog_table_report(spark: SparkSession, table: str, keys=()) -> DataFrame:
+    """Quality report of catalog table ``table`` (layer = the table name)."""
+    return quality.quality_report(spark.table(table), table, list(keys))
+
+
+def catalog_table_rules(spark: SparkSession, table: str, rules) -> DataFrame:
+    """Score catalog table ``table`` against ``rules``."""
+    return quality.quality_score(spark.table(table), rules).select(
+        F.lit(table).alias("table_name"), "rule_name", "passed", "score"
+    )
+
+
+def catalog_layer_check(spark: SparkSession, layer: str, table: str, keys=("customer_id",)) -> DataFrame:
+    """Validate catalog table ``table`` with the check of ``layer`` (case-insensitive)."""
+    return quality.check_layer(spark.table(table), layer, list(keys))

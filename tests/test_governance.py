@@ -98,3 +98,12 @@ def test_revoke_cancels_only_identical_grant_and_inheritance(spark):
 
 def test_access_review_matches_sql(spark, tables):
     assert_same_rows(g.access_review_job(spark, tables), tables, g.ACCESS_REVIEW_SQL)
+
+
+def test_permissions_on_one_object(spark, tables):
+    grants = g.grant_state_job(spark, tables)
+    one = grants.select("securable_type", "full_name").first()
+    listed = entitlements.permissions_on(grants, one.securable_type, one.full_name)
+    assert listed.count() == grants.where(
+        (grants.securable_type == one.securable_type) & (grants.full_name == one.full_name)
+    ).count() > 0

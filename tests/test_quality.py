@@ -68,3 +68,18 @@ def test_layer_names_ignore_case_and_unknown_fails(spark):
 def test_report_is_one_scan(spark, tables):
     plan = q.report_job(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
+
+
+def test_checks_on_catalog_tables(spark, tables, workdir):
+    import uuid
+
+    from lakekit.sources import catalog
+
+    db = f"t_{uuid.uuid4().hex[:8]}"
+    catalog.create_database(spark, db, f"{workdir}/db")
+    spark.catalog.createTable(f"{db}.profiles", path=f"{tables}/account_profiles.parquet", source="parquet")
+    report = q.catalog_table_report(spark, f"{db}.profiles", ["customer_id"])
+    assert report.count() == 6 and report.select("duplicates").first()[0] == 0
+    rules = q.catalog_table_rules(spark, f"{db}.profiles", q.PROFILE_RULES).collect()
+    assert {r.rule_name for r in rules} == {"no_null_email", "no_duplicates"}
+    assert q.catalog_layer_check(spark, "Bronze", f"{db}.profiles").first().layer == "bronze"
