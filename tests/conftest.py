@@ -49,6 +49,12 @@ def tables() -> str:
     return os.path.join(_data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_tables() -> str:
+    """A small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(_data_root(), "odd")
+
+
 @pytest.fixture
 def workdir(spark):
     from lakekit.session import scratch_dir
