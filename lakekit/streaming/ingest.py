@@ -189,6 +189,20 @@ def inferred_schema(spark: SparkSession, path: str, location: str, file_format:
     return schema
 
 
+def widen_table(spark: SparkSession, table: str, schema: T.StructType) -> list[str]:
+    """Add to catalog table ``table`` every column of ``schema`` it lacks; never drops any.
+
+    Returns the added column names.  Rows written before read NULL there.
+    """
+    present = {c.lower() for c in spark.table(table).columns}
+    new = [f for f in schema.fields if f.name.lower() not in present]
+    if new:
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
+        spark.catalog.refreshTable(table)
+    return [f.name for f in new]
+
+
 # --- sinks -----------------------------------------------------------------------
 
 

@@ -165,3 +165,21 @@ def test_two_chained_streams(spark, workdir):
     assert sorted(rows) == [1, 3]
     assert rows[1].name == "ANN" and rows[1].email == "a@x.com" and rows[1].data_quality_score == 1.0
     assert rows[3].data_quality_score == 0.5 and rows[1].source_file.endswith("a.json")
+
+
+def test_widen_table_adds_columns_only(spark, workdir):
+    import uuid
+
+    from pyspark.sql import types as T
+
+    from lakekit.sources import catalog
+    from lakekit.streaming.ingest import widen_table
+
+    db = f"t_{uuid.uuid4().hex[:8]}"
+    catalog.create_database(spark, db, f"{workdir}/db")
+    spark.createDataFrame([(1, "a")], "id long, name string").write.format("parquet").saveAsTable(f"{db}.t")
+    wider = T.StructType.fromDDL("id long, channel string")
+    assert widen_table(spark, f"{db}.t", wider) == ["channel"]
+    assert spark.table(f"{db}.t").columns == ["id", "name", "channel"]
+    assert spark.table(f"{db}.t").first().channel is None
+    assert widen_table(spark, f"{db}.t", wider) == []
