@@ -260,3 +260,18 @@ def check_layer(df: DataFrame, layer: str, keys: list[str] | None = None) -> Dat
     else:
         raise ValueError(f"unknown layer {layer!r}; expected one of {', '.join(LAYER_CHECKS)}")
     return r.select(F.lit(name).alias("layer"), "record_count", "score")
+
+
+def quarantine_summary(bad_lines: DataFrame, batch_column: str = "batch_id") -> DataFrame:
+    """Per ingestion batch and failure kind: quarantined lines and the files they came from.
+
+    ``bad_lines`` has ``raw_line``, ``file_path`` and ``batch_column``.  A line
+    that does not parse as a JSON object is ``not_json_object``; one that parses
+    but holds a value that does not fit the schema is ``type_misfit``.
+    """
+    parsed = F.from_json(F.col("raw_line"), "map<string,string>")
+    kind = F.when(parsed.isNull(), "not_json_object").otherwise("type_misfit")
+    return bad_lines.groupBy(F.col(batch_column).alias("batch_id"), kind.alias("failure_kind")).agg(
+        F.count(F.lit(1)).alias("bad_lines"),
+        F.count_distinct("file_path").alias("files"),
+    )

@@ -33,11 +33,10 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by=()) -> Non
     )
 
 
-def read_batches(spark, path: str, schema=None) -> DataFrame:
-    """Rows written by ``write_batch`` without the batch column."""
-    reader = spark.read.option("mergeSchema", "true")
-    df = reader.parquet(path)
-    return df.drop(BATCH_COLUMN)
+def read_batches(spark, path: str, keep_batch: bool = False) -> DataFrame:
+    """Rows written by ``write_batch``; the batch column is dropped unless ``keep_batch``."""
+    df = spark.read.option("mergeSchema", "true").parquet(path)
+    return df if keep_batch else df.drop(BATCH_COLUMN)
 
 
 class QuarantineWriter:

@@ -83,3 +83,13 @@ def test_checks_on_catalog_tables(spark, tables, workdir):
     rules = q.catalog_table_rules(spark, f"{db}.profiles", q.PROFILE_RULES).collect()
     assert {r.rule_name for r in rules} == {"no_null_email", "no_duplicates"}
     assert q.catalog_layer_check(spark, "Bronze", f"{db}.profiles").first().layer == "bronze"
+
+
+def test_quarantine_summary_kinds(spark):
+    # Made-up quarantined lines: cut off, not an object, and a type misfit.
+    bad = spark.createDataFrame(
+        [('{"id": 1, "na', "/a.json", 0), ("[1, 2]", "/a.json", 0), ('{"id": "7x"}', "/b.json", 0), ('{"id": "8x"}', "/c.json", 1)],
+        "raw_line string, file_path string, batch_id long",
+    )
+    got = {(r.batch_id, r.failure_kind): (r.bad_lines, r.files) for r in quality.quarantine_summary(bad).collect()}
+    assert got == {(0, "not_json_object"): (2, 1), (0, "type_misfit"): (1, 1), (1, "type_misfit"): (1, 1)}
