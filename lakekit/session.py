@@ -20,6 +20,28 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target bytes per task for scans and shuffles: large enough to amortise task
+# overhead, small enough to sort and hash in executor memory without spilling much.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def sizing_conf(input_bytes: int, total_cores: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict:
+    """Partition settings for a job reading about ``input_bytes`` on ``total_cores`` cores.
+
+    Shuffles start with one partition per ``target_bytes`` of input (at least
+    two per core) and adaptive execution merges the small ones, so a 100 TB job
+    starts near 800 k shuffle partitions instead of Spark's default of 200 and
+    never has to fit a partition many times larger than the target.
+    """
+    partitions = max(2 * total_cores, -(-int(input_bytes) // int(target_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+    }
+
+
 def build_session(app_name: str = "lakekit", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings applied."""
     builder = SparkSession.builder.appName(app_name)
