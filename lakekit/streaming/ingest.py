@@ -18,6 +18,7 @@ replayed batch replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
+import datetime as _dt
 import json
 from dataclasses import dataclass, field
 from typing import Callable
@@ -101,21 +102,33 @@ def with_provenance(df: DataFrame) -> DataFrame:
 
 
 def infer_schema(spark: SparkSession, path: str, file_format: str = "json", hints: dict | None = None,
-                 primitives_as_string: bool = False, time_zone: str = "UTC") -> T.StructType:
+                 primitives_as_string: bool = False, time_zone: str = "UTC",
+                 modified_after: str | None = None) -> T.StructType | None:
     """Infer the schema of the files under ``path`` in one batch pass.
 
     JSON numbers infer as ``bigint`` or ``double``, ``true``/``false`` as
     boolean and anything mixed with text as string; lines that do not parse
     contribute nothing.  CSV reads the header and infers column types.
     ``hints`` (column -> type) override inferred types and add missing columns.
+    With ``modified_after`` (``yyyy-MM-ddTHH:mm:ss`` in ``time_zone``) only files
+    changed since then are read; None is returned when there are none.
     """
     opts = {"recursiveFileLookup": "true", "timeZone": time_zone}
     if file_format == "json":
         opts.update({"mode": "DROPMALFORMED", "primitivesAsString": str(primitives_as_string).lower()})
     elif file_format == "csv":
         opts.update({"header": "true", "inferSchema": "true", "escape": '"', "quote": '"', "multiLine": "false"})
-    schema = spark.read.format(file_format).options(**opts).load(path).schema
+    if modified_after:
+        opts["modifiedAfter"] = modified_after
+    try:
+        schema = spark.read.format(file_format).options(**opts).load(path).schema
+    except Exception as exc:
+        if modified_after and "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
     fields = [f for f in schema.fields if f.name != CORRUPT_COLUMN]
+    if modified_after and not fields:
+        return None
     return apply_hints(T.StructType(fields), hints)
 
 
@@ -146,31 +159,46 @@ def widen_schema(stored: T.StructType | None, inferred: T.StructType, hints=None
     return apply_hints(merged, hints)
 
 
-def save_schema(spark: SparkSession, schema: T.StructType, location: str) -> None:
-    """Append ``schema`` as the newest version under ``location`` (a small text table)."""
+# Files changed this long before an inference started are inferred again by the
+# next one, so coarse file-system clocks cannot hide a file between two runs.
+INFERENCE_OVERLAP = _dt.timedelta(minutes=5)
+
+
+def save_schema(spark: SparkSession, schema: T.StructType, location: str, inferred_at: _dt.datetime | None = None) -> None:
+    """Append ``schema`` as the newest version under ``location`` (a small Parquet table).
+
+    ``inferred_at`` (when the inference that found it started) is kept as UTC text.
+    """
     version = 0
     current = _schema_versions(spark, location)
     if current is not None:
         version = current.agg(F.max("version")).first()[0] + 1
-    row = [(version, schema.json())]
-    spark.createDataFrame(row, "version int, schema string").coalesce(1).write.mode("append").parquet(location)
+    stamp = inferred_at.astimezone(_dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S") if inferred_at else None
+    row = [(version, schema.json(), stamp)]
+    spark.createDataFrame(row, "version int, schema string, inferred_at string").coalesce(1).write.mode(
+        "append"
+    ).option("mergeSchema", "true").parquet(location)
 
 
 def _schema_versions(spark: SparkSession, location: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(location)
+        return spark.read.option("mergeSchema", "true").parquet(location)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
 
 
-def load_schema(spark: SparkSession, location: str) -> T.StructType | None:
-    """The newest schema saved under ``location``, or None."""
+def _newest(spark: SparkSession, location: str):
     versions = _schema_versions(spark, location)
     if versions is None:
         return None
-    row = versions.orderBy(F.desc("version")).first()
+    return versions.orderBy(F.desc("version")).first()
+
+
+def load_schema(spark: SparkSession, location: str) -> T.StructType | None:
+    """The newest schema saved under ``location``, or None."""
+    row = _newest(spark, location)
     return T.StructType.fromJson(json.loads(row.schema)) if row else None
 
 
@@ -178,14 +206,26 @@ def inferred_schema(spark: SparkSession, path: str, location: str, file_format:
                     primitives_as_string: bool = False) -> T.StructType:
     """The persisted schema for a source, inferring and saving it on first use.
 
-    On later calls new fields found in the files are added to the stored
-    schema (never removed) and the widened schema is saved as a new version.
+    Later calls infer only files changed since the previous inference started
+    (plus a small overlap), add any new fields to the stored schema (never
+    removing one) and save the widened schema as a new version.  The cost of a
+    run therefore follows the newly landed files, not the whole folder.
     """
-    stored = load_schema(spark, location)
-    found = infer_schema(spark, path, file_format, hints, primitives_as_string)
+    newest = _newest(spark, location)
+    started = _dt.datetime.now(_dt.timezone.utc)
+    stored, since = None, None
+    if newest is not None:
+        stored = T.StructType.fromJson(json.loads(newest.schema))
+        stamp = newest.asDict().get("inferred_at")
+        if stamp:
+            at = _dt.datetime.strptime(stamp, "%Y-%m-%dT%H:%M:%S") - INFERENCE_OVERLAP
+            since = at.strftime("%Y-%m-%dT%H:%M:%S")
+    found = infer_schema(spark, path, file_format, hints, primitives_as_string, modified_after=since)
+    if found is None:
+        return stored
     schema = widen_schema(stored, found, hints)
     if stored is None or schema.json() != stored.json():
-        save_schema(spark, schema, location)
+        save_schema(spark, schema, location, started)
     return schema
 
 

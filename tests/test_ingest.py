@@ -183,3 +183,22 @@ def test_widen_table_adds_columns_only(spark, workdir):
     assert spark.table(f"{db}.t").columns == ["id", "name", "channel"]
     assert spark.table(f"{db}.t").first().channel is None
     assert widen_table(spark, f"{db}.t", wider) == []
+
+
+def test_later_inference_reads_only_newly_changed_files(spark, workdir):
+    import time as _time
+
+    from lakekit.streaming.ingest import inferred_schema
+
+    src, loc = f"{workdir}/in", f"{workdir}/schema"
+    _write(src, "a.json", ['{"a": 1}'])
+    assert inferred_schema(spark, src, loc).fieldNames() == ["a"]
+    old = _write(src, "old.json", ['{"z": 1}'])
+    day_ago = _time.time() - 86400
+    os.utime(old, (day_ago, day_ago))  # looks as if it had landed long before
+    _write(src, "b.json", ['{"b": "x"}'])
+    assert inferred_schema(spark, src, loc).fieldNames() == ["a", "b"]
+    # Nothing new: the stored schema is returned as is.
+    os.utime(f"{src}/b.json", (day_ago, day_ago))
+    os.utime(f"{src}/a.json", (day_ago, day_ago))
+    assert inferred_schema(spark, src, loc).fieldNames() == ["a", "b"]
