@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +51,15 @@ def lineage_edges(flows: DataFrame) -> DataFrame:
     )
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint of ``df`` computed once: writing the checkpoint re-reads cached blocks."""
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint()
+    finally:
+        df.unpersist()
+
+
 def _closure(edges: DataFrame, starts: DataFrame, directions: list[str]) -> DataFrame:
     """Breadth-first closure for each ``(direction, start_table)``.
 
@@ -70,22 +80,22 @@ def _closure(edges: DataFrame, starts: DataFrame, directions: list[str]) -> Data
     level = (
         roots.select(F.explode(F.array(*[F.lit(d) for d in directions])).alias("direction"), "start_table")
         .select("direction", "start_table", F.col("start_table").alias("node"), F.lit(0).alias("depth"))
-        .checkpoint()
     )
+    level = _stored(level)
     visited = level
     found = []
     depth = 0
     while True:
         depth += 1
         reached = level.join(step, ["direction", "node"]).select("direction", "start_table", F.col("next").alias("node"))
-        level = reached.distinct().join(visited, keys, "left_anti").withColumn("depth", F.lit(depth))
-        level = level.checkpoint()
+        fresh = reached.distinct().join(visited, keys, "left_anti").withColumn("depth", F.lit(depth))
+        level = _stored(fresh)
         if level.isEmpty():
             break
         found.append(level)
         visited = visited.unionByName(level)
         if depth % COLLAPSE_EVERY == 0:
-            visited = visited.checkpoint()
+            visited = _stored(visited)
     if not found:
         return spark.createDataFrame([], "direction string, start_table string, related_table string, depth int")
     return reduce(DataFrame.unionByName, found).select(
