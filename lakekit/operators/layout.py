@@ -195,7 +195,7 @@ def _writer(df: DataFrame, bloom_columns=(), expected_distinct: int | None = Non
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _sql_literal(v) -> str:
+def partition_literal(v) -> str:
     if v is None:
         return f"'{NULL_PARTITION}'"
     if isinstance(v, bool):
@@ -220,13 +220,13 @@ def _written_partitions(spark: SparkSession, table: str, folder: str, parts: lis
     return [(tuple(r[p] for p in parts), unquote(r["_dir"])) for r in located.distinct().collect()]
 
 
-def _repoint(spark: SparkSession, table: str, folder: str, parts: list[str], partition_values=None):
+def repoint(spark: SparkSession, table: str, folder: str, parts: list[str], partition_values=None):
     """Point the table (or each partition written under ``folder``) at the new files."""
     if not parts:
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
     else:
         for values, directory in _written_partitions(spark, table, folder, parts):
-            clause = ", ".join(f"`{k}` = {_sql_literal(v)}" for k, v in zip(parts, values))
+            clause = ", ".join(f"`{k}` = {partition_literal(v)}" for k, v in zip(parts, values))
             spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({clause}) LOCATION '{directory}'")
             spark.sql(f"ALTER TABLE {table} PARTITION ({clause}) SET LOCATION '{directory}'")
     spark.catalog.refreshTable(table)
@@ -288,7 +288,7 @@ def compact_table(spark: SparkSession, table: str, target_bytes: int = DEFAULT_T
     out = tagged.repartition(n_total, *[F.col(p) for p in parts], F.col("_file")).drop("_file")
     folder = new_layout_folder(spark, table, "compacted")
     _writer(out.select(*data_cols, *parts)).partitionBy(*parts).save(folder)
-    _repoint(spark, table, folder, parts)
+    repoint(spark, table, folder, parts)
     return plan
 
 
@@ -394,7 +394,7 @@ def _rewrite_whole(spark, table, columns, target_bytes, bloom_columns, min_files
     _writer(out.select(*data_cols, *parts), bloom_columns, expected).partitionBy(*parts).save(folder)
     if parts:
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
-    _repoint(spark, table, folder, parts)
+    repoint(spark, table, folder, parts)
 
 
 def add_bloom_filters(spark: SparkSession, table: str, columns: list[str], target_bytes: int = DEFAULT_TARGET_FILE_BYTES,

@@ -71,11 +71,45 @@ def merge_into_table(spark: SparkSession, table: str, source: DataFrame, keys: l
     """Upsert ``source`` into ``table`` by ``keys``: matched rows replaced, new rows inserted, none deleted.
 
     Fails before writing when ``source`` repeats a key.  Merging the same source
-    again yields the same rows.
+    again yields the same rows.  An unpartitioned table is rewritten whole; a
+    partitioned one only in the partitions the merge touches: those receiving
+    source rows and those that matched rows leave (a key whose partition value
+    changes).  Only those partitions are repointed to new files.
     """
     assert_unique_keys(source, keys)
     parts = partition_columns(spark, table)
     target = spark.table(table)
     columns = target.columns
-    merged = upsert_rows(target, source, keys).select(*columns)
-    return write_table(spark, table, merged, storage_root, parts)
+    if not parts:
+        return write_table(spark, table, upsert_rows(target, source, keys).select(*columns), storage_root)
+    return _merge_touched_partitions(spark, table, target, source.select(*columns), keys, parts, storage_root)
+
+
+def _null_safe(left: str, right: str, cols: list[str]):
+    return [F.col(f"{left}.`{c}`").eqNullSafe(F.col(f"{right}.`{c}`")) for c in cols]
+
+
+def _merge_touched_partitions(spark, table, target, source, keys, parts, storage_root) -> DataFrame:
+    from lakekit.operators.joins import broadcast_if_small
+    from lakekit.operators.layout import repoint, partition_literal
+
+    src_keys = source.select(*keys).where(F.col(keys[0]).isNotNull())
+    leaving = target.join(src_keys, keys, "left_semi").select(*parts)
+    # One row per touched partition: bounded by the table's partition count.
+    touched = source.select(*parts).unionByName(leaving).distinct().cache()
+    wanted = broadcast_if_small(touched).alias("_w")
+    in_touched = target.alias("_t").join(wanted, _null_safe("_t", "_w", parts), "left_semi").select("_t.*")
+    rows = upsert_rows(in_touched, source, keys).select(*target.columns)
+    name = table.split(".")[-1]
+    folder = f"{storage_root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
+    rows.hint("rebalance", *parts).write.format("parquet").partitionBy(*parts).save(folder)
+    repoint(spark, table, folder, parts)
+    written = {tuple(r[p] for p in parts) for r in spark.read.schema(target.schema).parquet(folder).select(*parts).distinct().collect()}
+    for r in touched.collect():
+        values = tuple(r[p] for p in parts)
+        if values not in written:
+            clause = ", ".join(f"`{k}` = {partition_literal(v)}" for k, v in zip(parts, values))
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({clause})")
+    touched.unpersist()
+    spark.catalog.refreshTable(table)
+    return spark.table(table)

@@ -121,3 +121,23 @@ def test_stream_silver_rules(spark):
     )
     out = {r.customer_id: r for r in refine.stream_silver(bronze).collect()}
     assert sorted(out) == [1, 4] and out[1].email == "a@b" and out[1].first_name == "X"
+
+
+def test_partitioned_merge_rewrites_only_touched_partitions(spark, db, workdir):
+    table = f"{db}.gold_parts"
+    rows = [(1, "a", "X"), (2, "b", "Y"), (3, "c", "Z"), (4, "d", None), (5, "e", "W")]
+    schema = "customer_id long, customer_name string, region string"
+    write_table(spark, table, spark.createDataFrame(rows, schema), f"{workdir}/store", ["region"])
+    before = {r.region: r.f for r in spark.table(table).select("region", F.input_file_name().alias("f")).collect()}
+    # Customer 2 moves from Y to X (Y becomes empty), 4 (NULL region) is updated, 6 is new in V.
+    source = spark.createDataFrame([(2, "b2", "X"), (4, "d2", None), (6, "f", "V")], schema)
+    out = merge_into_table(spark, table, source, ["customer_id"], f"{workdir}/store")
+    got = sorted((r.customer_id, r.customer_name, r.region) for r in out.collect())
+    assert got == [(1, "a", "X"), (2, "b2", "X"), (3, "c", "Z"), (4, "d2", None), (5, "e", "W"), (6, "f", "V")]
+    after = {r.region: r.f for r in spark.table(table).select("region", F.input_file_name().alias("f")).collect()}
+    assert after["Z"] == before["Z"] and after["W"] == before["W"]  # untouched partitions keep their files
+    assert after["X"] != before["X"] and "Y" not in after
+    parts = [r.partition for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    assert "region=Y" not in parts
+    again = merge_into_table(spark, table, source, ["customer_id"], f"{workdir}/store")
+    assert sorted((r.customer_id, r.customer_name, r.region) for r in again.collect()) == got
