@@ -220,7 +220,7 @@ def _written_partitions(spark: SparkSession, table: str, folder: str, parts: lis
     return [(tuple(r[p] for p in parts), unquote(r["_dir"])) for r in located.distinct().collect()]
 
 
-def repoint(spark: SparkSession, table: str, folder: str, parts: list[str], partition_values=None):
+def repoint(spark: SparkSession, table: str, folder: str, parts: list[str]):
     """Point the table (or each partition written under ``folder``) at the new files."""
     if not parts:
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")

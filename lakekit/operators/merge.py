@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakekit.operators.joins import broadcast_if_small
+from lakekit.operators.layout import partition_literal, repoint
 from lakekit.sources.catalog import partition_columns
 
 
@@ -90,9 +92,6 @@ def _null_safe(left: str, right: str, cols: list[str]):
 
 
 def _merge_touched_partitions(spark, table, target, source, keys, parts, storage_root) -> DataFrame:
-    from lakekit.operators.joins import broadcast_if_small
-    from lakekit.operators.layout import repoint, partition_literal
-
     src_keys = source.select(*keys).where(F.col(keys[0]).isNotNull())
     leaving = target.join(src_keys, keys, "left_semi").select(*parts)
     # One row per touched partition: bounded by the table's partition count.
