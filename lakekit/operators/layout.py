@@ -220,15 +220,38 @@ def _written_partitions(spark: SparkSession, table: str, folder: str, parts: lis
     return [(tuple(r[p] for p in parts), unquote(r["_dir"])) for r in located.distinct().collect()]
 
 
+# Partition specs per catalog statement when relocating many partitions.
+PARTITIONS_PER_STATEMENT = 1000
+
+
+def partition_spec(parts: list[str], values) -> str:
+    return "PARTITION (" + ", ".join(f"`{k}` = {partition_literal(v)}" for k, v in zip(parts, values)) + ")"
+
+
+def drop_partitions(spark: SparkSession, table: str, parts: list[str], values_list) -> None:
+    """Remove partition entries from the catalog (an external table keeps the files)."""
+    values_list = list(values_list)
+    for i in range(0, len(values_list), PARTITIONS_PER_STATEMENT):
+        specs = ", ".join(partition_spec(parts, v) for v in values_list[i:i + PARTITIONS_PER_STATEMENT])
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+
+
 def repoint(spark: SparkSession, table: str, folder: str, parts: list[str]):
-    """Point the table (or each partition written under ``folder``) at the new files."""
+    """Point the table (or each partition written under ``folder``) at the new files.
+
+    Partitions are re-registered in batches of ``PARTITIONS_PER_STATEMENT``
+    (drop the entries, then add them with their new locations), so relocating
+    thousands of partitions takes a handful of catalog calls.
+    """
     if not parts:
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
     else:
-        for values, directory in _written_partitions(spark, table, folder, parts):
-            clause = ", ".join(f"`{k}` = {partition_literal(v)}" for k, v in zip(parts, values))
-            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({clause}) LOCATION '{directory}'")
-            spark.sql(f"ALTER TABLE {table} PARTITION ({clause}) SET LOCATION '{directory}'")
+        written = _written_partitions(spark, table, folder, parts)
+        drop_partitions(spark, table, parts, [v for v, _ in written])
+        for i in range(0, len(written), PARTITIONS_PER_STATEMENT):
+            chunk = written[i:i + PARTITIONS_PER_STATEMENT]
+            adds = " ".join(f"{partition_spec(parts, v)} LOCATION '{d}'" for v, d in chunk)
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {adds}")
     spark.catalog.refreshTable(table)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.operators.joins import broadcast_if_small
-from lakekit.operators.layout import partition_literal, repoint
+from lakekit.operators.layout import drop_partitions, repoint
 from lakekit.sources.catalog import partition_columns
 
 
@@ -104,11 +104,9 @@ def _merge_touched_partitions(spark, table, target, source, keys, parts, storage
     rows.hint("rebalance", *parts).write.format("parquet").partitionBy(*parts).save(folder)
     repoint(spark, table, folder, parts)
     written = {tuple(r[p] for p in parts) for r in spark.read.schema(target.schema).parquet(folder).select(*parts).distinct().collect()}
-    for r in touched.collect():
-        values = tuple(r[p] for p in parts)
-        if values not in written:
-            clause = ", ".join(f"`{k}` = {partition_literal(v)}" for k, v in zip(parts, values))
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({clause})")
+    emptied = [v for v in (tuple(r[p] for p in parts) for r in touched.collect()) if v not in written]
+    if emptied:
+        drop_partitions(spark, table, parts, emptied)
     touched.unpersist()
     spark.catalog.refreshTable(table)
     return spark.table(table)

@@ -171,6 +171,16 @@ def active_customers(bronze: DataFrame) -> DataFrame:
     return _latest(_cleansed(bronze), payload).where(F.col("is_active"))
 
 
+# Columns that decide which cleansed row of a customer is newest.
+ORDER_COLUMNS = ["_ingestion_ts", "_bronze_id"]
+
+
+def latest_with_order(bronze: DataFrame, now=None) -> DataFrame:
+    """``silver_latest`` rows plus the load time and bronze id that made each one the newest."""
+    payload = [x for x in SILVER_COLUMNS if x != "customer_id"] + ORDER_COLUMNS
+    return _latest(_cleansed(bronze, now), payload)
+
+
 def order_rollup(orders: DataFrame) -> DataFrame:
     """Per customer: order count, exact revenue, first and last order date, favourite category.
 

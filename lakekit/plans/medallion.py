@@ -15,13 +15,16 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakekit.defaults import REPORT_AS_OF
 from lakekit.operators import quality, refine
+from lakekit.operators.joins import broadcast_if_small
 from lakekit.operators.merge import merge_into_table, write_table
 from lakekit.session import scratch_dir
 from lakekit.sources.catalog import scratch_database
 from lakekit.sources.tables import read_table
+from lakekit.streaming.ingest import Sink, run_until_idle
 
 
 def refresh_layers(spark: SparkSession, bronze: DataFrame, orders: DataFrame, database: str, storage_root: str,
@@ -65,3 +68,50 @@ def medallion_refresh_job(spark: SparkSession, tables_dir: str, database: str |
 
         logging.getLogger(__name__).warning("layer checks below 1.0: %s", [r.asDict() for r in failed])
     return gold
+
+
+# --- incremental silver -------------------------------------------------------------
+
+
+def merge_newer_silver(spark: SparkSession, silver_table: str, bronze_batch: DataFrame, storage_root: str,
+                       now=REPORT_AS_OF) -> None:
+    """Merge a batch of bronze rows into the latest-per-customer silver table.
+
+    The batch is cleansed and reduced to its newest row per customer; a stored
+    row is replaced only by a newer one (greater load time, then bronze id), so
+    batches may arrive in any order and a replayed batch changes nothing.  The
+    silver table keeps the two ordering columns next to its 17 columns and is
+    partitioned by ``ingestion_date``; only touched partitions are rewritten.
+    """
+    rows = refine.latest_with_order(bronze_batch, now)
+    if not spark.catalog.tableExists(silver_table):
+        write_table(spark, silver_table, rows, storage_root, ["ingestion_date"])
+        return
+    current = spark.table(silver_table).select("customer_id", *refine.ORDER_COLUMNS).alias("c")
+    incoming = rows.alias("n")
+    newer = (
+        incoming.join(broadcast_if_small(current.join(rows.select("customer_id"), "customer_id", "left_semi")).alias("c"),
+                      F.col("n.customer_id") == F.col("c.customer_id"), "left")
+        .where(
+            F.col("c.customer_id").isNull()
+            | (F.struct("n._ingestion_ts", "n._bronze_id") > F.struct("c._ingestion_ts", "c._bronze_id"))
+        )
+        .select("n.*")
+    )
+    merge_into_table(spark, silver_table, newer, ["customer_id"], storage_root)
+
+
+def silver_incremental_run(spark: SparkSession, bronze_path: str, bronze_schema, silver_table: str,
+                           storage_root: str, checkpoint: str, now=REPORT_AS_OF):
+    """Process bronze files landed since the last run into the latest-per-customer silver table."""
+    stream = spark.readStream.schema(bronze_schema).option("recursiveFileLookup", "true").parquet(bronze_path)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_newer_silver(spark, silver_table, batch, storage_root, now)
+
+    return run_until_idle(stream, Sink(checkpoint, foreach_batch=merge))
+
+
+def silver_view(spark: SparkSession, silver_table: str) -> DataFrame:
+    """The 17 silver columns of the incremental silver table."""
+    return spark.table(silver_table).select(*refine.SILVER_COLUMNS)

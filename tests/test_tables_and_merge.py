@@ -141,3 +141,24 @@ def test_partitioned_merge_rewrites_only_touched_partitions(spark, db, workdir):
     assert "region=Y" not in parts
     again = merge_into_table(spark, table, source, ["customer_id"], f"{workdir}/store")
     assert sorted((r.customer_id, r.customer_name, r.region) for r in again.collect()) == got
+
+
+def test_incremental_silver_is_order_insensitive_and_replay_safe(spark, db, workdir):
+    # Made-up bronze payloads for the test.
+    def bronze(rows):
+        return spark.createDataFrame(rows, "id long, raw_data string, ts string").select(
+            "id", "raw_data", F.lit("crm").alias("source_system"),
+            F.col("ts").cast("timestamp").alias("ingestion_timestamp"),
+        )
+
+    first = bronze([(1, '{"customer_id": "7", "email": "old@x.io", "status": "active"}', "2024-01-01 00:00:00"),
+                    (2, '{"customer_id": "8", "email": "b@x.io"}', "2024-01-03 00:00:00")])
+    second = bronze([(3, '{"customer_id": "7", "email": "new@x.io", "status": "active"}', "2024-01-02 00:00:00"),
+                     (4, '{"customer_id": "9", "email": "bad"}', "2024-01-02 00:00:00")])
+    results = []
+    for order in ([first, second], [second, first, second]):
+        table = f"{db}.silver_{len(results)}"
+        for batch in order:
+            medallion.merge_newer_silver(spark, table, batch, f"{workdir}/store{len(results)}")
+        results.append(sorted((r.customer_id, r.email) for r in medallion.silver_view(spark, table).collect()))
+    assert results[0] == results[1] == [(7, "new@x.io"), (8, "b@x.io")]
