@@ -69,7 +69,8 @@ def write_table(spark: SparkSession, table: str, rows: DataFrame, storage_root:
     return spark.table(table)
 
 
-def merge_into_table(spark: SparkSession, table: str, source: DataFrame, keys: list[str], storage_root: str) -> DataFrame:
+def merge_into_table(spark: SparkSession, table: str, source: DataFrame, keys: list[str], storage_root: str,
+                     delete: DataFrame | None = None) -> DataFrame:
     """Upsert ``source`` into ``table`` by ``keys``: matched rows replaced, new rows inserted, none deleted.
 
     Fails before writing when ``source`` repeats a key.  Merging the same source
@@ -82,22 +83,30 @@ def merge_into_table(spark: SparkSession, table: str, source: DataFrame, keys: l
     parts = partition_columns(spark, table)
     target = spark.table(table)
     columns = target.columns
+    gone = None
+    if delete is not None:
+        gone = delete.select(*keys).join(source.select(*keys), keys, "left_anti").distinct()
     if not parts:
-        return write_table(spark, table, upsert_rows(target, source, keys).select(*columns), storage_root)
-    return _merge_touched_partitions(spark, table, target, source.select(*columns), keys, parts, storage_root)
+        kept = target if gone is None else target.join(gone, keys, "left_anti")
+        return write_table(spark, table, upsert_rows(kept, source, keys).select(*columns), storage_root)
+    return _merge_touched_partitions(spark, table, target, source.select(*columns), keys, parts, storage_root, gone)
 
 
 def _null_safe(left: str, right: str, cols: list[str]):
     return [F.col(f"{left}.`{c}`").eqNullSafe(F.col(f"{right}.`{c}`")) for c in cols]
 
 
-def _merge_touched_partitions(spark, table, target, source, keys, parts, storage_root) -> DataFrame:
+def _merge_touched_partitions(spark, table, target, source, keys, parts, storage_root, gone=None) -> DataFrame:
     src_keys = source.select(*keys).where(F.col(keys[0]).isNotNull())
+    if gone is not None:
+        src_keys = src_keys.unionByName(gone)
     leaving = target.join(src_keys, keys, "left_semi").select(*parts)
     # One row per touched partition: bounded by the table's partition count.
     touched = source.select(*parts).unionByName(leaving).distinct().cache()
     wanted = broadcast_if_small(touched).alias("_w")
     in_touched = target.alias("_t").join(wanted, _null_safe("_t", "_w", parts), "left_semi").select("_t.*")
+    if gone is not None:
+        in_touched = in_touched.join(gone, keys, "left_anti")
     rows = upsert_rows(in_touched, source, keys).select(*target.columns)
     name = table.split(".")[-1]
     folder = f"{storage_root.rstrip('/')}/{name}/{uuid.uuid4().hex}"

@@ -162,3 +162,21 @@ def test_incremental_silver_is_order_insensitive_and_replay_safe(spark, db, work
             medallion.merge_newer_silver(spark, table, batch, f"{workdir}/store{len(results)}")
         results.append(sorted((r.customer_id, r.email) for r in medallion.silver_view(spark, table).collect()))
     assert results[0] == results[1] == [(7, "new@x.io"), (8, "b@x.io")]
+
+
+def test_order_state_is_additive_and_replay_safe(spark, db, workdir):
+    from lakekit.plans import incremental_gold as ig
+
+    def txns(rows):
+        return spark.createDataFrame(rows, "customer_id long, amount double, transaction_date string, category string").withColumn(
+            "transaction_date", F.col("transaction_date").cast("timestamp"))
+
+    b0 = txns([(1, 10.0, "2024-01-01 00:00:00", "a"), (1, None, "2024-01-05 00:00:00", "b"), (None, 5.0, "2024-01-01 00:00:00", "a")])
+    b1 = txns([(1, 2.5, "2023-12-31 00:00:00", "b"), (2, None, "2024-02-01 00:00:00", None)])
+    ig.apply_orders(spark, db, b0, 0, f"{workdir}/s")
+    ig.apply_orders(spark, db, b1, 1, f"{workdir}/s")
+    ig.apply_orders(spark, db, b1, 1, f"{workdir}/s")  # a replayed batch adds nothing
+    got = {r.customer_id: r for r in ig.rollup_from_state(spark, db).collect()}
+    assert got[1].total_orders == 3 and got[1].total_revenue == 12.5 and got[1].preferred_category == "b"
+    assert str(got[1].first_order_date) == "2023-12-31" and str(got[1].last_order_date) == "2024-01-05"
+    assert got[2].total_orders == 1 and got[2].total_revenue is None and got[2].preferred_category is None
