@@ -73,6 +73,10 @@ def medallion_refresh_job(spark: SparkSession, tables_dir: str, database: str |
 # --- incremental silver -------------------------------------------------------------
 
 
+# Hash buckets of the incrementally maintained silver table.
+SILVER_BUCKETS = 64
+
+
 def merge_newer_silver(spark: SparkSession, silver_table: str, bronze_batch: DataFrame, storage_root: str,
                        now=REPORT_AS_OF) -> None:
     """Merge a batch of bronze rows into the latest-per-customer silver table.
@@ -81,11 +85,14 @@ def merge_newer_silver(spark: SparkSession, silver_table: str, bronze_batch: Dat
     row is replaced only by a newer one (greater load time, then bronze id), so
     batches may arrive in any order and a replayed batch changes nothing.  The
     silver table keeps the two ordering columns next to its 17 columns and is
-    partitioned by ``ingestion_date``; only touched partitions are rewritten.
+    partitioned by a hash bucket of the customer, so a customer's row never
+    changes partition and a batch rewrites at most ``SILVER_BUCKETS`` partitions.
     """
-    rows = refine.latest_with_order(bronze_batch, now)
+    rows = refine.latest_with_order(bronze_batch, now).withColumn(
+        "bucket", F.pmod(F.xxhash64("customer_id"), F.lit(SILVER_BUCKETS)).cast("int")
+    )
     if not spark.catalog.tableExists(silver_table):
-        write_table(spark, silver_table, rows, storage_root, ["ingestion_date"])
+        write_table(spark, silver_table, rows, storage_root, ["bucket"])
         return
     current = spark.table(silver_table).select("customer_id", *refine.ORDER_COLUMNS).alias("c")
     incoming = rows.alias("n")
