@@ -19,6 +19,11 @@ WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|
 UNUSUAL = re.compile("[^\x00-\x1b\x20-\x84\x86-\xb1\xb4-\xb8\xba\xbb\xbf-ɏ‐-‧€]")
 
 
+# Byte-level BPE writes each byte as a character: printable Latin-1 ones as they are, the others from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_LETTERS = {b: 0x100 + i for i, b in enumerate(b for b in range(0x100) if b not in _PRINTABLE)}
+
+
 class PreTokenizer:
     """Splits texts and encodes pre-tokens with the tokenizer of a ``.json`` file.
 
@@ -31,13 +36,12 @@ class PreTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
         kind = json.loads(self.tokenizer.to_str())
         split = kind["pre_tokenizer"] or {}
         if split.get("type") != "ByteLevel" or split.get("add_prefix_space") or kind["normalizer"]:
             raise ValueError(f"{path} is not a byte-level BPE tokenizer without normalisation")
-        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = {t.content: [i] for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        special = list(self.added)
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
 
     def split(self, text: str) -> list[str]:
@@ -53,8 +57,9 @@ class PreTokenizer:
         return [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
     def encode(self, words: list[str]) -> list[list[int]]:
-        """The ids of each pre-token."""
-        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        """The ids of each pre-token, straight from the tokenizer's BPE model: there is nothing left to split."""
+        merge = self.tokenizer.model.tokenize
+        return [self.added.get(w) or [t.id for t in merge(w.encode().decode("latin-1").translate(BYTE_LETTERS))] for w in words]
 
 
 class Encoder:

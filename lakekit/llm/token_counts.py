@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +65,7 @@ def _count_pieces(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.R
     pre = PreTokenizer(path)
     last, pieces = None, 0
     for batch in batches:
-        runs = batch["word"].run_end_encode() if hasattr(batch["word"], "run_end_encode") else pa.compute.run_end_encode(batch["word"])
+        runs = pc.run_end_encode(batch["word"])
         words = runs.values.to_pylist()
         known = bool(words) and words[0] == last
         counts = [pieces] * known + [len(ids) for ids in pre.encode(words[known:])]
