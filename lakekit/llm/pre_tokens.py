@@ -65,7 +65,7 @@ class PreTokenizer:
 class Encoder:
     """Ids of whole texts; the ids of pre-tokens met before are remembered, up to ``memory`` of them."""
 
-    def __init__(self, path: str, memory: int = 400_000):
+    def __init__(self, path: str, memory: int = 250_000):
         self.pre, self.memory = PreTokenizer(path), memory
         self._forget()
 

@@ -23,7 +23,7 @@ MAGIC = b"TOKS"
 HEADER = "<4sIII"  # magic, ids, ids per block, bytes of the order-0 table
 MIX_BITS, ID_BITS = 12, 18
 MIX, IDS = 1 << MIX_BITS, 1 << ID_BITS
-SLOTS = 4096
+SLOTS = 2048
 SETTLED, LEAST = np.uint64(1 << 48), np.uint64(1 << 32)
 WORD = np.uint64(16)
 
@@ -102,14 +102,14 @@ def encode(ids: np.ndarray, block: int = 4096) -> bytes:
     frequencies = _frequencies(ids)
     lanes = -(-len(ids) // block)
     steps = min(block, len(ids))
-    rows = np.zeros((steps, lanes), dtype=np.int64)  # the last block is filled up with an id that occurs
-    padded = np.full(lanes * steps, ids[0], dtype=np.int64)
+    padded = np.full(lanes * steps, ids[0], dtype=np.uint16)  # the last block is filled up with an id that occurs
     padded[: len(ids)] = ids
-    rows[:] = padded.reshape(lanes, steps).T
+    rows = np.ascontiguousarray(padded.reshape(lanes, steps).T)
     mixer = _Mixer(lanes, frequencies)
     low, width = np.zeros(lanes, dtype=np.uint64), np.full(lanes, np.iinfo(np.uint64).max, dtype=np.uint64)
     words, used = np.zeros((lanes, 3 * steps + 4), dtype="<u2"), np.zeros(lanes, dtype=np.int64)
-    for now in rows:
+    for row in rows:
+        now = row.astype(np.int64)
         mixer.predict()
         hit_2 = now == mixer.guess_2
         hit_1 = (now == mixer.guess_1) & ~hit_2

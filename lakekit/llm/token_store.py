@@ -16,8 +16,8 @@ from lakekit.llm.range_coder import decode, encode
 from lakekit.session import scratch_dir
 from lakekit.sources.tables import read_table
 
-SEGMENT_IDS = 6_000_000
-TEXT_AT_ONCE = 2_000_000
+SEGMENT_IDS = 4_000_000
+TEXT_AT_ONCE = 1_000_000
 
 
 def _segments(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
