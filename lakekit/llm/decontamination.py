@@ -54,7 +54,9 @@ class Passages:
 
     def __init__(self, texts: list[str]):
         self.codes = [_codes(t) for t in texts]
-        self.band = max(2, 2 * math.ceil(EDITS * WINDOW))
+        self.sizes = np.array([len(c) for c in self.codes], dtype=np.int64)
+        self.longest = int(self.sizes.max(initial=1))
+        self.band = 2 * math.ceil(EDITS * WINDOW)
         grams = [_grams(c) for c in self.codes]
         order = np.argsort(np.concatenate(grams), kind="stable") if grams else np.zeros(0, dtype=np.int64)
         everything = np.concatenate(grams)[order] if grams else np.zeros(0, dtype=np.uint64)
@@ -72,33 +74,37 @@ class Passages:
         return [0] if size <= WINDOW else [*range(0, size - WINDOW, STEP), size - WINDOW]
 
     def regions(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Item, band and mean shift of the regions of ``codes`` that share enough q-grams with an item.
+        """Item, window and first diagonal of the bands on which ``codes`` shares enough q-grams with a window.
 
-        Band b holds the diagonals from b to b + 2 band widths, so each shift that the
-        edits can cause lies whole in some band.
+        Bands overlap by half, so each shift that the edits can cause lies whole in some band.
         """
         grams = _grams(codes) if len(codes) >= Q else np.zeros(0, dtype=np.uint64)
         at = np.flatnonzero(self.known[_short(grams)])
-        row = np.searchsorted(self.grams, grams[at])
-        row = np.minimum(row, len(self.grams) - 1)
+        row = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
         real = self.grams[row] == grams[at]
         at, row = at[real], row[real]
         count = self.count[row]
         hit = np.repeat(self.first[row] - np.cumsum(count) + count, count) + np.arange(count.sum())
-        item, diagonal = self.item[hit], np.repeat(at, count) - self.place[hit]
-        offset = max(map(len, self.codes), default=0)
-        band = (diagonal + offset) // self.band
-        bands = len(codes) // self.band + offset // self.band + 3
-        key = np.concatenate([item * bands + band, item * bands + band - 1])
-        found, shared = np.unique(key, return_counts=True)
-        item, band = found // bands, found % bands
-        enough = shared >= self.needed[item]
-        return item[enough], band[enough], band[enough] * self.band - offset
+        item, place = self.item[hit], self.place[hit]
+        band = (np.repeat(at, count) - place + self.longest) // self.band
+        bands = (len(codes) + self.longest) // self.band + 3
+        region = np.concatenate([item * bands + band, item * bands + band - 1])
+        shared = np.sort(region * self.longest + np.tile(place, 2))
+
+        # A region is looked at window by window only if it has enough q-grams in all.
+        region, total = np.unique(shared // self.longest, return_counts=True)
+        region = region[total >= self.needed[region // bands]]
+        windows = [self.windows[i] for i in (region // bands).tolist()]
+        region = np.repeat(region, [len(w) for w in windows])
+        window = np.array([x for w in windows for x in w], dtype=np.int64)
+        item, start = region // bands, region * self.longest + window
+        last = start + np.minimum(WINDOW, self.sizes[item]) - Q
+        enough = np.searchsorted(shared, last, side="right") - np.searchsorted(shared, start) >= self.needed[item]
+        return item[enough], window[enough], (region % bands)[enough] * self.band - self.longest
 
     def matches(self, codes: np.ndarray) -> list[tuple[int, int, int]]:
         """Item, position in ``codes`` and edits of each window found within its edit budget, once if two bands hold it."""
-        item, _, diagonal = self.regions(codes)
-        tasks = [(i, w, d) for i, d in zip(item.tolist(), diagonal.tolist()) for w in self.windows[i]]
+        tasks = list(zip(*(x.tolist() for x in self.regions(codes))))
         out = set()
         for size in {min(WINDOW, len(self.codes[i])) for i, _, _ in tasks}:
             same = [t for t in tasks if min(WINDOW, len(self.codes[t[0]])) == size]
@@ -117,17 +123,16 @@ class Passages:
         width = 2 * self.band + 2 * budget + 1
         windows = np.stack([self.codes[i][w: w + size] for i, w, _ in tasks])
         first = np.array([w + d - budget for _, w, d in tasks])
-        columns = np.arange(width)
+        columns = np.arange(width, dtype=np.int32)
+        place = first[:, None] + np.arange(width + size)
+        inside = (place >= 0) & (place < len(codes))
+        text = np.where(inside, codes[np.clip(place, 0, len(codes) - 1)], 0)
         cost = np.zeros((len(tasks), width), dtype=np.int32)  # a match may start anywhere in the band
-        far = np.int32(1 << 20)
+        far = np.full((len(tasks), 1), 1 << 20, dtype=np.int32)
         for row in range(size):
-            place = first[:, None] + row + columns
-            inside = (place >= 0) & (place < len(codes))
-            letters = np.where(inside, codes[np.clip(place, 0, len(codes) - 1)], 0)
-            kept = cost + (letters != windows[:, row, None])
-            dropped = np.concatenate([cost[:, 1:], np.full((len(tasks), 1), far)], axis=1) + 1
-            best = np.minimum(kept, dropped)
-            cost = (np.minimum.accumulate(best - columns, axis=1) + columns).astype(np.int32)
+            kept = cost + (text[:, row: row + width] != windows[:, row, None])
+            best = np.minimum(kept, np.concatenate([cost[:, 1:], far], axis=1) + 1)
+            cost = np.minimum.accumulate(best - columns, axis=1) + columns
         end = cost.argmin(axis=1)
         return cost[np.arange(len(tasks)), end], first + size + end
 
