@@ -16,7 +16,7 @@ import math
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakekit.operators.joins import broadcast_if_small
@@ -259,32 +259,34 @@ def compaction_plan(listing: DataFrame, parts: list[str], target_bytes: int) ->
     """Per partition: total bytes, small files and output file count; only partitions that need it.
 
     A partition needs compaction when more than one of its files is below the
-    target size; it is rewritten into ``ceil(total bytes / target)`` files.
+    target size and ``ceil(total bytes / target)`` files, which it is rewritten
+    into, are clearly fewer than it has: also if the rewritten data took a tenth
+    more space.  So compacting twice does nothing the second time.
     """
     p = listing.groupBy(*parts).agg(
         F.sum("size_bytes").alias("total_bytes"),
         F.count_if(F.col("size_bytes") < target_bytes).alias("small_files"),
+        F.count(F.lit(1)).alias("files"),
     )
-    return p.where(F.col("small_files") > 1).select(
-        *parts,
-        "total_bytes",
-        F.greatest(F.lit(1), F.ceil(F.col("total_bytes") / F.lit(float(target_bytes)))).cast("int").alias("n_files"),
-    )
+    n_files = F.greatest(F.lit(1), F.ceil(F.col("total_bytes") / F.lit(float(target_bytes)))).cast("int")
+    fewer = F.ceil(F.col("total_bytes") * 1.1 / F.lit(float(target_bytes))) < F.col("files")
+    return p.where((F.col("small_files") > 1) & fewer).select(*parts, "total_bytes", n_files.alias("n_files"))
 
 
-def _bucketed(rows: DataFrame, plan: DataFrame, parts: list[str], data_cols: list[str]) -> tuple[DataFrame, int]:
-    """Rows tagged with a deterministic output-file number within their partition."""
+def _numbered_files(rows: DataFrame, plan: DataFrame, parts: list[str], data_cols: list[str]) -> tuple[DataFrame, int]:
+    """Rows tagged with the number of their output file, unique over all partitions and set by the row's content."""
     # The plan has one row per rewritten partition: bounded by the partition count.
+    plan = plan.withColumn("_first", F.coalesce(F.sum("n_files").over(
+        Window.orderBy(*parts).rowsBetween(Window.unboundedPreceding, -1)) if parts else F.lit(0), F.lit(0)))
     n_total = plan.agg(F.sum("n_files").alias("n")).first().n or 1
-    planned = broadcast_if_small(plan.select(*parts, "n_files")) if parts else plan.select("n_files")
     if parts:
-        r, q = rows.alias("_r"), planned.alias("_q")
+        r, q = rows.alias("_r"), broadcast_if_small(plan.select(*parts, "n_files", "_first")).alias("_q")
         cond = [F.col(f"_r.`{p}`").eqNullSafe(F.col(f"_q.`{p}`")) for p in parts]
-        tagged = r.join(q, cond).select("_r.*", "_q.n_files")
+        tagged = r.join(q, cond).select("_r.*", "_q.n_files", "_q._first")
     else:
-        tagged = rows.withColumn("n_files", F.lit(n_total))
+        tagged = rows.withColumns({"n_files": F.lit(n_total), "_first": F.lit(0)})
     bucket = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in data_cols]), F.col("n_files"))
-    return tagged.withColumn("_file", bucket).drop("n_files"), int(n_total)
+    return tagged.withColumn("_file", (F.col("_first") + bucket).cast("int")).drop("n_files", "_first"), int(n_total)
 
 
 def compact_table(spark: SparkSession, table: str, target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> DataFrame:
@@ -295,7 +297,9 @@ def compact_table(spark: SparkSession, table: str, target_bytes: int = DEFAULT_T
     """
     parts = partition_columns(spark, table)
     listing = table_listing(spark, table)
-    plan = compaction_plan(listing, parts, target_bytes).cache()
+    plan = compaction_plan(listing, parts, target_bytes)
+    # One row per partition to rewrite, held as of now: a cached plan would answer for the table's old files later.
+    plan = spark.createDataFrame(plan.collect(), plan.schema)
     if plan.isEmpty():
         return plan
     src = spark.table(table)
@@ -307,8 +311,8 @@ def compact_table(spark: SparkSession, table: str, target_bytes: int = DEFAULT_T
         rows = src.alias("_s").join(wanted, cond, "left_semi").select("_s.*")
     else:
         rows = src
-    tagged, n_total = _bucketed(rows, plan, parts, data_cols)
-    out = tagged.repartition(n_total, *[F.col(p) for p in parts], F.col("_file")).drop("_file")
+    tagged, n_total = _numbered_files(rows, plan, parts, data_cols)
+    out = tagged.repartitionById(n_total, F.col("_file")).drop("_file")
     folder = new_layout_folder(spark, table, "compacted")
     _writer(out.select(*data_cols, *parts)).partitionBy(*parts).save(folder)
     repoint(spark, table, folder, parts)

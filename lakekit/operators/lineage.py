@@ -74,7 +74,7 @@ def _closure(edges: DataFrame, starts: DataFrame, directions: list[str]) -> Data
     for d in directions:
         here, there = ("target_table", "source_table") if d == "upstream" else ("source_table", "target_table")
         steps.append(edges.select(F.lit(d).alias("direction"), F.col(here).alias("node"), F.col(there).alias("next")))
-    step = reduce(DataFrame.unionByName, steps).distinct()
+    step = _stored(reduce(DataFrame.unionByName, steps).distinct())
     keys = ["direction", "start_table", "node"]
     roots = starts.select(normalise_name("start_table").alias("start_table")).distinct()
     level = (

@@ -130,7 +130,8 @@ def backfill_run(spark: SparkSession, source: str, target: str, schema) -> None:
 def multipath_run(spark: SparkSession, sources: dict[str, str], target: str, checkpoint: str, schema_root: str) -> StreamingQuery:
     """Union several folders by column name into one table, each under its own persisted schema.
 
-    All columns are written as text so a column typed differently per folder
+    All columns are read as text, so numbers keep the text they have in the file and a column typed
+    differently per folder
     unions cleanly; a column a folder lacks is NULL.  One checkpoint covers the union.
     """
     streams = []
@@ -138,8 +139,8 @@ def multipath_run(spark: SparkSession, sources: dict[str, str], target: str, che
         schema = load_schema(spark, f"{schema_root.rstrip('/')}/{name}") or inferred_schema(
             spark, path, f"{schema_root.rstrip('/')}/{name}"
         )
-        df = read_files(spark, FileSource(path, "json", schema))
-        streams.append(df.select(*[F.col(c).cast("string").alias(c) for c in df.columns]))
+        text = T.StructType([T.StructField(name, T.StringType()) for name in schema.fieldNames()])
+        streams.append(read_files(spark, FileSource(path, "json", text, exact_text=True)))
     union = streams[0]
     for s in streams[1:]:
         union = union.unionByName(s, allowMissingColumns=True)
@@ -186,7 +187,7 @@ def upsert_run(spark: SparkSession, source: str, table_root: str, checkpoint: st
                columns=("customer_id", "name", "email", "created_at", "status", "ingestion_timestamp")) -> StreamingQuery:
     """Upsert each micro-batch into a change table: one version per batch, latest record per key."""
     df = read_files(spark, FileSource(source, "json", schema))
-    handler = handlers.ChangeTableUpsert(table_root, [key], order_column, list(columns))
+    handler = handlers.ChangeTableUpsert(table_root, [key], order_column, list(columns), f"{checkpoint.rstrip('/')}/_versions")
     return run_until_idle(df, Sink(checkpoint, foreach_batch=handler))
 
 
@@ -200,12 +201,13 @@ def watermark_dedup_run(spark: SparkSession, source: str, target: str, checkpoin
                         schema=KEYED_CUSTOMER_SCHEMA) -> StreamingQuery:
     """Drop redelivered records within a watermark on ``event_time``, and records later than it.
 
-    Records equal in every field are duplicates; the first arrival is kept.
+    Records equal in every field are duplicates; the first arrival is kept.  Late means
+    below the watermark; Spark also drops what is exactly at it, so the delay is a millisecond longer.
     State is kept only while the watermark can still admit a duplicate.
     """
     df = read_files(spark, FileSource(source, "json", schema)).where(F.col(event_time).isNotNull())
     fields = _columns(schema)
-    deduped = df.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(fields)
+    deduped = df.withWatermark(event_time, f"{delay} 1 millisecond").dropDuplicatesWithinWatermark(fields)
     out = deduped.select("customer_id", "name", "email", "created_at", "status", "ingestion_timestamp")
     return run_until_idle(out, Sink(checkpoint, path=target))
 
@@ -234,7 +236,7 @@ def transaction_feed_run(spark: SparkSession, source: str, table_root: str, bad:
     """Quarantine bad transaction lines and upsert good ones by ``transaction_id``."""
     df = with_provenance(read_files(spark, FileSource(source, "json", TRANSACTION_SCHEMA, corrupt_column=CORRUPT_COLUMN)))
     columns = _columns(TRANSACTION_SCHEMA)
-    upsert = handlers.ChangeTableUpsert(table_root, ["transaction_id"], "transaction_date", columns)
+    upsert = handlers.ChangeTableUpsert(table_root, ["transaction_id"], "transaction_date", columns, f"{checkpoint.rstrip('/')}/_versions")
     handler = handlers.QuarantineWriter(None, bad, columns, on_good=upsert)
     return run_until_idle(df, Sink(checkpoint, foreach_batch=handler))
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from lakekit.operators.changes import ChangeTable
 from lakekit.operators.joins import broadcast_if_small
-from lakekit.streaming.ingest import BATCH_COLUMN, CORRUPT_COLUMN
+from lakekit.streaming.ingest import BATCH_COLUMN, CORRUPT_COLUMN, table_if_any
 
 # Bronze ids are ``batch_id * 2**40 + position in the batch``.
 BATCH_ID_SHIFT = 40
@@ -73,14 +73,27 @@ class ChangeTableUpsert:
 
     The batch is reduced to one row per key: the greatest ``order_column`` wins
     (ties between different rows are broken by the row's content, so the choice
-    is stable on replay).  Rows with a NULL key are skipped.  The version is
-    ``batch_id + version_offset``; rewriting it on replay changes nothing.  A
-    later batch replaces a stored row whatever its event time.
+    is stable on replay).  Rows with a NULL key are skipped.  Each batch gets
+    the version after the table's latest, which is noted in ``version_log`` first:
+    a replayed batch rewrites its own version, and no batch overwrites a version
+    that a restore or another stream has written.  A later batch replaces a
+    stored row whatever its event time.
     """
 
-    def __init__(self, root: str, keys: list[str], order_column: str, columns: list[str], version_offset: int = 0):
+    def __init__(self, root: str, keys: list[str], order_column: str, columns: list[str], version_log: str):
         self.root, self.keys, self.order = root, list(keys), order_column
-        self.columns, self.offset = list(columns), version_offset
+        self.columns, self.version_log = list(columns), version_log
+
+    def _version(self, table: ChangeTable, batch_id: int) -> int:
+        spark = table.spark
+        noted = table_if_any(spark, self.version_log)
+        noted = {} if noted is None else {r.batch_id: r.version for r in noted.where(F.col("batch_id") >= batch_id - 1).collect()}
+        if batch_id not in noted:
+            latest = table.latest_version()
+            noted[batch_id] = max(-1 if latest is None else latest, noted.get(batch_id - 1, -1)) + 1
+            row = spark.createDataFrame([(batch_id, noted[batch_id])], "batch_id long, version long")
+            row.coalesce(1).write.mode("append").parquet(self.version_log)
+        return noted[batch_id]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -92,7 +105,6 @@ class ChangeTableUpsert:
         best = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*attrs), F.struct(F.col(self.order), tie)).alias("_r")
         ).select(*self.keys, *[F.col("_r")[a].alias(a) for a in attrs])
-        version = batch_id + self.offset
         schema = T.StructType(
             [f for f in best.schema.fields]
             + [
@@ -103,6 +115,7 @@ class ChangeTableUpsert:
             ]
         )
         table = ChangeTable.ensure(spark, self.root, schema, self.keys)
+        version = self._version(table, batch_id)
         seen = (
             table.read()
             .where(F.col("_version") < version)

@@ -18,12 +18,11 @@ replayed batch replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
-import datetime as _dt
 import json
 from dataclasses import dataclass, field
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -47,7 +46,10 @@ class FileSource:
     ``options`` are passed to the reader, e.g. ``maxFilesPerTrigger`` or
     ``maxBytesPerTrigger`` (only one of the two), ``header`` for CSV.  Times
     without a zone are read as ``time_zone``.  ``corrupt_column`` keeps the raw
-    text of lines that do not parse or do not fit the schema.
+    text of lines that do not parse or do not fit the schema.  With ``exact_text``
+    JSON numbers in text columns keep the digits they have in the file, but blank
+    lines are skipped.  Streams pass over files more than a week older than the
+    newest one they have seen; the option ``maxFileAge`` changes that.
     """
 
     path: str
@@ -55,6 +57,7 @@ class FileSource:
     schema: object = None
     options: dict = field(default_factory=dict)
     corrupt_column: str | None = None
+    exact_text: bool = False
     time_zone: str = "UTC"
     recursive: bool = True
 
@@ -67,24 +70,43 @@ def _reader_options(src: FileSource) -> dict:
     if src.recursive:
         opts["recursiveFileLookup"] = "true"
     if src.file_format == "csv":
-        opts.update({"header": "true", "sep": ",", "quote": '"', "escape": '"', "multiLine": "false"})
+        opts.update({"header": "true", "sep": ",", "quote": '"', "escape": '"', "multiLine": "false",
+                     "enforceSchema": "false"})  # a file whose header names other columns fails instead of swapping values
     if src.corrupt_column:
         opts.update({"mode": "PERMISSIVE", "columnNameOfCorruptRecord": src.corrupt_column})
     opts.update({k: str(v) for k, v in src.options.items()})
     return opts
 
 
+def _parsed_lines(lines: DataFrame, schema: T.StructType, src: FileSource) -> DataFrame:
+    """One row per line of JSON text, blank ones too; a line that is not an object has NULL in every field.
+
+    The ``corrupt_column`` holds the text of lines that are not an object or do not fit the schema.
+    """
+    opts = {k: v for k, v in _reader_options(src).items() if k in ("timeZone", "mode", "columnNameOfCorruptRecord")}
+    parsed = lines.select("value", F.from_json("value", schema, opts).alias("record"))
+    fields = [F.col("record")[f.name].alias(f.name) for f in schema.fields if f.name != src.corrupt_column]
+    if src.corrupt_column:
+        blank = F.col("record").isNull() | (F.trim("value") == "")
+        fields.append(F.when(blank, F.col("value")).otherwise(F.col("record")[src.corrupt_column]).alias(src.corrupt_column))
+    return parsed.select(*fields)
+
+
 def read_files(spark: SparkSession, src: FileSource, streaming: bool = True) -> DataFrame:
     """Read the source as a stream (default) or as one batch, under its schema."""
     schema = as_schema(src.schema)
     if src.corrupt_column and schema is not None and src.corrupt_column not in schema.fieldNames():
         schema = T.StructType(schema.fields + [T.StructField(src.corrupt_column, T.StringType())])
     reader = spark.readStream if streaming else spark.read
-    reader = reader.format(src.file_format).options(**_reader_options(src))
+    if schema is None and streaming:
+        raise ValueError("a file stream needs a schema; infer one first with infer_schema")
+    options = _reader_options(src)
+    if src.file_format == "json" and schema is not None and not src.exact_text:
+        # The JSON reader skips blank lines, so lines are read as text and parsed here.
+        return _parsed_lines(reader.format("text").options(**options).load(src.path), schema, src)
+    reader = reader.format(src.file_format).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
-    elif streaming:
-        raise ValueError("a file stream needs a schema; infer one first with infer_schema")
     return reader.load(src.path)
 
 
@@ -101,34 +123,22 @@ def with_provenance(df: DataFrame) -> DataFrame:
 # --- schemas ----------------------------------------------------------------------
 
 
-def infer_schema(spark: SparkSession, path: str, file_format: str = "json", hints: dict | None = None,
-                 primitives_as_string: bool = False, time_zone: str = "UTC",
-                 modified_after: str | None = None) -> T.StructType | None:
+def infer_schema(spark: SparkSession, path: str | list[str], file_format: str = "json", hints: dict | None = None,
+                 primitives_as_string: bool = False, time_zone: str = "UTC") -> T.StructType:
     """Infer the schema of the files under ``path`` in one batch pass.
 
     JSON numbers infer as ``bigint`` or ``double``, ``true``/``false`` as
     boolean and anything mixed with text as string; lines that do not parse
     contribute nothing.  CSV reads the header and infers column types.
     ``hints`` (column -> type) override inferred types and add missing columns.
-    With ``modified_after`` (``yyyy-MM-ddTHH:mm:ss`` in ``time_zone``) only files
-    changed since then are read; None is returned when there are none.
     """
     opts = {"recursiveFileLookup": "true", "timeZone": time_zone}
     if file_format == "json":
         opts.update({"mode": "DROPMALFORMED", "primitivesAsString": str(primitives_as_string).lower()})
     elif file_format == "csv":
         opts.update({"header": "true", "inferSchema": "true", "escape": '"', "quote": '"', "multiLine": "false"})
-    if modified_after:
-        opts["modifiedAfter"] = modified_after
-    try:
-        schema = spark.read.format(file_format).options(**opts).load(path).schema
-    except Exception as exc:
-        if modified_after and "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+    schema = spark.read.format(file_format).options(**opts).load(path).schema
     fields = [f for f in schema.fields if f.name != CORRUPT_COLUMN]
-    if modified_after and not fields:
-        return None
     return apply_hints(T.StructType(fields), hints)
 
 
@@ -159,28 +169,19 @@ def widen_schema(stored: T.StructType | None, inferred: T.StructType, hints=None
     return apply_hints(merged, hints)
 
 
-# Files changed this long before an inference started are inferred again by the
-# next one, so coarse file-system clocks cannot hide a file between two runs.
-INFERENCE_OVERLAP = _dt.timedelta(minutes=5)
-
-
-def save_schema(spark: SparkSession, schema: T.StructType, location: str, inferred_at: _dt.datetime | None = None) -> None:
-    """Append ``schema`` as the newest version under ``location`` (a small Parquet table).
-
-    ``inferred_at`` (when the inference that found it started) is kept as UTC text.
-    """
+def save_schema(spark: SparkSession, schema: T.StructType, location: str) -> None:
+    """Append ``schema`` as the newest version under ``location`` (a small Parquet table)."""
     version = 0
-    current = _schema_versions(spark, location)
+    current = table_if_any(spark, location)
     if current is not None:
         version = current.agg(F.max("version")).first()[0] + 1
-    stamp = inferred_at.astimezone(_dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S") if inferred_at else None
-    row = [(version, schema.json(), stamp)]
-    spark.createDataFrame(row, "version int, schema string, inferred_at string").coalesce(1).write.mode(
+    row = [(version, schema.json())]
+    spark.createDataFrame(row, "version int, schema string").coalesce(1).write.mode(
         "append"
     ).option("mergeSchema", "true").parquet(location)
 
 
-def _schema_versions(spark: SparkSession, location: str) -> DataFrame | None:
+def table_if_any(spark: SparkSession, location: str) -> DataFrame | None:
     try:
         return spark.read.option("mergeSchema", "true").parquet(location)
     except Exception as exc:
@@ -190,7 +191,7 @@ def _schema_versions(spark: SparkSession, location: str) -> DataFrame | None:
 
 
 def _newest(spark: SparkSession, location: str):
-    versions = _schema_versions(spark, location)
+    versions = table_if_any(spark, location)
     if versions is None:
         return None
     return versions.orderBy(F.desc("version")).first()
@@ -204,28 +205,26 @@ def load_schema(spark: SparkSession, location: str) -> T.StructType | None:
 
 def inferred_schema(spark: SparkSession, path: str, location: str, file_format: str = "json", hints=None,
                     primitives_as_string: bool = False) -> T.StructType:
-    """The persisted schema for a source, inferring and saving it on first use.
+    """The persisted schema for a source, widened by the fields of files not inferred before.
 
-    Later calls infer only files changed since the previous inference started
-    (plus a small overlap), add any new fields to the stored schema (never
-    removing one) and save the widened schema as a new version.  The cost of a
-    run therefore follows the newly landed files, not the whole folder.
+    The paths of inferred files are kept beside the schema, so a later call reads only
+    files it has not seen, whatever their time stamps, and its cost follows what landed.
+    New fields are added to the stored schema, never removed, and saved as a new version.
     """
-    newest = _newest(spark, location)
-    started = _dt.datetime.now(_dt.timezone.utc)
-    stored, since = None, None
-    if newest is not None:
-        stored = T.StructType.fromJson(json.loads(newest.schema))
-        stamp = newest.asDict().get("inferred_at")
-        if stamp:
-            at = _dt.datetime.strptime(stamp, "%Y-%m-%dT%H:%M:%S") - INFERENCE_OVERLAP
-            since = at.strftime("%Y-%m-%dT%H:%M:%S")
-    found = infer_schema(spark, path, file_format, hints, primitives_as_string, modified_after=since)
-    if found is None:
+    stored = load_schema(spark, location)
+    log = f"{location.rstrip('/')}/_inferred_files"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
+    inferred = table_if_any(spark, log)
+    if inferred is not None:
+        files = files.join(inferred, "path", "left_anti")
+    new = [r.path for r in files.collect()]
+    if stored is not None and not new:
         return stored
-    schema = widen_schema(stored, found, hints)
+    schema = widen_schema(stored, infer_schema(spark, new or path, file_format, hints, primitives_as_string), hints)
     if stored is None or schema.json() != stored.json():
-        save_schema(spark, schema, location, started)
+        save_schema(spark, schema, location)
+    if new:
+        spark.createDataFrame([(f,) for f in new], "path string").coalesce(1).write.mode("append").parquet(log)
     return schema
 
 
@@ -352,12 +351,3 @@ def derive_date_partitions(df: DataFrame, partition_columns, date_column: str =
             raise ValueError(f"partition column {c!r} is not in the data and cannot be derived from {date_column!r}")
         out = out.withColumn(c, parts[c].cast("int"))
     return out
-
-
-def clean_flat_records(df: DataFrame) -> DataFrame:
-    """Strip reader bookkeeping columns before writing."""
-    return df.drop(CORRUPT_COLUMN)
-
-
-def not_corrupt(column: str = CORRUPT_COLUMN) -> Column:
-    return F.col(column).isNull()

@@ -7,6 +7,7 @@ import json
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lakekit.plans import ingest_jobs as ij
@@ -185,20 +186,69 @@ def test_widen_table_adds_columns_only(spark, workdir):
     assert widen_table(spark, f"{db}.t", wider) == []
 
 
-def test_later_inference_reads_only_newly_changed_files(spark, workdir):
-    import time as _time
+def test_new_fields_of_files_with_old_time_stamps_are_kept(spark, workdir):
+    src, table, ckpt = f"{workdir}/in", f"{workdir}/t", f"{workdir}/c"
+    _write(src, "a.json", [_rec(1)])
+    ij.schema_evolution_run(spark, src, table, ckpt)
+    old = _write(src, "old.json", [_rec(2, channel="app")])
+    day_ago = os.stat(old).st_mtime - 86_400
+    os.utime(old, (day_ago, day_ago))  # moved here a day after it was written
+    ij.schema_evolution_run(spark, src, table, ckpt)
+    ij.schema_evolution_run(spark, src, table, ckpt)
+    rows = spark.read.option("mergeSchema", "true").parquet(table).collect()
+    assert {r.customer_id: r.channel for r in rows} == {1: None, 2: "app"}
+
+
+def test_blank_lines_are_bad_lines_and_are_counted(spark, workdir):
+    src = f"{workdir}/in"
+    _write(src, "a.json", [_rec(1), "", "  ", "null", '{"cut'])
+    ij.quarantine_run(spark, src, f"{workdir}/good", f"{workdir}/bad", f"{workdir}/c")
+    bad = handlers.read_batches(spark, f"{workdir}/bad").collect()
+    assert handlers.read_batches(spark, f"{workdir}/good").count() == 1
+    assert sorted(r.raw_line for r in bad) == ["", "  ", "null", '{"cut']
+    ij.metrics_run(spark, src, f"{workdir}/records", f"{workdir}/metrics", f"{workdir}/c2")
+    assert handlers.read_batches(spark, f"{workdir}/metrics").first().record_count == 5
+
+
+def test_restores_and_new_checkpoints_survive_later_batches(spark, workdir):
+    from lakekit.operators.changes import ChangeTable
+
+    src, root = f"{workdir}/in", f"{workdir}/ct"
+    for number, name in enumerate(["v0", "v1"]):
+        _write(f"{src}/{number}", "a.json", [_rec(1, name)])
+        ij.upsert_run(spark, src, root, f"{workdir}/c")
+    ChangeTable(spark, root).restore(0)
+    _write(f"{src}/2", "a.json", [_rec(2, "next")])
+    ij.upsert_run(spark, src, root, f"{workdir}/c")
+    assert {r.customer_id: r.name for r in ij.current_state(spark, root).collect()} == {1: "v0", 2: "next"}
+    _write(f"{workdir}/other", "a.json", [_rec(3, "other")])
+    ij.upsert_run(spark, f"{workdir}/other", root, f"{workdir}/c-new")
+    assert {r.customer_id: r.name for r in ij.current_state(spark, root).collect()} == {1: "v0", 2: "next", 3: "other"}
+
+
+def test_numbers_keep_their_text_across_folders(spark, workdir):
+    _write(f"{workdir}/a", "a.json", ['{"amount": 10.50, "id": 12345678901.25}'])
+    _write(f"{workdir}/b", "b.json", ['{"id": "x"}'])
+    sources = {"a": f"{workdir}/a", "b": f"{workdir}/b"}
+    ij.multipath_run(spark, sources, f"{workdir}/t", f"{workdir}/c", f"{workdir}/s")
+    assert {(r.amount, r.id) for r in spark.read.parquet(f"{workdir}/t").collect()} == {("10.50", "12345678901.25"), (None, "x")}
+
+
+def test_a_record_at_the_watermark_is_not_late(spark, workdir):
+    src, table, ckpt = f"{workdir}/in", f"{workdir}/t", f"{workdir}/c"
+    _write(f"{src}/1", "a.json", [_rec(1, ts="2024-01-01 12:00:00")])
+    ij.watermark_dedup_run(spark, src, table, ckpt)
+    _write(f"{src}/2", "b.json", [_rec(2, ts="2024-01-01 11:50:00"), _rec(3, ts="2024-01-01 11:49:59")])
+    ij.watermark_dedup_run(spark, src, table, ckpt)
+    assert sorted(r.customer_id for r in spark.read.parquet(table).collect()) == [1, 2]
 
-    from lakekit.streaming.ingest import inferred_schema
 
-    src, loc = f"{workdir}/in", f"{workdir}/schema"
-    _write(src, "a.json", ['{"a": 1}'])
-    assert inferred_schema(spark, src, loc).fieldNames() == ["a"]
-    old = _write(src, "old.json", ['{"z": 1}'])
-    day_ago = _time.time() - 86400
-    os.utime(old, (day_ago, day_ago))  # looks as if it had landed long before
-    _write(src, "b.json", ['{"b": "x"}'])
-    assert inferred_schema(spark, src, loc).fieldNames() == ["a", "b"]
-    # Nothing new: the stored schema is returned as is.
-    os.utime(f"{src}/b.json", (day_ago, day_ago))
-    os.utime(f"{src}/a.json", (day_ago, day_ago))
-    assert inferred_schema(spark, src, loc).fieldNames() == ["a", "b"]
+def test_a_csv_file_with_reordered_columns_does_not_swap_values(spark, workdir):
+    header = "customer_id,name,email,created_at,status,date,ingestion_timestamp"
+    tail = "2024-01-01 00:00:00,active,2024-01-02,2024-01-01 00:00:00"
+    _write(workdir + "/in", "a.csv", [header, f"1,Ann,a@x.com,{tail}"])
+    ij.csv_run(spark, f"{workdir}/in", f"{workdir}/t", f"{workdir}/c")
+    _write(workdir + "/in", "b.csv", [header.replace("name,email", "email,name"), f"2,b@x.com,Bo,{tail}"])
+    with pytest.raises(StreamingQueryException):
+        ij.csv_run(spark, f"{workdir}/in", f"{workdir}/t", f"{workdir}/c")
+    assert spark.read.parquet(f"{workdir}/t").count() == 1

@@ -173,3 +173,21 @@ def test_compaction_handles_null_and_escaped_partition_values(spark, workdir):
     assert spark_rows(spark.table(name)) == before
     assert len(spark.table(name).inputFiles()) == 4
     assert spark.table(name).where("p IS NULL").count() == 20
+
+
+def test_compaction_reaches_the_planned_files_and_then_rests(spark, workdir):
+    import uuid
+
+    from lakekit.sources import catalog
+
+    db = f"t_{uuid.uuid4().hex[:8]}"
+    catalog.create_database(spark, db, f"{workdir}/db")
+    rows = spark.range(40_000).selectExpr("id", "sha2(cast(id as string), 256) AS text", "id % 2 AS day")
+    rows.repartition(30).write.format("parquet").partitionBy("day").saveAsTable(f"{db}.t")
+    listing = layout.table_listing(spark, f"{db}.t")
+    target = listing.agg({"size_bytes": "sum"}).first()[0] // 15
+    planned = sum(r.n_files for r in layout.compact_table(spark, f"{db}.t", target).collect())
+    sizes = [r.size_bytes for r in layout.table_listing(spark, f"{db}.t").collect()]
+    assert len(sizes) == planned >= 15 and max(sizes) < 1.3 * min(sizes)
+    assert spark.table(f"{db}.t").count() == 40_000
+    assert layout.compact_table(spark, f"{db}.t", target).count() == 0
