@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lakekit.operators.joins import broadcast_if_small
 from lakekit.operators.layout import drop_partitions, repoint
+from lakekit.session import scratch_dir
 from lakekit.sources.catalog import partition_columns
 
 
@@ -40,11 +41,6 @@ def upsert_rows(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFr
     return kept.unionByName(source.select(*target.columns))
 
 
-def _table_location(spark: SparkSession, table: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
-    return rows[0].data_type
-
-
 def write_table(spark: SparkSession, table: str, rows: DataFrame, storage_root: str, partition_by=()) -> DataFrame:
     """Make ``rows`` the contents of external table ``table``, stored in a new folder under ``storage_root``.
 
@@ -77,8 +73,12 @@ def merge_into_table(spark: SparkSession, table: str, source: DataFrame, keys: l
     again yields the same rows.  An unpartitioned table is rewritten whole; a
     partitioned one only in the partitions the merge touches: those receiving
     source rows and those that matched rows leave (a key whose partition value
-    changes).  Only those partitions are repointed to new files.
+    changes).  Only those partitions are repointed to new files.  The source is
+    evaluated once, into the shared folder, and every step reads it from there.
     """
+    held = scratch_dir(spark, "merge-source")
+    source.write.mode("overwrite").parquet(held)
+    source = spark.read.schema(source.schema).parquet(held)
     assert_unique_keys(source, keys)
     parts = partition_columns(spark, table)
     target = spark.table(table)
@@ -102,7 +102,8 @@ def _merge_touched_partitions(spark, table, target, source, keys, parts, storage
         src_keys = src_keys.unionByName(gone)
     leaving = target.join(src_keys, keys, "left_semi").select(*parts)
     # One row per touched partition: bounded by the table's partition count.
-    touched = source.select(*parts).unionByName(leaving).distinct().cache()
+    found = source.select(*parts).unionByName(leaving).distinct()
+    touched = spark.createDataFrame(found.collect(), found.schema)
     wanted = broadcast_if_small(touched).alias("_w")
     in_touched = target.alias("_t").join(wanted, _null_safe("_t", "_w", parts), "left_semi").select("_t.*")
     if gone is not None:
@@ -116,6 +117,5 @@ def _merge_touched_partitions(spark, table, target, source, keys, parts, storage
     emptied = [v for v in (tuple(r[p] for p in parts) for r in touched.collect()) if v not in written]
     if emptied:
         drop_partitions(spark, table, parts, emptied)
-    touched.unpersist()
     spark.catalog.refreshTable(table)
     return spark.table(table)

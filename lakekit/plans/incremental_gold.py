@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.defaults import REPORT_AS_OF
-from lakekit.functions import utc_date
+from lakekit.functions import now_literal, utc_date
 from lakekit.operators import refine
 from lakekit.operators.merge import merge_into_table, write_table
 
@@ -106,6 +106,19 @@ def refresh_gold_for(spark: SparkSession, database: str, silver: DataFrame, cust
         write_table(spark, table, gold, storage_root, ["region"])
 
 
+def read_gold(spark: SparkSession, database: str, now=REPORT_AS_OF) -> DataFrame:
+    """The maintained gold rows as of ``now``.
+
+    Recency changes every day for every customer, so it is computed here and not
+    taken from the rows, most of which an earlier batch wrote.
+    """
+    at = now_literal(now)
+    return spark.table(f"{database}.gold_customers").select(*refine.GOLD_COLUMNS).withColumns({
+        "days_since_last_order": F.datediff(utc_date(at), F.col("last_order_date")),
+        "last_updated": at,
+    })
+
+
 def incremental_refresh(spark: SparkSession, database: str, bronze_batch: DataFrame, orders_batch: DataFrame,
                         batch_id: int, storage_root: str, now=REPORT_AS_OF) -> None:
     """Apply one batch of landed bronze rows and transactions to silver, order state and gold."""

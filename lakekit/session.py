@@ -67,11 +67,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is the cluster's ``spark.checkpoint.dir``.  Only when that is unset (a local
     session, as in tests) is a fresh folder made under the system temp directory;
-    it is remembered per application so later calls agree.
+    it is remembered per application so later calls agree.  On a cluster, whose
+    machines would each see another folder, an unset folder is an error.
     """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         app = sc.applicationId
         path = _LOCAL_SHARED.get(app)
         if path is None:

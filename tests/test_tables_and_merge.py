@@ -180,3 +180,16 @@ def test_order_state_is_additive_and_replay_safe(spark, db, workdir):
     assert got[1].total_orders == 3 and got[1].total_revenue == 12.5 and got[1].preferred_category == "b"
     assert str(got[1].first_order_date) == "2023-12-31" and str(got[1].last_order_date) == "2024-01-05"
     assert got[2].total_orders == 1 and got[2].total_revenue is None and got[2].preferred_category is None
+
+
+def test_incremental_gold_recency_follows_the_clock(spark, tables, db, workdir):
+    from lakekit.plans import incremental_gold as ig
+    from lakekit.sources.tables import read_table
+
+    bronze, txns = read_table(spark, tables, "bronze_customers"), read_table(spark, tables, "transactions")
+    early = F.col("transaction_date") < "2023-06-01"
+    ig.incremental_refresh(spark, db, bronze, txns.where(early), 0, f"{workdir}/s", now="2024-06-01")
+    ig.incremental_refresh(spark, db, bronze.limit(0), txns.where(~early), 1, f"{workdir}/s", now="2025-01-01")
+    for now in ("2025-01-01", "2025-03-05"):
+        batch = refine.gold_customer_analytics(refine.silver_latest(bronze), refine.order_rollup(txns), now)
+        assert spark_rows(ig.read_gold(spark, db, now)) == spark_rows(batch.select(*refine.GOLD_COLUMNS))
