@@ -114,3 +114,54 @@ def permissions_on(grants: DataFrame, securable_type: str, full_name: str) -> Da
     return grants.where(
         (F.col("securable_type") == securable_type) & (F.col("full_name") == full_name)
     ).select("principal", "privilege", "granted_seq")
+
+
+def share_audit(events: DataFrame, first_seq: int, last_seq: int) -> DataFrame:
+    """Tables that a recipient can read at one of two points of the share log but not at the other.
+
+    ``gained`` is readable at ``last_seq`` only, ``lost`` at ``first_seq`` only.  A
+    table that stays readable through another share is neither.  Both states come
+    from one aggregate over the events.
+    """
+    added = (F.upper("action") == "ADD").cast("int")
+
+    def state(seq: int) -> F.Column:
+        return F.coalesce(F.max_by(added, F.when(F.col("seq") <= seq, F.col("seq"))), F.lit(0))
+
+    members = (
+        events.where(F.col("seq") <= last_seq)
+        .groupBy("share_name", "kind", "member")
+        .agg(state(first_seq).alias("before"), state(last_seq).alias("after"))
+        .where((F.col("before") == 1) | (F.col("after") == 1))
+    )
+
+    def of_kind(kind: str, name: str) -> DataFrame:
+        return members.where(F.col("kind") == kind).select("share_name", F.col("member").alias(name), "before", "after")
+
+    recipients, tables = of_kind("RECIPIENT", "recipient").alias("r"), of_kind("TABLE", "table_name").alias("t")
+    readable = (
+        recipients.join(tables, "share_name")
+        .groupBy("recipient", "table_name")
+        .agg(*[F.max(F.col(f"r.{c}") * F.col(f"t.{c}")).alias(c) for c in ["before", "after"]])
+    )
+    return readable.where(F.col("before") != F.col("after")).select(
+        "recipient", "table_name", F.when(F.col("after") == 1, "gained").otherwise("lost").alias("change")
+    )
+
+
+def shared_tables(events: DataFrame, tables: DataFrame) -> DataFrame:
+    """Recipients who can read any of ``tables`` (``table_name`` in lower case, ``depth``), and through how many shares.
+
+    Other tables leave before recipients are joined, so only wanted pairs are made.
+    """
+    members = share_membership(events)
+    recipients = members.where(F.col("kind") == "RECIPIENT").select("share_name", F.col("member").alias("recipient"))
+    wanted = (
+        members.where(F.col("kind") == "TABLE")
+        .select("share_name", F.lower(F.trim("member")).alias("table_name"))
+        .distinct()
+        .join(tables, "table_name")
+    )
+    return wanted.join(recipients, "share_name").groupBy("recipient", "table_name", "depth").agg(
+        F.count(F.lit(1)).alias("share_count")
+    )

@@ -8,11 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.operators import entitlements, security
+from lakekit.operators import entitlements, lineage, security
 from lakekit.sources.tables import read_table
 
 PROFILES = "account_profiles"
 
+# The raw customer data whose spread the sharing report follows.
+PERSONAL_DATA_TABLE = "main.bronze.raw_customers"
+
 # Standard audit viewers: three directory users chosen by name pattern and one
 # user who is in no directory group.
 AUDIT_VIEWERS = ["u00000%", "u00001%", "u00002%", "nobody@hq.corp.example"]
@@ -111,6 +114,27 @@ def share_contents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return entitlements.share_membership(read_table(spark, tables_dir, "share_events"))
 
 
+def share_audit_job(spark: SparkSession, tables_dir: str, first_seq: int | None = None,
+                    last_seq: int | None = None) -> DataFrame:
+    """Tables that recipients gained or lost between two events, by default over the later half of the share log."""
+    events = read_table(spark, tables_dir, "share_events")
+    if first_seq is None or last_seq is None:
+        seqs = events.agg(F.min("seq").alias("least"), F.max("seq").alias("greatest")).first()
+        least, greatest = seqs.least or 0, seqs.greatest or 0
+        first_seq = (least + greatest) // 2 if first_seq is None else first_seq
+        last_seq = greatest if last_seq is None else last_seq
+    return entitlements.share_audit(events, first_seq, last_seq)
+
+
+def shared_personal_data_job(spark: SparkSession, tables_dir: str, start: str = PERSONAL_DATA_TABLE) -> DataFrame:
+    """Outside recipients who can read ``start`` or a table derived from it through any chain of flows."""
+    edges = lineage.lineage_edges(read_table(spark, tables_dir, "lineage_flows"))
+    starts = spark.createDataFrame([(start,)], "start_table string")
+    derived = lineage.lineage_closure(edges, starts, "downstream").select(F.col("related_table").alias("table_name"), "depth")
+    itself = starts.select(lineage.normalise_name("start_table").alias("table_name"), F.lit(0).alias("depth"))
+    return entitlements.shared_tables(read_table(spark, tables_dir, "share_events"), itself.unionByName(derived))
+
+
 # --- reference SQL (DuckDB) --------------------------------------------------
 
 _PROFILE_COLUMNS = "p.customer_id, p.owner_email, p.region, p.email, p.phone, p.credit_card"
@@ -241,3 +265,36 @@ SELECT principal, privilege, count(*) AS object_count
 FROM ({EFFECTIVE_PRIVILEGES_SQL})
 GROUP BY principal, privilege
 """
+
+SHARE_AUDIT_SQL = """
+WITH span AS (SELECT (min(seq) + max(seq)) // 2 AS a, max(seq) AS b FROM share_events),
+points(point, s) AS (SELECT 'a', a FROM span UNION ALL SELECT 'b', b FROM span),
+m AS (
+    SELECT point, share_name, kind, member FROM share_events, points WHERE seq <= s
+    GROUP BY ALL HAVING upper(arg_max(action, seq)) = 'ADD'
+),
+readable AS (
+    SELECT DISTINCT point, r.member AS recipient, t.member AS table_name
+    FROM m r JOIN m t USING (point, share_name) WHERE r.kind = 'RECIPIENT' AND t.kind = 'TABLE'
+)
+SELECT recipient, table_name, CASE WHEN max(point) = 'b' THEN 'gained' ELSE 'lost' END AS change
+FROM readable GROUP BY recipient, table_name HAVING count(*) = 1
+"""
+
+SHARED_PERSONAL_DATA_SQL = f"""
+WITH RECURSIVE {_SHARE_CTE},
+e AS (
+    SELECT DISTINCT lower(trim(s, ' ')) AS source_table, lower(trim(target, ' ')) AS target_table
+    FROM lineage_flows, unnest(sources) AS u(s) WHERE s IS NOT NULL
+),
+walk(node, depth) USING KEY (node) AS (
+    SELECT '{PERSONAL_DATA_TABLE}', 0
+    UNION
+    SELECT e.target_table, w.depth + 1 FROM walk w JOIN e ON e.source_table = w.node
+    WHERE NOT EXISTS (SELECT 1 FROM recurring.walk r WHERE r.node = e.target_table)
+)
+SELECT r.member AS recipient, w.node AS table_name, w.depth, count(DISTINCT r.share_name) AS share_count
+FROM m r JOIN m t ON r.share_name = t.share_name AND r.kind = 'RECIPIENT' AND t.kind = 'TABLE'
+         JOIN walk w ON w.node = lower(trim(t.member, ' '))
+GROUP BY ALL
+"""
