@@ -61,7 +61,11 @@ def _frequencies(batches: Iterator[pa.RecordBatch], path: str, schema: pa.Schema
 
 
 def _count_pieces(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    """The pieces of each pre-token; equal ones are adjacent and are encoded once."""
+    """The pieces of each pre-token; equal ones are adjacent and are encoded once.
+
+    Place and pieces share one number (the upper and lower 32 bits): there is one for each
+    pre-token of each group, and they are shuffled back to their groups.
+    """
     pre = PreTokenizer(path)
     last, pieces = None, 0
     for batch in batches:
@@ -71,8 +75,9 @@ def _count_pieces(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.R
         counts = [pieces] * known + [len(ids) for ids in pre.encode(words[known:])]
         if words:
             last, pieces = words[-1], counts[-1]
-        each = np.repeat(np.array(counts, dtype=np.int32), np.diff(np.r_[0, runs.run_ends.to_numpy()]).astype(np.int64))
-        yield pa.RecordBatch.from_arrays([batch["part"], batch["place"], pa.array(each)], ["part", "place", "pieces"])
+        each = np.repeat(np.array(counts, dtype=np.int64), np.diff(np.r_[0, runs.run_ends.to_numpy()]).astype(np.int64))
+        placed = batch["place"].to_numpy().astype(np.int64) << 32 | each
+        yield pa.RecordBatch.from_arrays([batch["part"], pa.array(placed)], ["part", "pieces"])
 
 
 def _sums(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -87,8 +92,8 @@ def _sums(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.R
             places = run - np.repeat(before, kinds)
             pieces = np.zeros(int(places.max()) + 1 if len(places) else 1, dtype=np.int64)
             if one["pieces"].is_valid:
-                at, n = (one["pieces"].values.field(k).to_numpy() for k in ("place", "pieces"))
-                pieces[at] = n
+                placed = one["pieces"].values.to_numpy()
+                pieces[placed >> 32] = placed & 0xFFFFFFFF
             sums = np.r_[0, np.cumsum(uses * pieces[places])]
             tokens = sums[ends] - sums[ends - kinds]
             yield pa.RecordBatch.from_arrays([one["ids"].values, one["sizes"].values, pa.array(tokens)], schema=schema)
@@ -114,8 +119,8 @@ def token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     groups = stored(groups.withColumn("part", F.monotonically_increasing_id()), "pre-token-groups")
     words = groups.select("part", F.posexplode("words").alias("place", "word"))
     pieces = (words.repartition("word").sortWithinPartitions("word")
-              .mapInArrow(lambda batches: _count_pieces(batches, tokenizer), "part long, place int, pieces int")
-              .groupBy("part").agg(F.collect_list(F.struct("place", "pieces")).alias("pieces")))
+              .mapInArrow(lambda batches: _count_pieces(batches, tokenizer), "part long, pieces long")
+              .groupBy("part").agg(F.collect_list("pieces").alias("pieces")))
     out = pa.schema([("doc_id", id_arrow), ("n_bytes", pa.int64()), ("n_tokens", pa.int64())])
     return groups.drop("words").join(pieces, "part", "left").drop("part").mapInArrow(
         lambda batches: _sums(batches, out), f"doc_id {id_type}, n_bytes long, n_tokens long")
