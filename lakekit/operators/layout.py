@@ -28,9 +28,6 @@ MIN_AVG_FILE_BYTES = 128 * 1024 * 1024
 MAX_AVG_FILE_BYTES = 512 * 1024 * 1024
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-# Quantile buckets per clustering column: 2**8 = 256.
-ZORDER_BITS = 8
-
 
 # --- listings and statistics --------------------------------------------------
 
@@ -285,7 +282,7 @@ def _numbered_files(rows: DataFrame, plan: DataFrame, parts: list[str], data_col
         tagged = r.join(q, cond).select("_r.*", "_q.n_files", "_q._first")
     else:
         tagged = rows.withColumns({"n_files": F.lit(n_total), "_first": F.lit(0)})
-    bucket = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in data_cols]), F.col("n_files"))
+    bucket = F.pmod(_row_hash(rows, data_cols), F.col("n_files"))
     return tagged.withColumn("_file", (F.col("_first") + bucket).cast("int")).drop("n_files", "_first"), int(n_total)
 
 
@@ -319,59 +316,55 @@ def compact_table(spark: SparkSession, table: str, target_bytes: int = DEFAULT_T
     return plan
 
 
-def _order_key(c: Column, dtype: str) -> Column:
-    """A double that preserves the column's order (strings by their first seven bytes)."""
-    if dtype in ("string",):
-        prefix = F.substring(F.hex(F.encode(c, "UTF-8")), 1, 14)
-        return F.conv(F.rpad(prefix, 14, "0"), 16, 10).cast("double")
-    if dtype.startswith("timestamp") or dtype == "date":
-        return F.unix_micros(c.cast("timestamp")).cast("double")
-    return c.cast("double")
-
-
-def _bucket_of(key: Column, edges: list[float], lo: int = 0, hi: int | None = None) -> Column:
-    """Number of ``edges`` below ``key``, as a balanced CASE tree (log2 comparisons per row)."""
-    if hi is None:
-        hi = len(edges)
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key > F.lit(edges[mid]), _bucket_of(key, edges, mid + 1, hi)).otherwise(
-        _bucket_of(key, edges, lo, mid)
-    )
+def _row_hash(df: DataFrame, columns: list[str]) -> Column:
+    """A hash of the row's content that splits rows with equal keys (map columns can't be hashed)."""
+    types = dict(df.dtypes)
+    return F.xxhash64(*[F.col(f"`{c}`") for c in columns if "map<" not in types[c]])
+
+
+def _range_edges(keys: DataFrame, column: str, ranges: int) -> list:
+    """Values that cut ``column`` into at most ``ranges`` ranges with about equally many rows, ascending.
+
+    Spark's range partitioning ranks whole values of any type.  The other columns of
+    ``keys`` split the rows of a frequent value, and one value per range reaches the driver.
+    """
+    cut = keys.where(F.col(column).isNotNull()).repartitionByRange(ranges, column, F.xxhash64(*keys.columns))
+    tops = cut.groupBy(F.spark_partition_id().alias("range")).agg(F.max(column).alias("top"))
+    return tops.agg(F.sort_array(F.collect_set("top"))).first()[0][:-1]
+
+
+def _edges_below(key: Column, edges: list, dtype: str) -> Column:
+    """How many of the ascending ``edges`` are below ``key``, by binary search; 0 for NULL."""
+    if not edges:
+        return F.lit(0)
+    table = F.array(*[F.lit(e) for e in edges]).cast(f"array<{dtype}>")
+    steps = F.array(*[F.lit(2**i) for i in reversed(range(len(edges).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step - 1) < key, at + step).otherwise(at))
 
 
-# Rows sampled to place the quantile boundaries of the clustering columns.
-QUANTILE_SAMPLE_ROWS = 1_000_000
+def zorder_bits(columns: int, n_files: int) -> int:
+    """Bits per column: enough ranges to fill ``n_files`` files, with four ranges per file and column."""
+    return min(63 // columns, math.ceil(math.log2(max(n_files, 2)) / columns) + 2)
 
 
-def zorder_key(df: DataFrame, columns: list[str], bits: int = ZORDER_BITS, row_count: int | None = None) -> Column:
-    """A Z-order (bit-interleaved) key over quantile buckets of ``columns``.
+def with_zorder_key(df: DataFrame, columns: list[str], n_files: int, name: str = "_z") -> DataFrame:
+    """``df`` with a Z-order key: the interleaved bits of each column's range number.
 
-    Bucket boundaries are approximate quantiles, so a skewed column (one value
-    holding a tenth of the rows) still spreads its other values over many
-    buckets, and the hot value's rows are split by the remaining columns.
-    Boundaries are placed on a deterministic sample of about
-    ``QUANTILE_SAMPLE_ROWS`` rows when ``row_count`` says the table is larger;
-    only ``2**bits`` boundaries per column reach the driver.
+    Ranges hold about equally many rows, so a column with one very frequent value
+    still spreads its other values, and that value's rows are split by the other columns.
     """
-    dtypes = dict((f.name, f.dataType.simpleString()) for f in df.schema.fields)
-    keys = [_order_key(F.col(c), dtypes[c]).alias(c) for c in columns]
-    n = 2 ** bits
-    probs = [i / n for i in range(1, n)]
-    sample = df.select(*keys)
-    if row_count and row_count > QUANTILE_SAMPLE_ROWS:
-        sample = sample.sample(False, QUANTILE_SAMPLE_ROWS / row_count, seed=17)
-    bounds = sample.approxQuantile(columns, probs, 0.5 / n)
-    z = F.lit(0).cast("bigint")
-    for j, (c, b) in enumerate(zip(columns, bounds)):
-        edges = sorted(set(x for x in b if x is not None and not math.isnan(x)))
-        key = _order_key(F.col(c), dtypes[c])
-        bucket = F.when(key.isNull(), F.lit(0)).otherwise(_bucket_of(key, edges)).cast("bigint")
+    types = dict(df.dtypes)
+    timed = [c for c in columns if types[c].startswith(("timestamp", "date"))]
+    keys = df.select(*[F.unix_micros(F.col(c).cast("timestamp")).alias(c) if c in timed else F.col(c) for c in columns])
+    bits = zorder_bits(len(columns), n_files)
+    ranges, z = {}, F.lit(0).cast("bigint")
+    for j, (c, dtype) in enumerate(keys.dtypes):
+        key = F.unix_micros(F.col(c).cast("timestamp")) if c in timed else F.col(c)
+        ranges[f"_range{j}"] = _edges_below(key, _range_edges(keys, c, 2**bits), dtype).cast("bigint")
         for i in range(bits):
-            bit = F.shiftright(bucket, i).bitwiseAND(F.lit(1))
+            bit = F.shiftright(F.col(f"_range{j}"), i).bitwiseAND(F.lit(1))
             z = z.bitwiseOR(F.shiftleft(bit, i * len(columns) + j))
-    return z
+    return df.withColumns(ranges).withColumn(name, z).drop(*ranges)
 
 
 def cluster_table(
@@ -384,8 +377,9 @@ def cluster_table(
 ) -> str:
     """Rewrite a catalog table clustered on ``columns`` (Z-order); compaction when none are given.
 
-    Rows are range-partitioned on the Z-order key and sorted within each file, so
-    per-file min/max statistics of every clustering column are narrow.  Optional
+    Rows are range-partitioned on the column, or on the Z-order key of several, and
+    sorted within each file, so per-file min/max statistics of every clustering column
+    are narrow.  Rows with equal keys may fill several files.  Optional
     Bloom filters are added in the same rewrite.  Returns the action taken.
     """
     if not columns:
@@ -402,16 +396,17 @@ def _rewrite_whole(spark, table, columns, target_bytes, bloom_columns, min_files
     parts = partition_columns(spark, table)
     src = spark.table(table)
     total = table_listing(spark, table).agg(
-        F.sum("size_bytes").alias("b"), F.count(F.lit(1)).alias("f"), F.sum("num_rows").alias("rows")
+        F.sum("size_bytes").alias("b")
     ).first()
     n_files = max(min_files, math.ceil((total.b or 0) / target_bytes), 1)
     data_cols = [c for c in src.columns if c not in parts]
     if columns:
-        z = zorder_key(src, columns, row_count=total.rows)
-        out = src.withColumn("_z", z).repartitionByRange(n_files, *[F.col(p) for p in parts], F.col("_z"))
+        keyed = with_zorder_key(src, columns, n_files) if len(columns) > 1 else src.withColumn("_z", F.col(columns[0]))
+        out = keyed.repartitionByRange(n_files, *parts, "_z", _row_hash(src, data_cols))
         out = out.sortWithinPartitions(*parts, "_z").drop("_z")
     else:
-        out = src.repartition(n_files)
+        # No shuffle: whole input splits are merged, which keeps the order rows already have.
+        out = src.coalesce(n_files)
     expected = None
     if bloom_columns:
         # Filters are sized for the distinct values one file is expected to hold.

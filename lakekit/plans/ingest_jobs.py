@@ -26,8 +26,10 @@ from lakekit.streaming.ingest import (
     run_until_idle,
     start,
     spread_partitions,
+    widen_table,
     with_provenance,
 )
+from lakekit.streaming.progress import ProgressWriter
 
 # Customer record schema of the landing folder (keys are BIGINT).
 CUSTOMER_SCHEMA = "customer_id BIGINT, name STRING, email STRING, created_at TIMESTAMP, status STRING"
@@ -171,6 +173,31 @@ def schema_evolution_run(spark: SparkSession, source: str, target: str, checkpoi
     return run_until_idle(df, Sink(checkpoint, path=target))
 
 
+def catalog_table_run(spark: SparkSession, source: str, table: str, checkpoint: str, max_bytes: int = 100 * 2**30) -> StreamingQuery:
+    """Append new JSON files to catalog table ``table``, which gains a column for every new field.
+
+    All columns are text, with numbers as written in the file; a line that is not an
+    object gives a row of NULLs.  ``max_bytes`` caps each micro-batch; a larger file goes alone.
+    """
+    fields = inferred_schema(spark, source, _schema_location(checkpoint), primitives_as_string=True).fieldNames()
+    text = T.StructType([T.StructField(name, T.StringType()) for name in fields])
+    if spark.catalog.tableExists(table):
+        widen_table(spark, table, text)
+    else:
+        spark.catalog.createTable(table, source="parquet", schema=text)
+    df = read_files(spark, FileSource(source, "json", text, {"maxBytesPerTrigger": max_bytes}, exact_text=True))
+    query = run_until_idle(df, Sink(checkpoint, table=table))
+    spark.catalog.refreshTable(table)
+    return query
+
+
+def monitored_run(spark: SparkSession, source: str, target: str, checkpoint: str, progress: str, stream_name: str) -> StreamingQuery:
+    """Append the raw lines of new files and store the progress of every micro-batch under ``progress``."""
+    df = read_files(spark, FileSource(source, "text", "value STRING"))
+    handler = ProgressWriter(progress, stream_name, lambda batch, batch_id: handlers.write_batch(batch, target, batch_id))
+    return run_until_idle(df, Sink(checkpoint, foreach_batch=handler))
+
+
 # --- batch handlers -----------------------------------------------------------------
 
 

@@ -249,14 +249,16 @@ def widen_table(spark: SparkSession, table: str, schema: T.StructType) -> list[s
 class Sink:
     """Where and how a stream is written.
 
-    Either ``path`` (a Parquet file sink, exactly-once through its metadata log)
-    or ``foreach_batch`` (a handler of ``(batch_df, batch_id)``).  ``spread``
+    One of ``path`` (a Parquet file sink, exactly-once through its metadata log),
+    ``table`` (the same for a catalog table, by name) and ``foreach_batch`` (a handler
+    of ``(batch_df, batch_id)``).  ``spread``
     repartitions each batch before writing; ``trigger`` is a ``DataStreamWriter``
     trigger keyword, by default ``availableNow`` (process what is there, then stop).
     """
 
     checkpoint: str
     path: str | None = None
+    table: str | None = None
     file_format: str = "parquet"
     partition_by: tuple = ()
     trigger: dict = field(default_factory=lambda: {"availableNow": True})
@@ -277,7 +279,8 @@ def start(df: DataFrame, sink: Sink) -> StreamingQuery:
         return w.foreachBatch(sink.foreach_batch).start()
     if sink.partition_by:
         w = w.partitionBy(*sink.partition_by)
-    return w.format(sink.file_format).start(sink.path)
+    w = w.format(sink.file_format)
+    return w.toTable(sink.table) if sink.table else w.start(sink.path)
 
 
 def run_until_idle(df: DataFrame, sink: Sink) -> StreamingQuery:

@@ -191,3 +191,20 @@ def test_compaction_reaches_the_planned_files_and_then_rests(spark, workdir):
     assert len(sizes) == planned >= 15 and max(sizes) < 1.3 * min(sizes)
     assert spark.table(f"{db}.t").count() == 40_000
     assert layout.compact_table(spark, f"{db}.t", target).count() == 0
+
+
+def test_clustering_separates_long_prefixes_and_frequent_values(spark, workdir):
+    db = f"t_{uuid.uuid4().hex[:8]}"
+    catalog.create_database(spark, db, f"{workdir}/db")
+    rows = spark.range(20_000).selectExpr(
+        "id", "concat('TXN-2024-', lpad(cast(id * 7919 % 20000 as string), 8, '0')) AS code",
+        "if(id % 3 = 0, 5, id % 1000) AS customer", "map('k', id) AS tags")
+    rows.repartition(8).write.saveAsTable(f"{db}.t")
+    layout.cluster_table(spark, f"{db}.t", ["code"], min_files=300)
+    out = spark.table(f"{db}.t")
+    assert len(out.inputFiles()) > 280 and out.count() == 20_000
+    assert _files_hit(out, "code", "TXN-2024-00010000") <= 2
+    layout.cluster_table(spark, f"{db}.t", ["customer", "code"], min_files=16)
+    out = spark.table(f"{db}.t")
+    assert out.count() == 20_000 and len(out.inputFiles()) >= 14
+    assert _files_hit(out, "customer", 700) <= 8 and _files_hit(out, "code", "TXN-2024-00010000") <= 8
