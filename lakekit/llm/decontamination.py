@@ -7,8 +7,10 @@ n - q + 1 - q*e of its q-grams with the original, and shifts their positions by
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +21,14 @@ from lakekit.llm.storage import stored
 from lakekit.sources.tables import read_table
 
 Q = 8
-WINDOW, STEP = 80, 40  # characters of a passage that must be found, and between the starts of such windows
+WINDOW = 80  # characters of a passage that must be found, wherever in the item it starts
 EDITS = 0.1  # edits allowed for each character
 LEAST_CHARS = 40
 FILTER_BITS = 22
 CHARS_AT_ONCE = 1_000_000
-GAP = "\0" * Q
+GAP = "\0" * (math.floor(EDITS * WINDOW) + 1)  # more characters than a passage may have edits
+ALIGNED_AT_ONCE, PLACES_AT_ONCE = 4096, 500_000
+SHORT_Q = 4  # of the q-grams that are counted before a window is aligned
 
 
 def normalised(text: str | None) -> str:
@@ -49,15 +53,25 @@ def _short(grams: np.ndarray) -> np.ndarray:
     return (grams * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - FILTER_BITS)
 
 
+def _runs(equal: np.ndarray, size: int) -> np.ndarray:
+    """Where ``size`` true values in a row start."""
+    width = 1
+    while 2 * width <= size:
+        equal, width = equal[:-width] & equal[width:], 2 * width
+    return equal[: len(equal) - size + width] & equal[size - width:]
+
+
 class Passages:
     """The q-grams of benchmark items (normalised, with at least ``LEAST_CHARS`` characters) and their windows."""
 
     def __init__(self, texts: list[str]):
-        self.codes = [_codes(t) for t in texts]
-        self.sizes = np.array([len(c) for c in self.codes], dtype=np.int64)
+        codes = [_codes(t) for t in texts]
+        self.codes = np.concatenate(codes) if codes else np.zeros(0, dtype=np.uint32)
+        self.sizes = np.array([len(c) for c in codes], dtype=np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
         self.longest = int(self.sizes.max(initial=1))
         self.band = 2 * math.ceil(EDITS * WINDOW)
-        grams = [_grams(c) for c in self.codes]
+        grams = [_grams(c) for c in codes]
         order = np.argsort(np.concatenate(grams), kind="stable") if grams else np.zeros(0, dtype=np.int64)
         everything = np.concatenate(grams)[order] if grams else np.zeros(0, dtype=np.uint64)
         self.grams, self.first, self.count = np.unique(everything, return_index=True, return_counts=True)
@@ -65,16 +79,12 @@ class Passages:
         self.place = np.concatenate([np.arange(len(g)) for g in grams])[order] if grams else order
         self.known = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.known[_short(self.grams)] = True
-        self.windows = [self._windows(len(c)) for c in self.codes]
-        self.budget = [math.floor(EDITS * min(WINDOW, len(c))) for c in self.codes]
-        self.needed = np.array([min(WINDOW, len(c)) - Q + 1 - Q * e for c, e in zip(self.codes, self.budget)], dtype=np.int64)
-
-    @staticmethod
-    def _windows(size: int) -> list[int]:
-        return [0] if size <= WINDOW else [*range(0, size - WINDOW, STEP), size - WINDOW]
+        self.window = np.minimum(WINDOW, self.sizes)
+        self.budget = np.array([math.floor(EDITS * w) for w in self.window.tolist()], dtype=np.int64)
+        self.needed = self.window - Q + 1 - Q * self.budget
 
-    def regions(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Item, window and first diagonal of the bands on which ``codes`` shares enough q-grams with a window.
+    def regions(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Runs of windows with which ``codes`` shares enough q-grams on a band: item, first and last window, first diagonal.
 
         Bands overlap by half, so each shift that the edits can cause lies whole in some band.
         """
@@ -86,55 +96,90 @@ class Passages:
         count = self.count[row]
         hit = np.repeat(self.first[row] - np.cumsum(count) + count, count) + np.arange(count.sum())
         item, place = self.item[hit], self.place[hit]
-        band = (np.repeat(at, count) - place + self.longest) // self.band
+        band = (np.repeat(at, count) - place + self.longest) // self.band + 1
         bands = (len(codes) + self.longest) // self.band + 3
         region = np.concatenate([item * bands + band, item * bands + band - 1])
         shared = np.sort(region * self.longest + np.tile(place, 2))
 
-        # A region is looked at window by window only if it has enough q-grams in all.
-        region, total = np.unique(shared // self.longest, return_counts=True)
-        region = region[total >= self.needed[region // bands]]
-        windows = [self.windows[i] for i in (region // bands).tolist()]
-        region = np.repeat(region, [len(w) for w in windows])
-        window = np.array([x for w in windows for x in w], dtype=np.int64)
-        item, start = region // bands, region * self.longest + window
-        last = start + np.minimum(WINDOW, self.sizes[item]) - Q
-        enough = np.searchsorted(shared, last, side="right") - np.searchsorted(shared, start) >= self.needed[item]
-        return item[enough], window[enough], (region % bands)[enough] * self.band - self.longest
-
-    def matches(self, codes: np.ndarray) -> list[tuple[int, int, int]]:
-        """Item, position in ``codes`` and edits of each window found within its edit budget, once if two bands hold it."""
-        tasks = list(zip(*(x.tolist() for x in self.regions(codes))))
+        # As many q-grams in a row as are needed, if they fit in one window, admit every window around them.
+        region = shared // self.longest
+        item = region // bands
+        last = np.arange(len(shared)) + self.needed[item] - 1
+        span = self.window[item] - Q
+        final = shared[np.minimum(last, len(shared) - 1)]
+        fits = (last < len(shared)) & (final <= np.minimum(shared + span, (region + 1) * self.longest - 1))
+        region, item, base = region[fits], item[fits], region[fits] * self.longest
+        low = np.maximum(final[fits] - span[fits], base)
+        high = np.minimum(shared[fits], base + self.sizes[item] - self.window[item])
+        low[1:] = np.maximum(low[1:], high[:-1] + 1)  # windows that the q-grams before admit as well
+        new = low <= high
+        item, region, base, low, high = item[new], region[new], base[new], low[new], high[new]
+        begins = np.r_[True, low[1:] != high[:-1] + 1][: len(low)]
+        ends = np.r_[begins[1:], True][: len(low)]
+        diagonal = (region % bands - 1) * self.band - self.longest
+        return item[begins], (low - base)[begins], (high - base)[ends], diagonal[begins]
+
+    def matches(self, codes: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """Item, window, position in ``codes`` and edits of each window found within its edit budget."""
+        item, low, high, diagonal = self.regions(codes)
+        margin = self.longest + 4 * self.band  # so that every band lies in the text
+        text, diagonal = np.pad(codes, margin), diagonal + margin
+        part = np.cumsum(high - low + WINDOW) // PLACES_AT_ONCE
         out = set()
-        for size in {min(WINDOW, len(self.codes[i])) for i, _, _ in tasks}:
-            same = [t for t in tasks if min(WINDOW, len(self.codes[t[0]])) == size]
-            for at in range(0, len(same), 4096):
-                part = same[at: at + 4096]
-                edits, ends = self._align(codes, part, size)
-                out.update((i, int(end) - size, int(e)) for (i, _, _), e, end in zip(part, edits, ends) if e <= self.budget[i])
+        for size, number in sorted(set(zip(self.window[item].tolist(), part.tolist()))):
+            runs = (self.window[item] == size) & (part == number)
+            found, window, first, copy = self._likely(text, item[runs], low[runs], high[runs], diagonal[runs], size)
+            whole = copy >= 0
+            out.update((i, w, c - margin, 0) for i, w, c in zip(*(x[whole].tolist() for x in (found, window, copy))))
+            found, window, first = found[~whole], window[~whole], first[~whole]
+            for at in range(0, len(found), ALIGNED_AT_ONCE):
+                i, w = found[at: at + ALIGNED_AT_ONCE], window[at: at + ALIGNED_AT_ONCE]
+                edits, ends = self._align(text, self.starts[i] + w, first[at: at + ALIGNED_AT_ONCE], size)
+                good = edits <= self.budget[i]
+                out.update(zip(*(x[good].tolist() for x in (i, w, ends - size - margin, edits))))
         return sorted(out)
 
-    def _align(self, codes: np.ndarray, tasks: list[tuple[int, int, int]], size: int) -> tuple[np.ndarray, np.ndarray]:
+    def _likely(self, text: np.ndarray, item: np.ndarray, low: np.ndarray, high: np.ndarray, diagonal: np.ndarray,
+                size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The windows of the runs that also share enough shorter q-grams with their band.
+
+        Returns item, window, where its band begins in ``text``, and where an unedited copy of it is there, or -1.
+        """
+        places = high - low + size
+        run = np.repeat(np.arange(len(places)), places)
+        nth = np.arange(len(run)) - (np.cumsum(places) - places)[run]
+        place = low[run] + nth
+        own, first = self.codes[self.starts[item][run] + place], place + diagonal[run]
+        shared = np.zeros(len(run) - SHORT_Q + 1, dtype=bool)
+        copy = np.full(len(run) - size + 1, -1)
+        for shift in range(2 * self.band):
+            equal = text[first + shift] == own
+            shared |= _runs(equal, SHORT_Q)
+            same = np.flatnonzero(_runs(equal, size))
+            copy[same] = first[same] + shift
+        total = np.r_[0, np.cumsum(shared)]
+        enough = total[size - SHORT_Q + 1:] - total[: len(copy)] >= size - SHORT_Q + 1 - SHORT_Q * math.floor(EDITS * size)
+        at = np.flatnonzero(enough & (nth <= (high - low)[run])[: len(copy)])
+        return item[run[at]], place[at], first[at], copy[at]
+
+    def _align(self, text: np.ndarray, windows: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Least edits between each window and a stretch of the text on its band, and where that ends.
 
-        Only cells within the band, widened by the edit budget, are computed, a row at a time for all windows.
+        ``windows`` are places in the items' characters, ``first`` where their bands begin in the text.  Only cells
+        within the band, widened by the edit budget, are computed, a row at a time for all windows.
         """
         budget = math.floor(EDITS * size)
         width = 2 * self.band + 2 * budget + 1
-        windows = np.stack([self.codes[i][w: w + size] for i, w, _ in tasks])
-        first = np.array([w + d - budget for _, w, d in tasks])
-        columns = np.arange(width, dtype=np.int32)
-        place = first[:, None] + np.arange(width + size)
-        inside = (place >= 0) & (place < len(codes))
-        text = np.where(inside, codes[np.clip(place, 0, len(codes) - 1)], 0)
-        cost = np.zeros((len(tasks), width), dtype=np.int32)  # a match may start anywhere in the band
-        far = np.full((len(tasks), 1), 1 << 20, dtype=np.int32)
+        first = first - budget
+        columns = np.arange(width, dtype=np.int16)[:, None]
+        text = text[first + np.arange(width + size)[:, None]]
+        cost = np.zeros((width, len(windows)), dtype=np.int16)  # a match may start anywhere in the band
         for row in range(size):
-            kept = cost + (text[:, row: row + width] != windows[:, row, None])
-            best = np.minimum(kept, np.concatenate([cost[:, 1:], far], axis=1) + 1)
-            cost = np.minimum.accumulate(best - columns, axis=1) + columns
-        end = cost.argmin(axis=1)
-        return cost[np.arange(len(tasks)), end], first + size + end
+            best = cost + (text[row: row + width] != self.codes[windows + row])
+            np.minimum(best[:-1], cost[1:] + np.int16(1), out=best[:-1])
+            cost = np.minimum.accumulate(best - columns, axis=0) + columns
+        end = cost.argmin(axis=0)
+        return cost[end, np.arange(len(windows))], first + size + end
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
@@ -149,12 +194,12 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, block_chars: int = 2_000_000) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with up to one edit in ten characters.
 
-    A passage is a window of 80 characters of the item (the whole item if it is shorter), compared in
+    A passage is any 80 characters in a row of the item (the whole item if it is shorter), compared in
     lower case with single spaces.  Items of under 40 characters identify nothing and are left out.
     A larger benchmark is handled in blocks, each held against all documents.
 
-    Returns one row per document row and item found: ``doc_id``, ``item_id``, ``n_windows`` (windows found),
-    ``edits`` (the fewest of a window), ``position`` (of the first, in the normalised text).  Null texts hold nothing.
+    Returns one row per document row and item found: ``doc_id``, ``item_id``, ``n_windows`` (how many of the item's
+    passages, which overlap, were found), ``edits`` (the fewest of a passage), ``position`` (of the first, in the normalised text).  Null texts hold nothing.
     """
     types = [docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()]
     schema = f"doc_id {types[0]}, item_id {types[1]}, n_windows int, edits int, position long"
@@ -173,13 +218,14 @@ def _search(batches: Iterator[pa.RecordBatch], items: list[tuple]) -> Iterator[p
 
     def search(ids: list, texts: list[str]) -> pa.RecordBatch:
         """Several texts are searched as one, with gaps that no passage can cross."""
-        starts = np.cumsum([0] + [len(t) + len(GAP) for t in texts])
-        best: dict[tuple[int, int], list[int]] = {}
-        for item, position, edits in passages.matches(_codes(GAP.join(texts))):
-            doc = int(np.searchsorted(starts, max(0, position + len(GAP)), side="right")) - 1
-            entry = best.setdefault((doc, item), [0, edits, position])
-            best[doc, item] = [entry[0] + 1, min(entry[1], edits), min(entry[2], position)]
-        rows = [(ids[d], names[i], n, e, max(0, p - int(starts[d]))) for (d, i), (n, e, p) in best.items()]
+        starts = list(accumulate((len(t) + len(GAP) for t in texts), initial=0))
+        best: dict[tuple[int, int], tuple[set[int], int, int]] = {}
+        for item, window, position, edits in passages.matches(_codes(GAP.join(texts))):
+            doc = bisect_right(starts, max(0, position + len(GAP))) - 1
+            windows, fewest, first = best.get((doc, item), (set(), edits, position))
+            windows.add(window)
+            best[doc, item] = windows, min(fewest, edits), min(first, position)
+        rows = [(ids[d], names[i], len(w), e, max(0, p - starts[d])) for (d, i), (w, e, p) in best.items()]
         columns = list(zip(*rows)) or [()] * 5
         kinds = [None, None, pa.int32(), pa.int32(), pa.int64()]
         return pa.RecordBatch.from_arrays([pa.array(c, type=k) for c, k in zip(columns, kinds)],

@@ -128,6 +128,21 @@ def test_edited_benchmark_passages_are_found(spark):
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_quotes_from_any_place_of_an_item_are_found(spark):
+    draw, item = random.Random(5), prose(7, 60)[:300].strip()
+    rows = []
+    for start in range(len(item) - 79):
+        quote = list(item[start: start + 80])
+        rows.append((2 * start, f"{prose(100 + start, 30)} {''.join(quote)} {prose(500 + start, 30)}", "a"))
+        for at in draw.sample(range(80), 8):
+            quote[at] = "z"
+        rows.append((2 * start + 1, f"{prose(100 + start, 30)} {''.join(quote)} {prose(500 + start, 30)}", "a"))
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r.doc_id: r for r in decontamination.benchmark_passages(documents(spark, rows), benchmark).collect()}
+    assert sorted(found) == [r[0] for r in rows]
+    assert all(found[i].edits == 0 for i in found if i % 2 == 0) and all(found[i].edits <= 8 for i in found)
+
+
 def test_suffix_automaton_gives_the_longest_known_runs():
     draw = random.Random(4)
     texts = [[draw.randrange(3) for _ in range(12)] for _ in range(5)]
