@@ -14,6 +14,7 @@ from lakekit.operators import refine
 from lakekit.operators.changes import ChangeTable, state_as_of
 from lakekit.streaming import handlers
 from lakekit.streaming.ingest import (
+    ANY_AGE,
     CORRUPT_COLUMN,
     FileSource,
     Sink,
@@ -283,7 +284,7 @@ def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
 
 def silver_stream_run(spark: SparkSession, bronze_table: str, silver: str, checkpoint: str) -> StreamingQuery:
     """Stream a bronze catalog table into the seven-column silver table."""
-    return run_until_idle(refine.stream_silver(spark.readStream.table(bronze_table)), Sink(checkpoint, path=silver))
+    return run_until_idle(refine.stream_silver(spark.readStream.options(**ANY_AGE).table(bronze_table)), Sink(checkpoint, path=silver))
 
 
 FLAT_BRONZE_SCHEMA = T.StructType(
@@ -307,5 +308,5 @@ def bronze_to_silver_run(spark: SparkSession, source: str, bronze: str, silver:
         F.col("_metadata.file_path").alias("source_file"),
     )
     run_until_idle(landed, Sink(f"{root}/bronze", path=bronze))
-    stream = spark.readStream.schema(FLAT_BRONZE_SCHEMA).parquet(bronze)
+    stream = spark.readStream.options(**ANY_AGE).schema(FLAT_BRONZE_SCHEMA).parquet(bronze)
     run_until_idle(refine.clean_landed_customers(stream), Sink(f"{root}/silver", path=silver))

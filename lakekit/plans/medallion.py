@@ -24,7 +24,7 @@ from lakekit.operators.merge import merge_into_table, write_table
 from lakekit.session import scratch_dir
 from lakekit.sources.catalog import scratch_database
 from lakekit.sources.tables import read_table
-from lakekit.streaming.ingest import Sink, run_until_idle
+from lakekit.streaming.ingest import ANY_AGE, Sink, run_until_idle
 
 
 def refresh_layers(spark: SparkSession, bronze: DataFrame, orders: DataFrame, database: str, storage_root: str,
@@ -111,7 +111,7 @@ def merge_newer_silver(spark: SparkSession, silver_table: str, bronze_batch: Dat
 def silver_incremental_run(spark: SparkSession, bronze_path: str, bronze_schema, silver_table: str,
                            storage_root: str, checkpoint: str, now=REPORT_AS_OF):
     """Process bronze files landed since the last run into the latest-per-customer silver table."""
-    stream = spark.readStream.schema(bronze_schema).option("recursiveFileLookup", "true").parquet(bronze_path)
+    stream = spark.readStream.options(**ANY_AGE).schema(bronze_schema).option("recursiveFileLookup", "true").parquet(bronze_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_newer_silver(spark, silver_table, batch, storage_root, now)

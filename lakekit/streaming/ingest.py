@@ -31,6 +31,9 @@ from lakekit.functions import strict_iso_date
 
 CORRUPT_COLUMN = "_corrupt_record"
 BATCH_COLUMN = "_batch_id"
+# By default Spark's file streams pass over new files a week older than the newest one seen, such as
+# files moved or restored with their time stamps.  No file is this old, so none is passed over.
+ANY_AGE = {"maxFileAge": "100000d"}
 
 
 def as_schema(schema) -> T.StructType | None:
@@ -48,8 +51,7 @@ class FileSource:
     without a zone are read as ``time_zone``.  ``corrupt_column`` keeps the raw
     text of lines that do not parse or do not fit the schema.  With ``exact_text``
     JSON numbers in text columns keep the digits they have in the file, but blank
-    lines are skipped.  Streams pass over files more than a week older than the
-    newest one they have seen; the option ``maxFileAge`` changes that.
+    lines are skipped.  Streams load new files whatever their time stamps.
     """
 
     path: str
@@ -97,7 +99,7 @@ def read_files(spark: SparkSession, src: FileSource, streaming: bool = True) ->
     schema = as_schema(src.schema)
     if src.corrupt_column and schema is not None and src.corrupt_column not in schema.fieldNames():
         schema = T.StructType(schema.fields + [T.StructField(src.corrupt_column, T.StringType())])
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream.options(**ANY_AGE) if streaming else spark.read
     if schema is None and streaming:
         raise ValueError("a file stream needs a schema; infer one first with infer_schema")
     options = _reader_options(src)

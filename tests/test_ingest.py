@@ -3,6 +3,7 @@
 The customer records below are made up for the tests, including broken lines.
 """
 
+import glob
 import json
 import os
 
@@ -13,10 +14,13 @@ from pyspark.sql import functions as F
 from lakekit.plans import ingest_jobs as ij
 from lakekit.streaming import handlers
 from lakekit.streaming.ingest import (
+    ANY_AGE,
     FileSource,
+    Sink,
     derive_date_partitions,
     infer_schema,
     read_files,
+    run_until_idle,
     widen_schema,
 )
 
@@ -191,14 +195,31 @@ def test_new_fields_of_files_with_old_time_stamps_are_kept(spark, workdir):
     _write(src, "a.json", [_rec(1)])
     ij.schema_evolution_run(spark, src, table, ckpt)
     old = _write(src, "old.json", [_rec(2, channel="app")])
-    day_ago = os.stat(old).st_mtime - 86_400
-    os.utime(old, (day_ago, day_ago))  # moved here a day after it was written
+    month_ago = os.stat(old).st_mtime - 30 * 86_400
+    os.utime(old, (month_ago, month_ago))  # moved here a month after it was written
     ij.schema_evolution_run(spark, src, table, ckpt)
     ij.schema_evolution_run(spark, src, table, ckpt)
     rows = spark.read.option("mergeSchema", "true").parquet(table).collect()
     assert {r.customer_id: r.channel for r in rows} == {1: None, 2: "app"}
 
 
+def test_table_files_with_old_time_stamps_are_streamed(spark, workdir):
+    import uuid
+
+    from lakekit.sources import catalog
+
+    db = f"t_{uuid.uuid4().hex[:8]}"
+    catalog.create_database(spark, db, f"{workdir}/db")
+    spark.sql(f"CREATE TABLE {db}.t (id BIGINT) USING parquet LOCATION '{workdir}/t'")
+    for number in range(2):
+        spark.range(number, number + 1).coalesce(1).write.mode("append").parquet(f"{workdir}/t")
+        if number:
+            newest = max(glob.glob(f"{workdir}/t/*.parquet"), key=os.path.getmtime)
+            os.utime(newest, (1e9, 1e9))  # restored with the time stamp of 2001
+        run_until_idle(spark.readStream.options(**ANY_AGE).table(f"{db}.t"), Sink(f"{workdir}/c", path=f"{workdir}/out"))
+    assert sorted(r.id for r in spark.read.parquet(f"{workdir}/out").collect()) == [0, 1]
+
+
 def test_blank_lines_are_bad_lines_and_are_counted(spark, workdir):
     src = f"{workdir}/in"
     _write(src, "a.json", [_rec(1), "", "  ", "null", '{"cut'])
