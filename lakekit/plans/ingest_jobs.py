@@ -82,9 +82,19 @@ def infer_landing_schema_run(spark: SparkSession, folders: dict[str, str], schem
 # --- appends -----------------------------------------------------------------------
 
 
-def json_inferred_run(spark: SparkSession, source: str, target: str, checkpoint: str) -> StreamingQuery:
-    """Append new JSON files under the persisted inferred schema (inferred on first use)."""
+def json_inferred_run(spark: SparkSession, source: str, target: str, checkpoint: str, bad: str | None = None) -> StreamingQuery:
+    """Append new JSON files under the persisted inferred schema (inferred on first use).
+
+    A column keeps its first type, and later values that do not fit it read as NULL.  The lines that
+    hold such values, or are not an object, are also appended to the table at ``bad`` (by default
+    ``_bad/lines`` in the checkpoint's folder) as ``raw_line`` and ``file_path``, so no value is lost.
+    """
     schema = inferred_schema(spark, source, _schema_location(checkpoint))
+    own = f"{checkpoint.rstrip('/')}/_bad"
+    lines = with_provenance(read_files(spark, FileSource(source, "json", schema, corrupt_column=CORRUPT_COLUMN)))
+    lines = lines.where(F.col(CORRUPT_COLUMN).isNotNull()).select(
+        F.col(CORRUPT_COLUMN).alias("raw_line"), F.col("_source_file").alias("file_path"))
+    run_until_idle(lines, Sink(f"{own}/checkpoint", path=bad or f"{own}/lines"))
     df = read_files(spark, FileSource(source, "json", schema))
     return run_until_idle(df, Sink(checkpoint, path=target))
 

@@ -52,6 +52,21 @@ def test_restart_loads_only_unseen_files_and_ignores_rewrites(spark, workdir):
     assert ids == [(False, 1), (False, 2), (False, 3), (True, None)]
 
 
+def test_values_that_do_not_fit_the_first_type_keep_their_lines(spark, workdir):
+    src, table, ckpt = f"{workdir}/in", f"{workdir}/t", f"{workdir}/c"
+    _write(src, "a.json", [_rec(1), _rec(2)])
+    ij.json_inferred_run(spark, src, table, ckpt)
+    later = [_rec("12x"), _rec(10.5), _rec(3), '{"customer_id": 4, "na']
+    _write(src, "b.json", later)
+    for _ in range(2):
+        ij.json_inferred_run(spark, src, table, ckpt)
+    rows = spark.read.parquet(table)
+    assert rows.count() == 6 and {r.customer_id for r in rows.collect()} == {1, 2, 3, None}
+    bad = spark.read.parquet(f"{ckpt}/_bad/lines").collect()
+    assert sorted(r.raw_line for r in bad) == sorted([later[0], later[1], later[3]])
+    assert all(r.file_path.endswith("b.json") for r in bad)
+
+
 def test_rate_limit_caps_files_per_batch(spark, workdir):
     src, table, ckpt = f"{workdir}/in", f"{workdir}/t", f"{workdir}/c"
     for i in range(5):
