@@ -2,7 +2,8 @@
 
 Each stage is a function of (session, documents, folder of tables) and returns a
 DataFrame; what it returns is written as Parquet and read back as the next stage's
-documents.  All stages but the last return the columns of ``documents``.
+documents.  All stages but the last return the columns of ``documents``; mixing adds
+the pass and block of each use, by which the token files are ordered.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakekit.llm.decontamination import drop_contaminated
-from lakekit.llm.mixing import mix
+from lakekit.llm.mixing import mixed_order, training_order
 from lakekit.llm.quality import keep_good
 from lakekit.llm.simhash import drop_near_duplicates
 from lakekit.llm.storage import stored
@@ -35,12 +36,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents repeated by the weight of their source; each is used at least once."""
-    return mix(docs)
+    return mixed_order(docs)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Where the ids of each document are in the token files, and their checksum."""
-    return token_files(docs)
+    """Where the ids of each document are in the token files, which keep the mixed order, and their checksum."""
+    return token_files(docs, order=training_order())
 
 
 STAGES = [

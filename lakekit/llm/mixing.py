@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.llm.storage import stored
@@ -36,6 +36,11 @@ def _exponent(spark: SparkSession, totals: DataFrame, repetition_limit: float, e
     return high if entropy is None else low
 
 
+def training_order(seed: int = 7) -> list[Column]:
+    """What the rows of ``mixed_order`` are sorted by: their block, and a hash of each use within it."""
+    return [F.col("mix_block"), F.xxhash64("doc_id", "mix_pass", F.lit(seed))]
+
+
 def mixed_order(docs: DataFrame, repetition_limit: float = 2.0, entropy: float | None = None,
                 budget: int | None = None, block_tokens: int = 4_000_000, seed: int = 7) -> DataFrame:
     """Repeat documents so that sources take tempered shares of the tokens, in blocks that each hold the mixture.
@@ -99,8 +104,7 @@ def mixed_order(docs: DataFrame, repetition_limit: float = 2.0, entropy: float |
     turn = F.when(F.col("mix_pass") == whole, common).otherwise(place(F.col("mix_pass").cast("long") + 1))
     when = (F.col("mix_pass") + turn) / F.greatest(F.col("mix_uses"), whole + F.col("mix_cut"))
     out = out.withColumn("mix_block", F.least(F.lit(blocks - 1), F.floor(when * blocks)).cast("long"))
-    order = F.xxhash64("doc_id", "mix_pass", F.lit(seed))
-    return (out.withColumn("mix_order", order).repartitionByRange("mix_block", "mix_order")
+    return (out.withColumn("mix_order", training_order(seed)[1]).repartitionByRange("mix_block", "mix_order")
             .sortWithinPartitions("mix_block", "mix_order")
             .select(*[F.col("row")[c].alias(c) for c in columns if c not in ("mix_pass", "mix_block")], "mix_pass", "mix_block"))
 

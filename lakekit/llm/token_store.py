@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakekit.llm.pre_tokens import Encoder
@@ -61,19 +61,21 @@ def _id_types(docs: DataFrame) -> tuple[str, pa.DataType]:
     return name, {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[name]
 
 
-def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) -> None:
-    """Write the token ids of every text, in ascending ``doc_id`` order, each text followed by ``end_id``.
+def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0, order: list[Column] | None = None) -> None:
+    """Write the token ids of every text, in ascending ``order``, each text followed by ``end_id``.
 
     ``path`` becomes a Parquet table with a row for each segment: its place (``part``, ``segment``),
     the ``doc_ids`` and ``sizes`` of its documents, and ``data`` (see ``range_coder``).  Null texts count
-    as empty; rows without an id come first; rows that repeat an id are ordered by a hash of their text.
+    as empty.  ``order`` is ``doc_id`` by default, so rows without an id come first; rows equal in it are
+    ordered by a hash of their text.
     """
     id_type, id_arrow = _id_types(docs)
     schema = pa.schema([("part", pa.int32()), ("segment", pa.int32()), ("doc_ids", pa.list_(id_arrow)),
                         ("sizes", pa.list_(pa.int64())), ("data", pa.binary())])
-    order = ["doc_id", "text_hash"]
-    (docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).repartitionByRange(*order)
-     .sortWithinPartitions(*order).select("doc_id", "text")
+    keys = [c.alias(f"order_{i}") for i, c in enumerate([*(order or [F.col("doc_id")]), F.xxhash64("text")])]
+    names = [f"order_{i}" for i in range(len(keys))]
+    (docs.select("doc_id", "text", *keys).repartitionByRange(*names)
+     .sortWithinPartitions(*names).select("doc_id", "text")
      .mapInArrow(lambda batches: _segments(batches, tokenizer, end_id, schema),
                  f"part int, segment int, doc_ids array<{id_type}>, sizes array<long>, data binary")
      .write.parquet(path))
@@ -111,15 +113,16 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         documents, f"doc_id {id_type}, start long, n_tokens long, ids binary")
 
 
-def token_files(docs: DataFrame, tokenizer: str | None = None, path: str | None = None, end_id: int = 0) -> DataFrame:
+def token_files(docs: DataFrame, tokenizer: str | None = None, path: str | None = None, end_id: int = 0,
+                order: list[Column] | None = None) -> DataFrame:
     """Write the token ids of ``docs`` and describe each document from the files read back.
 
     ``tokenizer`` defaults to ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names, ``path``
-    to a new folder in the shared one.  Returns ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``.
+    to a new folder in the shared one, ``order`` to ascending ``doc_id``.  Returns ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     path = path or scratch_dir(docs.sparkSession, "tokens") + "/ids"
-    write_tokens(docs, tokenizer, path, end_id)
+    write_tokens(docs, tokenizer, path, end_id, order)
     return read_tokens(docs.sparkSession, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

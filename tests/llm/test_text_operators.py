@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from lakekit.llm import bk_tree, components, decontamination, licences, quality, range_coder, simhash, token_counts, token_store
+import corpus_pipeline
+from lakekit.llm import bk_tree, components, decontamination, licences, mixing, quality, range_coder, simhash, token_counts, token_store
 from lakekit.llm.pre_tokens import Encoder
 from lakekit.llm.suffix_automaton import SuffixAutomaton
 from lakekit.sources.tables import read_table
@@ -72,6 +73,15 @@ def test_token_files_and_counts(spark, tokenizer):
     assert sorted(map(tuple, counts), key=key) == sorted((e[:3] for e in expected), key=key)
 
 
+def test_token_files_keep_the_mixed_order(spark, tokenizer, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(tokenizer))
+    docs = documents(spark, [(i, prose(i, 20), "a" if i < 100 else "b") for i in range(120)])
+    mixed = mixing.mixed_order(docs, block_tokens=500)
+    expected = [r.doc_id for r in mixed.orderBy(*mixing.training_order()).collect()]
+    files = corpus_pipeline.write_token_files(spark, mixed, "").orderBy("start").collect()
+    assert [r.doc_id for r in files] == expected != sorted(expected) and len(expected) > 120
+
+
 def test_bk_trees_find_exactly_the_near_pairs():
     draw = np.random.default_rng(3)
     base = draw.integers(0, 1 << 63, 40, dtype=np.uint64)
