@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.llm.storage import stored
+from lakekit.llm.storage import ROW_KEY, row_key, stored
 from lakekit.sources.tables import read_table
 
 Q = 8
@@ -246,9 +246,12 @@ def _search(batches: Iterator[pa.RecordBatch], items: list[tuple]) -> Iterator[p
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage; rows without an id stay."""
-    found = stored(benchmark_passages(docs, benchmark).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """The rows that hold no benchmark passage, whether or not their ids are null or repeated."""
+    keyed = docs.select(F.struct(*row_key()).alias("doc_id"), "text")
+    found = stored(benchmark_passages(keyed, benchmark).select("doc_id.*").distinct(), "contaminated")
+    # The input row travels as one value, so its column names cannot clash with those of the key.
+    rows = docs.select(*row_key(), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    return rows.join(found, ROW_KEY, "left_anti").select("row.*")
 
 
 def benchmark_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

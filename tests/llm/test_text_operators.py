@@ -153,6 +153,14 @@ def test_quotes_from_any_place_of_an_item_are_found(spark):
     assert all(found[i].edits == 0 for i in found if i % 2 == 0) and all(found[i].edits <= 8 for i in found)
 
 
+def test_contaminated_rows_are_dropped_whatever_their_ids(spark):
+    item = prose(8, 40)
+    rows = [(None, f"x {item}", "a"), (None, "clean", "a"), (1, f"y {item}", "a"), (1, "also clean", "a"), (2, None, "a")]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    kept = decontamination.drop_contaminated(documents(spark, rows), benchmark).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(None, "clean"), (1, "also clean"), (2, None)} and len(kept) == 3
+
+
 def test_suffix_automaton_gives_the_longest_known_runs():
     draw = random.Random(4)
     texts = [[draw.randrange(3) for _ in range(12)] for _ in range(5)]
