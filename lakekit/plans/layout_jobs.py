@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.functions import utc_date
-from lakekit.operators import layout
+from lakekit.operators import layout, running_statistics
 from lakekit.session import scratch_dir
 from lakekit.sources import catalog
 from lakekit.sources.tables import read_table, table_path
@@ -122,6 +122,23 @@ def optimize_layers_job(spark: SparkSession, tables: list[tuple[str, str]], clus
     return report.join(counts, "table_name")
 
 
+def incremental_statistics_job(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
+    """Statistics of every ``transactions`` column as of the end of each UTC month, from stored sketches.
+
+    A first load stores all months but the last; the last one then arrives alone: only its own rows
+    are read, and the statistics continue from the stored state.
+    """
+    state_path = state_path or scratch_dir(spark, "statistics")
+    rows = read_table(spark, tables_dir, "transactions")
+    day = utc_date("transaction_date")
+    last = rows.agg(F.trunc(F.max(day), "month").alias("start")).first().start
+    # The bound on the time stamp itself reaches the scan; a day earlier, it holds in every time zone.
+    arrives_last = (day >= F.lit(last)) & (F.col("transaction_date") >= F.lit(last).cast("timestamp") - F.expr("INTERVAL 1 DAY"))
+    for batch in (rows.where(day < F.lit(last)), rows.where(arrives_last)):
+        running_statistics.add_batches(batch.withColumn("month", F.date_format(day, "yyyy-MM")), "month", state_path)
+    return running_statistics.running_statistics(spark, state_path).withColumnRenamed("through_batch", "through_month")
+
+
 # --- reference SQL (DuckDB) --------------------------------------------------
 
 _LISTING_CTE = """

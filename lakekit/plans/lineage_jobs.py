@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakekit.operators import lineage
+from lakekit.operators import lineage, load_order
 from lakekit.sources.tables import read_table
 
 # Start tables of the standing lineage reports.
@@ -42,6 +42,11 @@ def lineage_table_job(spark: SparkSession, tables_dir: str, starts=None) -> Data
     return lineage.lineage_both_ways(_edges(spark, tables_dir), _starts(spark, starts or BOTH_WAYS_STARTS))
 
 
+def refresh_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load group and level of every table in the recorded flows, for a full refresh."""
+    return load_order.refresh_order(read_table(spark, tables_dir, "lineage_flows"))
+
+
 # --- reference SQL (DuckDB) --------------------------------------------------
 
 _EDGES_CTE = """
@@ -109,3 +114,18 @@ SELECT start_table, 'upstream' AS direction, node AS related_table, depth FROM u
 UNION ALL
 SELECT start_table, 'downstream', node, depth FROM down WHERE depth > 0
 """
+
+REFRESH_ORDER_SQL = f"""
+WITH RECURSIVE {_EDGES_CTE},
+tables AS (SELECT target_table AS t FROM flows UNION SELECT source_table FROM e),
+reach(a, b) AS (SELECT t, t FROM tables UNION SELECT r.a, e.target_table FROM reach r JOIN e ON e.source_table = r.b),
+grouped AS (
+    SELECT r.a AS t, min(r.b) AS g FROM reach r JOIN reach back ON back.a = r.b AND back.b = r.a GROUP BY r.a
+),
+between AS (
+    SELECT DISTINCT f.g AS src, t.g AS dst FROM e JOIN grouped f ON f.t = source_table JOIN grouped t ON t.t = target_table
+    WHERE f.g <> t.g
+),
+paths(g, level) AS (SELECT g, 0 FROM grouped UNION SELECT dst, level + 1 FROM paths JOIN between ON src = g)
+SELECT t AS table_name, g AS load_group, max(level) AS level FROM grouped JOIN paths USING (g) GROUP BY t, g
+"""

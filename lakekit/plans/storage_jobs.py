@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakekit.defaults import REPORT_AS_OF
-from lakekit.operators import storage
+from lakekit.operators import packing, storage
 from lakekit.sources.tables import read_table
 
 
@@ -21,6 +21,13 @@ def stale_layout_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.stale_layouts(read_table(spark, tables_dir, "table_files"), read_table(spark, tables_dir, "file_ranges"))
 
 
+def compaction_groups_job(spark: SparkSession, tables_dir: str, target_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+    """Which small files in use to merge into one file each, per table partition; full-size files are left alone."""
+    files = packing.compaction_candidates(
+        read_table(spark, tables_dir, "storage_files"), read_table(spark, tables_dir, "table_files"), target_bytes)
+    return packing.compaction_groups(files, target_bytes)
+
+
 # --- reference SQL (DuckDB) --------------------------------------------------
 
 STORAGE_CLEANUP_SQL = """
