@@ -14,11 +14,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakekit.operators.joins import broadcast_if_small
 from lakekit.operators.layout import drop_partitions, repoint
 from lakekit.session import scratch_dir
-from lakekit.sources.catalog import partition_columns
+from lakekit.sources.catalog import create_partitioned_table, partition_columns
+
+
+# Spark stores an empty string as the partition value NULL.  Tables written here mark such rows in a column
+# with this ending, and ``current_rows`` gives the empty string back.
+BLANK_MARK = "_is_blank"
 
 
 class DuplicateKeyError(ValueError):
@@ -41,11 +47,33 @@ def upsert_rows(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFr
     return kept.unionByName(source.select(*target.columns))
 
 
+def _storable(rows: DataFrame, parts, marked=None) -> DataFrame:
+    """``rows`` as they can be partitioned: an empty string in a partition column is NULL, and marked in ``marked`` columns (all by default)."""
+    for c in parts:
+        if isinstance(rows.schema[c].dataType, T.StringType):
+            if marked is None or c in marked:
+                rows = rows.withColumn(c + BLANK_MARK, F.coalesce(F.col(c) == "", F.lit(False)))
+            rows = rows.withColumn(c, F.nullif(F.col(c), F.lit("")))
+    return rows
+
+
+def _marked(table: DataFrame) -> list[str]:
+    return [c.removesuffix(BLANK_MARK) for c in table.columns if c.endswith(BLANK_MARK)]
+
+
+def current_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of a table written by ``write_table`` with every value as it was given, empty partition values too."""
+    rows = spark.table(table)
+    for c in _marked(rows):
+        rows = rows.withColumn(c, F.when(F.col(c + BLANK_MARK), "").otherwise(F.col(c))).drop(c + BLANK_MARK)
+    return rows
+
+
 def write_table(spark: SparkSession, table: str, rows: DataFrame, storage_root: str, partition_by=()) -> DataFrame:
     """Make ``rows`` the contents of external table ``table``, stored in a new folder under ``storage_root``.
 
-    The rows are written first and declared, partitions included, under a
-    temporary name; only then is the old declaration dropped and the new one
+    The rows are written first and declared under their own column types, partitions
+    included, under a temporary name; only then is the old declaration dropped and the new one
     renamed into place, so readers miss the table only between two catalog
     calls and a failed write leaves the previous contents in place.  Dropping
     the declaration of an external table never deletes its files.
@@ -53,16 +81,18 @@ def write_table(spark: SparkSession, table: str, rows: DataFrame, storage_root:
     name = table.split(".")[-1]
     tag = uuid.uuid4().hex
     folder = f"{storage_root.rstrip('/')}/{name}/{tag}"
+    rows = _storable(rows, partition_by)
     w = rows.hint("rebalance", *partition_by) if partition_by else rows
     w.write.format("parquet").partitionBy(*partition_by).save(folder)
     staged = f"{table}__{tag[:12]}"
-    spark.catalog.createTable(staged, path=folder, source="parquet")
     if partition_by:
-        spark.catalog.recoverPartitions(staged)
+        create_partitioned_table(spark, staged, folder, rows.schema, partition_by)
+    else:
+        spark.catalog.createTable(staged, path=folder, source="parquet", schema=rows.schema)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
     spark.catalog.refreshTable(table)
-    return spark.table(table)
+    return current_rows(spark, table)
 
 
 def merge_into_table(spark: SparkSession, table: str, source: DataFrame, keys: list[str], storage_root: str,
@@ -73,8 +103,9 @@ def merge_into_table(spark: SparkSession, table: str, source: DataFrame, keys: l
     again yields the same rows.  An unpartitioned table is rewritten whole; a
     partitioned one only in the partitions the merge touches: those receiving
     source rows and those that matched rows leave (a key whose partition value
-    changes).  Only those partitions are repointed to new files.  The source is
-    evaluated once, into the shared folder, and every step reads it from there.
+    changes).  Only those partitions are repointed to new files, after all of them are written.
+    The source is evaluated once, into the shared folder, and every step reads it from there.  In a table that
+    ``write_table`` did not write, an empty string in a partition column becomes NULL, as Spark stores it.
     """
     held = scratch_dir(spark, "merge-source")
     source.write.mode("overwrite").parquet(held)
@@ -82,6 +113,7 @@ def merge_into_table(spark: SparkSession, table: str, source: DataFrame, keys: l
     assert_unique_keys(source, keys)
     parts = partition_columns(spark, table)
     target = spark.table(table)
+    source = _storable(source, parts, _marked(target))
     columns = target.columns
     gone = None
     if delete is not None:
@@ -112,10 +144,10 @@ def _merge_touched_partitions(spark, table, target, source, keys, parts, storage
     name = table.split(".")[-1]
     folder = f"{storage_root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
     rows.hint("rebalance", *parts).write.format("parquet").partitionBy(*parts).save(folder)
-    repoint(spark, table, folder, parts)
     written = {tuple(r[p] for p in parts) for r in spark.read.schema(target.schema).parquet(folder).select(*parts).distinct().collect()}
     emptied = [v for v in (tuple(r[p] for p in parts) for r in touched.collect()) if v not in written]
+    repoint(spark, table, folder, parts)
     if emptied:
         drop_partitions(spark, table, parts, emptied)
     spark.catalog.refreshTable(table)
-    return spark.table(table)
+    return current_rows(spark, table)

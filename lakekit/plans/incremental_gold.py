@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from lakekit.defaults import REPORT_AS_OF
 from lakekit.functions import now_literal, utc_date
 from lakekit.operators import refine
-from lakekit.operators.merge import merge_into_table, write_table
+from lakekit.operators.merge import current_rows, merge_into_table, write_table
 
 # Hash buckets of the state tables; a batch rewrites only the buckets it touches.
 STATE_BUCKETS = 64
@@ -113,7 +113,7 @@ def read_gold(spark: SparkSession, database: str, now=REPORT_AS_OF) -> DataFrame
     taken from the rows, most of which an earlier batch wrote.
     """
     at = now_literal(now)
-    return spark.table(f"{database}.gold_customers").select(*refine.GOLD_COLUMNS).withColumns({
+    return current_rows(spark, f"{database}.gold_customers").select(*refine.GOLD_COLUMNS).withColumns({
         "days_since_last_order": F.datediff(utc_date(at), F.col("last_order_date")),
         "last_updated": at,
     })

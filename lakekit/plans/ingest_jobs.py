@@ -5,6 +5,9 @@ ingestion job runs.  Paths are arguments; nothing here assumes a location.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +17,7 @@ from lakekit.operators import refine
 from lakekit.operators.changes import ChangeTable, state_as_of
 from lakekit.streaming import handlers
 from lakekit.streaming.ingest import (
+    FILE_PATH,
     ANY_AGE,
     CORRUPT_COLUMN,
     FileSource,
@@ -82,6 +86,15 @@ def infer_landing_schema_run(spark: SparkSession, folders: dict[str, str], schem
 # --- appends -----------------------------------------------------------------------
 
 
+def _keep_misfits(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, bad: str | None) -> None:
+    """Append the lines of new JSON files that are no object or do not fit ``schema`` to ``bad`` as ``raw_line`` and ``file_path``."""
+    own = f"{checkpoint.rstrip('/')}/_bad"
+    lines = with_provenance(read_files(spark, FileSource(source, "json", schema, corrupt_column=CORRUPT_COLUMN)))
+    lines = lines.where(F.col(CORRUPT_COLUMN).isNotNull()).select(
+        F.col(CORRUPT_COLUMN).alias("raw_line"), F.col("_source_file").alias("file_path"))
+    run_until_idle(lines, Sink(f"{own}/checkpoint", path=bad or f"{own}/lines"))
+
+
 def json_inferred_run(spark: SparkSession, source: str, target: str, checkpoint: str, bad: str | None = None) -> StreamingQuery:
     """Append new JSON files under the persisted inferred schema (inferred on first use).
 
@@ -90,11 +103,7 @@ def json_inferred_run(spark: SparkSession, source: str, target: str, checkpoint:
     ``_bad/lines`` in the checkpoint's folder) as ``raw_line`` and ``file_path``, so no value is lost.
     """
     schema = inferred_schema(spark, source, _schema_location(checkpoint))
-    own = f"{checkpoint.rstrip('/')}/_bad"
-    lines = with_provenance(read_files(spark, FileSource(source, "json", schema, corrupt_column=CORRUPT_COLUMN)))
-    lines = lines.where(F.col(CORRUPT_COLUMN).isNotNull()).select(
-        F.col(CORRUPT_COLUMN).alias("raw_line"), F.col("_source_file").alias("file_path"))
-    run_until_idle(lines, Sink(f"{own}/checkpoint", path=bad or f"{own}/lines"))
+    _keep_misfits(spark, source, schema, checkpoint, bad)
     df = read_files(spark, FileSource(source, "json", schema))
     return run_until_idle(df, Sink(checkpoint, path=target))
 
@@ -171,33 +180,63 @@ def partitioned_run(spark: SparkSession, source: str, target: str, checkpoint: s
     return run_until_idle(out, Sink(checkpoint, path=target, partition_by=tuple(partition_columns)))
 
 
-def schema_evolution_run(spark: SparkSession, source: str, target: str, checkpoint: str, hints="customer_id:bigint") -> StreamingQuery:
+def schema_evolution_run(spark: SparkSession, source: str, target: str, checkpoint: str, hints="customer_id:bigint",
+                         bad: str | None = None) -> StreamingQuery:
     """Append JSON files while new fields appear.
 
     Before each start the files present are inferred (numbers kept as text),
     new fields are added to the stored schema and hints pin types; the stream
     restarts on the same checkpoint under the widened schema.  Read the target
-    with ``mergeSchema`` so earlier rows show NULL in added columns.
+    with ``mergeSchema`` so earlier rows show NULL in added columns.  Lines with values that do not fit a
+    pinned type are kept as by ``json_inferred_run``.
     """
     schema = inferred_schema(spark, source, _schema_location(checkpoint), "json", hints, primitives_as_string=True)
+    _keep_misfits(spark, source, schema, checkpoint, bad)
     df = read_files(spark, FileSource(source, "json", schema))
     return run_until_idle(df, Sink(checkpoint, path=target))
 
 
+@contextmanager
+def _exact_names(spark: SparkSession):
+    """Within this block the session tells field names apart by case, as JSON does."""
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
+
+
+def catalog_names(fields: list[str]) -> dict[str, str]:
+    """A column name for every field; catalogs ignore case, so the second of ``name`` and ``Name`` becomes ``Name_2``."""
+    names, taken = {}, {f.lower() for f in fields}
+    for i, f in enumerate(fields):
+        name = f
+        if f.lower() in {g.lower() for g in fields[:i]}:
+            name = next(n for n in (f"{f}_{k}" for k in count(2)) if n.lower() not in taken)
+        taken.add(name.lower())
+        names[f] = name
+    return names
+
+
 def catalog_table_run(spark: SparkSession, source: str, table: str, checkpoint: str, max_bytes: int = 100 * 2**30) -> StreamingQuery:
     """Append new JSON files to catalog table ``table``, which gains a column for every new field.
 
     All columns are text, with numbers as written in the file; a line that is not an
-    object gives a row of NULLs.  ``max_bytes`` caps each micro-batch; a larger file goes alone.
+    object gives a row of NULLs.  Fields that differ in case only get columns of their own, named by
+    ``catalog_names``, with the field's name as comment.  ``max_bytes`` caps each micro-batch; a larger file goes alone.
     """
-    fields = inferred_schema(spark, source, _schema_location(checkpoint), primitives_as_string=True).fieldNames()
-    text = T.StructType([T.StructField(name, T.StringType()) for name in fields])
-    if spark.catalog.tableExists(table):
-        widen_table(spark, table, text)
-    else:
-        spark.catalog.createTable(table, source="parquet", schema=text)
-    df = read_files(spark, FileSource(source, "json", text, {"maxBytesPerTrigger": max_bytes}, exact_text=True))
-    query = run_until_idle(df, Sink(checkpoint, table=table))
+    with _exact_names(spark):
+        fields = inferred_schema(spark, source, _schema_location(checkpoint), primitives_as_string=True).fieldNames()
+        names = catalog_names(fields)
+        columns = T.StructType([T.StructField(names[f], T.StringType(), True, {} if names[f] == f else {"comment": f}) for f in fields])
+        if spark.catalog.tableExists(table):
+            widen_table(spark, table, columns)
+        else:
+            spark.catalog.createTable(table, source="parquet", schema=columns)
+        text = T.StructType([T.StructField(f, T.StringType()) for f in fields])
+        df = read_files(spark, FileSource(source, "json", text, {"maxBytesPerTrigger": max_bytes}, exact_text=True))
+        query = run_until_idle(df.select(*[F.col(f"`{f}`").alias(names[f]) for f in fields]), Sink(checkpoint, table=table))
     spark.catalog.refreshTable(table)
     return query
 
@@ -315,7 +354,7 @@ def bronze_to_silver_run(spark: SparkSession, source: str, bronze: str, silver:
     landed = raw.select(
         "customer_id", "name", "email",
         F.current_timestamp().alias("ingestion_timestamp"),
-        F.col("_metadata.file_path").alias("source_file"),
+        F.expr(FILE_PATH).alias("source_file"),
     )
     run_until_idle(landed, Sink(f"{root}/bronze", path=bronze))
     stream = spark.readStream.options(**ANY_AGE).schema(FLAT_BRONZE_SCHEMA).parquet(bronze)

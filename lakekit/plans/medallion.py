@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lakekit.defaults import REPORT_AS_OF
 from lakekit.operators import quality, refine
 from lakekit.operators.joins import broadcast_if_small
-from lakekit.operators.merge import merge_into_table, write_table
+from lakekit.operators.merge import current_rows, merge_into_table, write_table
 from lakekit.session import scratch_dir
 from lakekit.sources.catalog import scratch_database
 from lakekit.sources.tables import read_table
@@ -37,7 +37,7 @@ def refresh_layers(spark: SparkSession, bronze: DataFrame, orders: DataFrame, da
         merge_into_table(spark, gold_table, gold, ["customer_id"], storage_root)
     else:
         write_table(spark, gold_table, gold, storage_root, ["region"])
-    gold_rows = spark.table(gold_table).select(*refine.GOLD_COLUMNS)
+    gold_rows = current_rows(spark, gold_table).select(*refine.GOLD_COLUMNS)
     checks = reduce(
         DataFrame.unionByName,
         [

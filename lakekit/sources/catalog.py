@@ -14,7 +14,9 @@ from pyspark.sql import types as T
 
 
 def declared_schema(columns) -> T.StructType:
-    """Schema from ordered ``(name, type)`` pairs, ``name`` strings or dicts with ``name``/``type``/``comment``."""
+    """Schema from ordered ``(name, type)`` pairs, ``name`` strings, dicts with ``name``/``type``/``comment``, or a schema."""
+    if isinstance(columns, T.StructType):
+        return columns
     fields = []
     for c in columns:
         if isinstance(c, str):

@@ -19,6 +19,7 @@ replayed batch replaces its own output instead of adding to it.
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass, field
 from typing import Callable
 
@@ -112,11 +113,20 @@ def read_files(spark: SparkSession, src: FileSource, streaming: bool = True) ->
     return reader.load(src.path)
 
 
+# A file's path as it is in storage: ``_metadata`` holds it as a URI, in which a space is %20 but a plus sign is itself.
+FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+
+
+def literal_path(path: str) -> str:
+    """``path`` for a reader that takes patterns: characters such as ``[`` or ``*`` stand for themselves."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
 def with_provenance(df: DataFrame) -> DataFrame:
     """Add the source file's path, size and modification time (``_metadata``)."""
     return df.select(
         "*",
-        F.col("_metadata.file_path").alias("_source_file"),
+        F.expr(FILE_PATH).alias("_source_file"),
         F.col("_metadata.file_size").alias("_file_size"),
         F.col("_metadata.file_modification_time").alias("_file_modification_time"),
     )
@@ -222,7 +232,7 @@ def inferred_schema(spark: SparkSession, path: str, location: str, file_format:
     new = [r.path for r in files.collect()]
     if stored is not None and not new:
         return stored
-    schema = widen_schema(stored, infer_schema(spark, new or path, file_format, hints, primitives_as_string), hints)
+    schema = widen_schema(stored, infer_schema(spark, [literal_path(f) for f in new] or path, file_format, hints, primitives_as_string), hints)
     if stored is None or schema.json() != stored.json():
         save_schema(spark, schema, location)
     if new:
@@ -238,7 +248,8 @@ def widen_table(spark: SparkSession, table: str, schema: T.StructType) -> list[s
     present = {c.lower() for c in spark.table(table).columns}
     new = [f for f in schema.fields if f.name.lower() not in present]
     if new:
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
+        notes = [" COMMENT '" + f.metadata["comment"].replace("'", "\\'") + "'" if "comment" in f.metadata else "" for f in new]
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}{note}" for f, note in zip(new, notes))
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
         spark.catalog.refreshTable(table)
     return [f.name for f in new]

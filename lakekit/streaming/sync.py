@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from lakekit.operators.joins import broadcast_if_small
 from lakekit.streaming.handlers import read_batches, write_batch
-from lakekit.streaming.ingest import BATCH_COLUMN, table_if_any
+from lakekit.streaming.ingest import BATCH_COLUMN, FILE_PATH, literal_path, table_if_any
 
-_FILE = ["_metadata.file_path", "_metadata.file_modification_time AS modified", "_metadata.file_size AS size"]
+_FILE = [f"{FILE_PATH} AS file_path", "_metadata.file_modification_time AS modified", "_metadata.file_size AS size"]
 
 
 def _newest_loads(log: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def sync_files(spark: SparkSession, source: str, root: str, label: str) -> int:
     changed = changed.select("path", "file_path", "modified", "size").collect()  # a listing, not data
     if not changed:
         return 0
-    lines = spark.read.option("lineSep", "\n").text([f.path for f in changed])
+    lines = spark.read.option("lineSep", "\n").text([literal_path(f.path) for f in changed])
     write_batch(lines.selectExpr("value", *_FILE), f"{root}/lines", load)
     loaded = spark.createDataFrame([(*f[1:], label) for f in changed],
                                    "file_path string, modified timestamp, size long, label string")

@@ -6,6 +6,7 @@ The customer records below are made up for the tests, including broken lines.
 import glob
 import json
 import os
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -288,3 +289,28 @@ def test_a_csv_file_with_reordered_columns_does_not_swap_values(spark, workdir):
     with pytest.raises(StreamingQueryException):
         ij.csv_run(spark, f"{workdir}/in", f"{workdir}/t", f"{workdir}/c")
     assert spark.read.parquet(f"{workdir}/t").count() == 1
+
+
+NAMES = ["part[1].json", "my file+1%.json", "a{b,c}*?.json"]
+
+
+def test_any_file_name_is_inferred_and_loaded_under_its_real_path(spark, workdir):
+    src = f"{workdir}/in"
+    for i, name in enumerate(NAMES):
+        _write(src, name, [_rec(i), "cut {"])
+        ij.json_inferred_run(spark, src, f"{workdir}/t", f"{workdir}/c")
+    assert sorted(r.customer_id for r in spark.read.parquet(f"{workdir}/t").collect() if r.customer_id is not None) == [0, 1, 2]
+    ij.bronze_land_run(spark, src, f"{workdir}/bronze", f"{workdir}/cb", "crm")
+    landed = ij.read_bronze(spark, f"{workdir}/bronze").collect()
+    assert {r.file_name for r in landed} == set(NAMES) and len(landed) == 6
+    assert {re.sub("^file:/+", "/", r.file_metadata.file_path) for r in landed} == {f"{src}/{n}" for n in NAMES}
+    ij.quarantine_run(spark, src, f"{workdir}/good", f"{workdir}/bad", f"{workdir}/cq")
+    bad = handlers.read_batches(spark, f"{workdir}/bad").collect()
+    assert {(r.raw_line, os.path.basename(r.file_path)) for r in bad} == {("cut {", n) for n in NAMES}
+
+
+def test_evolving_schemas_keep_lines_that_do_not_fit(spark, workdir):
+    _write(f"{workdir}/in", "a.json", ['{"customer_id": "12x", "name": "Ann"}', '{"customer_id": 12, "name": "Bo"}'])
+    ij.schema_evolution_run(spark, f"{workdir}/in", f"{workdir}/t", f"{workdir}/c", bad=f"{workdir}/bad")
+    assert [r.raw_line for r in spark.read.parquet(f"{workdir}/bad").collect()] == ['{"customer_id": "12x", "name": "Ann"}']
+    assert spark.read.parquet(f"{workdir}/t").count() == 2

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakekit.operators import refine
-from lakekit.operators.merge import DuplicateKeyError, merge_into_table, upsert_rows, write_table
+from lakekit.operators.merge import DuplicateKeyError, current_rows, merge_into_table, upsert_rows, write_table
 from lakekit.plans import layout_jobs, medallion, refinement, table_jobs
 from lakekit.sources import catalog
 from tests.compare import assert_same_rows, spark_rows
@@ -143,6 +143,46 @@ def test_partitioned_merge_rewrites_only_touched_partitions(spark, db, workdir):
     assert sorted((r.customer_id, r.customer_name, r.region) for r in again.collect()) == got
 
 
+def test_merge_keeps_rows_of_every_region_value(spark, db, workdir):
+    schema = "customer_id long, customer_name string, region string"
+    regions = ["", None, "01", "a/b", "x=y z%", "CA"]
+    stored = [(i, "old", r) for i, r in enumerate(regions)] + [(10 + i, "old", r) for i, r in enumerate(regions)]
+    update = [(i, "new", r) for i, r in enumerate(regions)] + [(10, "moved", "01"), (20, "new", "")]
+    expected = {**{r[0]: r for r in stored}, **{r[0]: r for r in update}}
+    write_table(spark, f"{db}.regions", spark.createDataFrame(stored, schema), f"{workdir}/store", ["region"])
+    for _ in range(2):
+        out = merge_into_table(spark, f"{db}.regions", spark.createDataFrame(update, schema), ["customer_id"], f"{workdir}/store")
+        assert {r.customer_id: tuple(r) for r in out.collect()} == expected and out.count() == len(expected)
+
+    def fails(x):
+        raise ValueError("made up for the test")
+
+    broken = spark.createDataFrame([(1, "lost", "CA")], schema).withColumn("customer_name", F.udf(fails)("customer_name"))
+    with pytest.raises(Exception, match="made up"):
+        merge_into_table(spark, f"{db}.regions", broken, ["customer_id"], f"{workdir}/store")
+    assert {r.customer_id: tuple(r) for r in current_rows(spark, f"{db}.regions").collect()} == expected
+
+
+def test_merge_into_a_table_declared_elsewhere_loses_no_row(spark, db, workdir):
+    rows = spark.createDataFrame([(1, ""), (2, None), (3, "x")], "id long, region string")
+    rows.write.partitionBy("region").parquet(f"{workdir}/files")
+    catalog.create_partitioned_table(spark, f"{db}.foreign_rows", f"{workdir}/files", [("id", "bigint"), ("region", "string")], ["region"])
+    out = merge_into_table(spark, f"{db}.foreign_rows", spark.createDataFrame([(4, "")], "id long, region string"), ["id"], f"{workdir}/store")
+    assert sorted(r.id for r in out.collect()) == [1, 2, 3, 4]
+
+
+def test_layered_refresh_with_a_blank_state(spark, db, workdir):
+    # Made-up bronze payloads for the test.
+    payloads = [f'{{"customer_id": "{i}", "email": "a@x.io", "status": "active", "state": "{s}"}}' for i, s in enumerate(["", "CA", " ", "01"])]
+    bronze = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "id long, raw_data string").select(
+        "id", "raw_data", F.lit("crm").alias("source_system"), F.lit("2024-01-01").cast("timestamp").alias("ingestion_timestamp"))
+    orders = spark.createDataFrame([(1, 5.0)], "customer_id long, amount double").select(
+        F.lit("t").alias("transaction_id"), "customer_id", "amount", F.lit("2024-01-01").cast("timestamp").alias("transaction_date"), F.lit("a").alias("category"))
+    runs = [spark_rows(medallion.refresh_layers(spark, bronze, orders, db, f"{workdir}/blank")[0]) for _ in range(2)]
+    direct = refine.gold_customer_analytics(refine.silver_latest(bronze), refine.order_rollup(orders), medallion.REPORT_AS_OF)
+    assert runs[0] == runs[1] == spark_rows(direct.select(*refine.GOLD_COLUMNS)) and len(runs[0]) == 4
+
+
 def test_incremental_silver_is_order_insensitive_and_replay_safe(spark, db, workdir):
     # Made-up bronze payloads for the test.
     def bronze(rows):
