@@ -23,7 +23,8 @@ from lakekit.sources.tables import read_table
 Q = 8
 WINDOW = 80  # characters of a passage that must be found, wherever in the item it starts
 EDITS = 0.1  # edits allowed for each character
-LEAST_CHARS = 40
+EXACT_BELOW = 40  # shorter items are searched for as they are: edits would leave too little of them
+LEAST_CHARS = 20
 FILTER_BITS = 22
 CHARS_AT_ONCE = 1_000_000
 GAP = "\0" * (math.floor(EDITS * WINDOW) + 1)  # more characters than a passage may have edits
@@ -31,6 +32,11 @@ ALIGNED_AT_ONCE, PLACES_AT_ONCE = 4096, 500_000
 SHORT_Q = 4  # of the q-grams that are counted before a window is aligned
 
 
+def edit_budget(size: int) -> int:
+    """Edits that a passage of ``size`` characters may have."""
+    return math.floor(EDITS * size) if size >= EXACT_BELOW else 0
+
+
 def normalised(text: str | None) -> str:
     """Lower case, with single spaces between words."""
     return " ".join((text or "").lower().replace("\0", " ").split())
@@ -62,7 +68,7 @@ def _runs(equal: np.ndarray, size: int) -> np.ndarray:
 
 
 class Passages:
-    """The q-grams of benchmark items (normalised, with at least ``LEAST_CHARS`` characters) and their windows."""
+    """The q-grams of benchmark items (normalised, with at least ``Q`` characters) and their windows."""
 
     def __init__(self, texts: list[str]):
         codes = [_codes(t) for t in texts]
@@ -80,7 +86,7 @@ class Passages:
         self.known = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.known[_short(self.grams)] = True
         self.window = np.minimum(WINDOW, self.sizes)
-        self.budget = np.array([math.floor(EDITS * w) for w in self.window.tolist()], dtype=np.int64)
+        self.budget = np.array([edit_budget(w) for w in self.window.tolist()], dtype=np.int64)
         self.needed = self.window - Q + 1 - Q * self.budget
 
     def regions(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -158,7 +164,7 @@ class Passages:
             same = np.flatnonzero(_runs(equal, size))
             copy[same] = first[same] + shift
         total = np.r_[0, np.cumsum(shared)]
-        enough = total[size - SHORT_Q + 1:] - total[: len(copy)] >= size - SHORT_Q + 1 - SHORT_Q * math.floor(EDITS * size)
+        enough = total[size - SHORT_Q + 1:] - total[: len(copy)] >= size - SHORT_Q + 1 - SHORT_Q * edit_budget(size)
         at = np.flatnonzero(enough & (nth <= (high - low)[run])[: len(copy)])
         return item[run[at]], place[at], first[at], copy[at]
 
@@ -168,7 +174,7 @@ class Passages:
         ``windows`` are places in the items' characters, ``first`` where their bands begin in the text.  Only cells
         within the band, widened by the edit budget, are computed, a row at a time for all windows.
         """
-        budget = math.floor(EDITS * size)
+        budget = edit_budget(size)
         width = 2 * self.band + 2 * budget + 1
         first = first - budget
         columns = np.arange(width, dtype=np.int16)[:, None]
@@ -191,11 +197,12 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
         yield [tuple(r) for r in rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()]
 
 
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame, block_chars: int = 2_000_000) -> DataFrame:
+def benchmark_passages(docs: DataFrame, benchmark: DataFrame, block_chars: int = 2_000_000, least_chars: int = LEAST_CHARS) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with up to one edit in ten characters.
 
     A passage is any 80 characters in a row of the item (the whole item if it is shorter), compared in
-    lower case with single spaces.  Items of under 40 characters identify nothing and are left out.
+    lower case with single spaces.  Items of under 40 characters are found only as they are and between word
+    boundaries; those of under ``least_chars`` (8 at least) say too little to identify a benchmark and are left out.
     A larger benchmark is handled in blocks, each held against all documents.
 
     Returns one row per document row and item found: ``doc_id``, ``item_id``, ``n_windows`` (how many of the item's
@@ -206,13 +213,18 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, block_chars: int =
     context = docs.sparkSession.sparkContext
     found = [docs.sparkSession.createDataFrame([], schema)]
     for items in _blocks(benchmark, block_chars):
-        items = [(name, text) for name, text in ((i, normalised(t)) for i, t in items) if len(text) >= LEAST_CHARS]
+        items = [(name, text) for name, text in ((i, normalised(t)) for i, t in items) if len(text) >= max(least_chars, Q)]
         if items:
             sent = context.broadcast(items)
             found.append(docs.select("doc_id", "text").mapInArrow(lambda batches, sent=sent: _search(batches, sent.value), schema))
     return reduce(DataFrame.unionAll, found[1:] or found)
 
 
+def _stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no word goes on over the edges of a part of ``text``."""
+    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
+
+
 def _search(batches: Iterator[pa.RecordBatch], items: list[tuple]) -> Iterator[pa.RecordBatch]:
     passages, names = Passages([text for _, text in items]), [name for name, _ in items]
 
@@ -220,7 +232,11 @@ def _search(batches: Iterator[pa.RecordBatch], items: list[tuple]) -> Iterator[p
         """Several texts are searched as one, with gaps that no passage can cross."""
         starts = list(accumulate((len(t) + len(GAP) for t in texts), initial=0))
         best: dict[tuple[int, int], tuple[set[int], int, int]] = {}
-        for item, window, position, edits in passages.matches(_codes(GAP.join(texts))):
+        joined = GAP.join(texts)
+        for item, window, position, edits in passages.matches(_codes(joined)):
+            size = int(passages.sizes[item])
+            if size < EXACT_BELOW and not _stands_alone(joined, position, position + size):
+                continue
             doc = bisect_right(starts, max(0, position + len(GAP))) - 1
             windows, fewest, first = best.get((doc, item), (set(), edits, position))
             windows.add(window)
@@ -245,10 +261,13 @@ def _search(batches: Iterator[pa.RecordBatch], items: list[tuple]) -> Iterator[p
         yield out
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows that hold no benchmark passage, whether or not their ids are null or repeated."""
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
+    """The rows that hold no benchmark passage, whether or not their ids are null or repeated.
+
+    ``least_chars`` is how short an item may be and still drop a document.
+    """
     keyed = docs.select(F.struct(*row_key()).alias("doc_id"), "text")
-    found = stored(benchmark_passages(keyed, benchmark).select("doc_id.*").distinct(), "contaminated")
+    found = stored(benchmark_passages(keyed, benchmark, least_chars=least_chars).select("doc_id.*").distinct(), "contaminated")
     # The input row travels as one value, so its column names cannot clash with those of the key.
     rows = docs.select(*row_key(), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     return rows.join(found, ROW_KEY, "left_anti").select("row.*")

@@ -41,8 +41,18 @@ def training_order(seed: int = 7) -> list[Column]:
     return [F.col("mix_block"), F.xxhash64("doc_id", "mix_pass", F.lit(seed))]
 
 
+def estimated_tokens() -> Column:
+    """About how many tokens a tokenizer cuts ``text`` into, in any script; at least 1.
+
+    A Han, kana or Hangul character counts one, and so does each run of other letters, of up to three digits, or of other characters.
+    """
+    single = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}"
+    pieces = rf"[{single}]|[\p{{L}}\p{{M}}&&[^{single}]]+|\p{{N}}{{1,3}}|[^\s\p{{L}}\p{{M}}\p{{N}}]+"
+    return F.greatest(F.lit(1), F.regexp_count(F.coalesce(F.col("text"), F.lit("")), F.lit(pieces))).cast("long")
+
+
 def mixed_order(docs: DataFrame, repetition_limit: float = 2.0, entropy: float | None = None,
-                budget: int | None = None, block_tokens: int = 4_000_000, seed: int = 7) -> DataFrame:
+                budget: int | None = None, block_tokens: int = 4_000_000, seed: int = 7, tokens: Column | None = None) -> DataFrame:
     """Repeat documents so that sources take tempered shares of the tokens, in blocks that each hold the mixture.
 
     A source with share p of the tokens gets a weight in proportion to p**a.  The exponent a
@@ -50,7 +60,8 @@ def mixed_order(docs: DataFrame, repetition_limit: float = 2.0, entropy: float |
     another or, with ``entropy`` (a fraction of the entropy of equal weights), until the weights reach it.
     ``budget`` is the number of tokens to give out; by default the fewest that use every
     document at least once, so nothing is lost.  With a smaller budget a source may be
-    used in part.  Tokens are runs of characters other than white space, and one for an empty text.
+    used in part.  ``tokens`` is the number of tokens of each row, such as ``token_counts`` gives; by default
+    it is estimated from the text.
 
     Each pass over a source is a permutation by hash; the last, partial pass takes the
     documents below a hash value at which the source's budget is met (interpolated within
@@ -61,7 +72,7 @@ def mixed_order(docs: DataFrame, repetition_limit: float = 2.0, entropy: float |
     source is a source of its own; rows that repeat an id are used alike.
     """
     spark, columns = docs.sparkSession, docs.columns
-    tokens = F.greatest(F.lit(1), F.regexp_count(F.coalesce(F.col("text"), F.lit("")), F.lit(r"\S+"))).cast("long")
+    tokens = estimated_tokens() if tokens is None else F.greatest(F.lit(1), tokens).cast("long")
     place = lambda nth: (F.pmod(F.xxhash64("doc_id", F.lit(seed), nth), F.lit(1 << 40)) / float(1 << 40))
     # The step of the last pass depends on its number, so steps are counted for the hash that every pass shares.
     common = place(F.lit(0).cast("long"))

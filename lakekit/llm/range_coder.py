@@ -93,7 +93,7 @@ def _unsettled(low: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return at, np.where(settled[at], width[at], (~low[at] + np.uint64(1)) & (LEAST - np.uint64(1)))
 
 
-def encode(ids: np.ndarray, block: int = 4096) -> bytes:
+def encode(ids: np.ndarray, block: int = 1024) -> bytes:
     """A segment of ``ids`` (each below 65536) in blocks of ``block`` ids."""
     if not len(ids):
         return struct.pack(HEADER, MAGIC, 0, block, 0)

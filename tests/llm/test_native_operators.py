@@ -87,6 +87,16 @@ def test_mixing_uses_every_document_within_the_limit(spark):
     assert mixing.mix(clashing(docs)).columns == clashing(docs).columns
 
 
+def test_mixing_weighs_tokens_in_every_script(spark):
+    rows = [(i, "word " * 20 if i % 2 else "文" * 20, "latin" if i % 2 else "han") for i in range(400)]
+    docs = documents(spark, rows)
+    counts = {r.source: r["count"] for r in mixing.mixed_order(docs).groupBy("source").count().collect()}
+    assert counts == {"latin": 200, "han": 200}
+    given = docs.withColumn("n", F.when(F.col("source") == "han", 30).otherwise(10))
+    uses = {r.source: r["count"] for r in mixing.mixed_order(given, tokens=F.col("n"), entropy=1.0).groupBy("source").count().collect()}
+    assert uses["han"] == 200 and 570 <= uses["latin"] <= 630
+
+
 def test_mixing_reaches_an_entropy_and_a_budget(spark):
     docs = documents(spark, [(i, prose(i, 20), "big" if i < 900 else "small") for i in range(1000)])
     found = mixing.mixed_order(docs, entropy=0.999, budget=10_000)

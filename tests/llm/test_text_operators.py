@@ -153,6 +153,45 @@ def test_quotes_from_any_place_of_an_item_are_found(spark):
     assert all(found[i].edits == 0 for i in found if i % 2 == 0) and all(found[i].edits <= 8 for i in found)
 
 
+def test_short_items_are_found_as_they_are(spark):
+    items = [(1, "What is the tallest hill in Peru?"), (2, "name the second moon of mars"), (3, "two plus two")]
+    rows = [(1, f"{prose(1, 50)} what is  THE tallest hill in Peru? {prose(2, 50)}", "a"), (2, "What is the tallest hill in Peru", "a"),
+            (3, "Name the second moon of Mars", "a"), (4, "rename the second moon of mars", "a"), (5, "name the second moon of marsh", "a"),
+            (6, "(name the second moon of mars)", "a"), (7, "two plus two", "a")]
+    docs, benchmark = documents(spark, rows), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.edits) for r in decontamination.benchmark_passages(docs, benchmark).collect()}
+    assert found == {(1, 1, 0), (3, 2, 0), (6, 2, 0)}
+    assert {r.doc_id for r in decontamination.drop_contaminated(docs, benchmark, least_chars=30).collect()} == {2, 3, 4, 5, 6, 7}
+    assert decontamination.benchmark_passages(docs, benchmark, least_chars=8).where("item_id = 3").count() == 1
+
+
+def _fewest_edits(passage, text):
+    """Least edits between ``passage`` and any stretch of ``text``."""
+    cost = [0] * (len(text) + 1)
+    for i, a in enumerate(passage, 1):
+        row = [i]
+        for j, b in enumerate(text, 1):
+            row.append(min(cost[j - 1] + (a != b), cost[j] + 1, row[-1] + 1))
+        cost = row
+    return min(cost)
+
+
+def test_passages_equal_a_full_alignment(spark):
+    draw = random.Random(12)
+    items = [(i, "".join(draw.choices("ab ", [3, 3, 1], k=draw.choice([45, 60, 79])))) for i in range(8)]
+    rows = []
+    for i in range(80):
+        passage = list(draw.choice(items)[1])
+        for _ in range(draw.randint(0, 14)):
+            passage[draw.randrange(len(passage))] = draw.choice(["", "b", "ab", " "])
+        rows.append((i, "".join(draw.choices("ab ", [3, 3, 1], k=40)) + "".join(passage) + "".join(draw.choices("ba ", k=40)), "a"))
+    clean = {i: decontamination.normalised(t) for i, t in items}
+    expected = {(d, i) for d, text, _ in rows for i, item in clean.items()
+                if len(item) >= 40 and _fewest_edits(item, decontamination.normalised(text)) <= len(item) // 10}
+    found = decontamination.benchmark_passages(documents(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found if len(clean[r.item_id]) >= 40} == expected and len(expected) > 30
+
+
 def test_contaminated_rows_are_dropped_whatever_their_ids(spark):
     item = prose(8, 40)
     rows = [(None, f"x {item}", "a"), (None, "clean", "a"), (1, f"y {item}", "a"), (1, "also clean", "a"), (2, None, "a")]
