@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.llm.storage import shuffle_partitions, stored
+from lakekit.llm.storage import join_with_crowds, shuffle_partitions, stored
 from lakekit.sources.tables import read_table
 
 # Odd multipliers of the rolling hashes.
@@ -115,18 +115,21 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
 
     blocks = stored(texts.select("text", "body").mapInArrow(index, "text long, block long, position long, first long, last long"), "blocks")
     # The reference of a block is the first place in the corpus that holds it; that of the first place is the last one.
-    places = (blocks.groupBy("block").agg(F.min(place).alias("first_place"), F.max(place).alias("last_place"))
-              .where("first_place < last_place"))
+    places = stored(blocks.groupBy("block").agg(
+        F.min(place).alias("first_place"), F.max(place).alias("last_place"), F.count(F.lit(1)).alias("count"))
+        .where("first_place < last_place"), "repeated-blocks")
     reference = F.when(place == F.col("first_place"), F.col("last_place")).otherwise(F.col("first_place"))
-    matched = blocks.join(places, "block").select(
+    matched = join_with_crowds(blocks, places, ["block"]).select(
         "text", "block", "position", "first", "last", (reference - place).alias("ahead"))
     parsed = stored(matched.repartition("text").sortWithinPartitions("text", "position").mapInArrow(
         lambda batches: _factors(batches, window), "text long, block long, first long, last long, start long, end long"), "factors")
     long_factors = parsed.where(F.col("end") - F.col("start") >= window).select("text", "start", "end").distinct()
 
     # Windows that reach over the boundary of a factor may still repeat in a third place: all windows of such blocks are compared.
-    at_boundary = parsed.where((F.col("first") < F.col("start")) | (F.col("last") + window > F.col("end"))).select("block").distinct()
-    asked = (parsed.join(at_boundary, "block", "left_semi").select("text", "first", (F.col("last") + 1).alias("last")).distinct()
+    crosses = (F.col("first") < F.col("start")) | (F.col("last") + window > F.col("end"))
+    at_boundary = stored(parsed.groupBy("block").agg(F.count(F.lit(1)).alias("count"), F.max(crosses).alias("crosses"))
+                         .where("crosses").drop("crosses"), "boundary-blocks")
+    asked = (join_with_crowds(parsed, at_boundary, ["block"]).select("text", "first", (F.col("last") + 1).alias("last")).distinct()
              .groupBy("text").agg(F.collect_list(F.struct("first", "last")).alias("asked")))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,9 +145,10 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
 
     compared = stored(texts.join(asked, "text").select("text", "body", "asked").mapInArrow(
         windows, "text long, position long, window_a long, window_b long"), "boundary-windows")
-    repeated = (compared.groupBy("window_a", "window_b").agg(F.min(place).alias("first_place"), F.max(place).alias("last_place"))
-                .where("first_place < last_place").select("window_a", "window_b"))
-    crossing = compared.join(repeated, ["window_a", "window_b"], "left_semi").select(
+    repeated = stored(compared.groupBy("window_a", "window_b").agg(
+        F.min(place).alias("first_place"), F.max(place).alias("last_place"), F.count(F.lit(1)).alias("count"))
+        .where("first_place < last_place").drop("first_place", "last_place"), "repeated-windows")
+    crossing = join_with_crowds(compared, repeated, ["window_a", "window_b"]).select(
         "text", F.col("position").alias("start"), (F.col("position") + window).alias("end")).distinct()
     return long_factors.unionAll(crossing)
 

@@ -36,3 +36,15 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``row_key()`` is in ``keys``, one for each key, with the columns of ``docs``."""
     rows = docs.select(*row_key(), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     return rows.join(keys, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY).select("row.*")
+
+
+def join_with_crowds(rows: DataFrame, facts: DataFrame, on: list[str]) -> DataFrame:
+    """``rows`` that have a key in ``facts`` (one row per key, with the ``count`` of rows that hold it), with its facts.
+
+    Keys that more than a quarter of an average partition's rows hold are broadcast, so no task gets all rows of a
+    common key.  There are at most four such keys per partition.
+    """
+    crowd = max(1, rows.count() // (4 * shuffle_partitions(rows.sparkSession)))
+    common = F.broadcast(facts.where(F.col("count") > crowd).drop("count"))
+    rest = rows.join(common.select(*on), on, "left_anti").join(facts.where(F.col("count") <= crowd).drop("count"), on)
+    return rows.join(common, on).unionByName(rest)

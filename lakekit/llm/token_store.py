@@ -20,9 +20,12 @@ SEGMENT_IDS = 4_000_000
 TEXT_AT_ONCE = 1_000_000
 
 
-def _segments(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _segments(batches: Iterator[pa.RecordBatch], encoders: dict[str, Encoder], tokenizer: str, end_id: int,
+              schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Segments of whole documents, in the order of arrival."""
-    encoder, part, number = Encoder(tokenizer), TaskContext.get().partitionId(), 0
+    encoder = encoders.setdefault(tokenizer, None) or Encoder(tokenizer)
+    encoders[tokenizer] = encoder
+    part, number = TaskContext.get().partitionId(), 0
     doc_ids: list = []
     sizes: list[np.ndarray] = []
     ids: list[np.ndarray] = []
@@ -74,9 +77,11 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0, or
                         ("sizes", pa.list_(pa.int64())), ("data", pa.binary())])
     keys = [c.alias(f"order_{i}") for i, c in enumerate([*(order or [F.col("doc_id")]), F.xxhash64("text")])]
     names = [f"order_{i}" for i in range(len(keys))]
+    # A Python worker unpacks a broadcast value once, so a task finds the words that earlier tasks of its worker have met.
+    encoders = docs.sparkSession.sparkContext.broadcast({})
     (docs.select("doc_id", "text", *keys).repartitionByRange(*names)
      .sortWithinPartitions(*names).select("doc_id", "text")
-     .mapInArrow(lambda batches: _segments(batches, tokenizer, end_id, schema),
+     .mapInArrow(lambda batches: _segments(batches, encoders.value, tokenizer, end_id, schema),
                  f"part int, segment int, doc_ids array<{id_type}>, sizes array<long>, data binary")
      .write.parquet(path))
 
