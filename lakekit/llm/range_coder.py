@@ -23,7 +23,7 @@ MAGIC = b"TOKS"
 HEADER = "<4sIII"  # magic, ids, ids per block, bytes of the order-0 table
 MIX_BITS, ID_BITS = 12, 18
 MIX, IDS = 1 << MIX_BITS, 1 << ID_BITS
-SLOTS = 2048
+SLOTS = 1024
 SETTLED, LEAST = np.uint64(1 << 48), np.uint64(1 << 32)
 WORD = np.uint64(16)
 
@@ -73,9 +73,9 @@ class _Mixer:
 
     def learn(self, ids: np.ndarray, hit_2: np.ndarray, hit_1: np.ndarray) -> None:
         weight = self.part_2 + (((hit_2 * MIX) - self.part_2) >> 4)
-        self.weight_2[self.state] = np.clip(weight, 8, MIX - 128)
+        self.weight_2[self.state] = np.minimum(np.maximum(weight, 8), MIX - 128)
         weight = self.raw_1 + np.where(hit_2, 0, ((hit_1 * MIX) - self.raw_1) >> 4)
-        self.weight_1[self.state] = np.clip(weight, 8, MIX - 128)
+        self.weight_1[self.state] = np.minimum(np.maximum(weight, 8), MIX - 128)
         fresh = ids.astype(np.uint32) | 0x10000
         for table, at, entry, guess in ((self.tables[0], self.at_1, self.entry_1, self.guess_1),
                                         (self.tables[1], self.at_2, self.entry_2, self.guess_2)):

@@ -16,7 +16,7 @@ from lakekit.llm.range_coder import decode, encode
 from lakekit.session import scratch_dir
 from lakekit.sources.tables import read_table
 
-SEGMENT_IDS = 4_000_000
+SEGMENT_IDS = 8_000_000
 TEXT_AT_ONCE = 1_000_000
 
 
