@@ -86,6 +86,32 @@ def effective_privileges(events: DataFrame, principal_groups: DataFrame) -> Data
     return covers.join(holders, "holder").select("principal", "full_name", "privilege").distinct()
 
 
+def redundant_grants(events: DataFrame, principal_groups: DataFrame) -> DataFrame:
+    """Grants that can all be revoked together without anyone losing a privilege on any object.
+
+    A grant is redundant if its principal, or a group that the principal is a member of, holds the same privilege on
+    the same object or one above it through another grant or through ownership.  Covering grants are always further
+    up (a group, or an object above), so of the grants that cover each other's holders one always stays.  A grant to a
+    group is never covered by another group: its members would lose the privilege.
+
+    Returns distinct ``(full_name, principal, privilege)``; grants without a privilege are left out.
+    """
+    name = ["full_name", "principal", "privilege"]
+    grants = grant_state(events).where(F.col("privilege").isNotNull()).select(*name).distinct()
+    owned = current_owners(events).select("full_name", F.col("owner").alias("principal"), F.lit(ALL_PRIVILEGES).alias("privilege"))
+    held = grants.withColumn("owned", F.lit(False)).unionByName(owned.withColumn("owned", F.lit(True))).select(
+        F.col("full_name").alias("place"), F.col("principal").alias("holder"), F.col("privilege").alias("held"), "owned")
+    members = principal_groups.select("member", "group_name").distinct()
+    groups = members.select(F.col("group_name").alias("member")).distinct()
+    members = members.join(groups, "member", "left_anti")
+    holders = grants.withColumn("holder", F.col("principal")).unionByName(
+        grants.join(members, F.col("principal") == F.col("member")).select(*name, F.col("group_name").alias("holder")))
+    covers = holders.select("*", F.explode(ancestors_and_self(F.col("full_name"))).alias("place"))
+    itself = (covers["place"] == covers["full_name"]) & (covers["holder"] == covers["principal"])
+    covered = (covers["place"] == held["place"]) & (covers["holder"] == held["holder"]) & (covers["privilege"] == held["held"])
+    return covers.join(held, covered & (held["owned"] | ~itself), "left_semi").select(*name).distinct()
+
+
 def share_membership(events: DataFrame) -> DataFrame:
     """Current members of each share: one row per (share_name, kind, member) in, with its deciding seq."""
     last = _latest_flag(events, ["share_name", "kind", "member"], F.upper(F.col("action")) == "ADD")

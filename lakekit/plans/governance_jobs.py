@@ -8,7 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.operators import entitlements, lineage, security
+from lakekit.defaults import REPORT_AS_OF
+from lakekit.operators import entitlements, lineage, refine, security
+from lakekit.operators.anonymity import anonymous_groups
 from lakekit.sources.tables import read_table
 
 PROFILES = "account_profiles"
@@ -91,6 +93,11 @@ def secure_profile_view_job(spark: SparkSession, tables_dir: str, viewers=None)
     )
 
 
+def anonymous_profiles_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Customer counts for outside recipients, in groups of at least ``k`` people by birth date and postcode."""
+    return anonymous_groups(refine.silver_latest(read_table(spark, tables_dir, "bronze_customers"), REPORT_AS_OF), k)
+
+
 def grant_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return entitlements.grant_state(read_table(spark, tables_dir, "grant_events"))
 
@@ -101,6 +108,13 @@ def effective_privileges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def redundant_grants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grants to revoke in a clean-up: inheritance, groups or ownership give the same privilege."""
+    return entitlements.redundant_grants(
+        read_table(spark, tables_dir, "grant_events"), read_table(spark, tables_dir, "principal_groups")
+    )
+
+
 def access_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per principal and privilege, the number of objects it reaches after inheritance and groups."""
     return entitlements.access_review(effective_privileges_job(spark, tables_dir))
@@ -246,6 +260,29 @@ SELECT DISTINCT principal, full_name, privilege FROM (
 )
 """
 
+# A grant is covered when its holders keep every effective privilege without it.
+REDUNDANT_GRANTS_SQL = f"""
+WITH {_GRANT_STATE_CTE},
+own AS (SELECT full_name, arg_max(principal, seq) AS owner FROM grant_events WHERE action = 'SET_OWNER' GROUP BY full_name),
+gr AS (SELECT DISTINCT full_name, principal, privilege FROM gs WHERE privilege IS NOT NULL),
+hold AS (
+    SELECT full_name, principal, privilege, 'grant' AS how FROM gr
+    UNION ALL SELECT full_name, owner, 'ALL_PRIVILEGES', 'owner' FROM own
+),
+through AS (
+    SELECT full_name, principal, privilege, how, principal AS person FROM hold
+    UNION SELECT h.full_name, h.principal, h.privilege, h.how, m.member
+    FROM hold h JOIN principal_groups m ON m.group_name = h.principal
+)
+SELECT full_name, principal, privilege FROM gr g
+WHERE EXISTS (
+    SELECT 1 FROM through t
+    WHERE t.person = g.principal AND t.privilege = g.privilege
+      AND (t.full_name = g.full_name OR starts_with(g.full_name, t.full_name || '.'))
+      AND (t.how = 'owner' OR t.full_name <> g.full_name OR t.principal <> g.principal)
+)
+"""
+
 _SHARE_CTE = """
 m AS (
     SELECT share_name, kind, member, max(seq) AS last_seq

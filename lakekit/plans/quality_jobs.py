@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.defaults import REPORT_AS_OF
+from lakekit.functions import utc_date
 from lakekit.operators import quality
+from lakekit.operators.drift import value_drift
+from lakekit.operators.keys import candidate_keys
 from lakekit.plans import refinement
 from lakekit.sources.tables import read_table
 
@@ -40,6 +43,9 @@ REPORT_TABLES = [
     ("storage_files", ["file_path"]),
 ]
 
+# Tables whose possible keys are listed, to choose those of upserts and duplicate checks.
+KEYED_TABLES = ("transactions", "customer_versions", "landing_records", "account_profiles", "grant_events")
+
 
 def null_percentage_job(spark: SparkSession, tables_dir: str, table="transactions", column="category") -> DataFrame:
     return quality.null_percentage(read_table(spark, tables_dir, table), column)
@@ -105,6 +111,20 @@ def layer_check_job(spark: SparkSession, tables_dir: str, layers=("Bronze", "SIL
     return reduce(DataFrame.unionByName, parts)
 
 
+def candidate_keys_job(spark: SparkSession, tables_dir: str, tables=KEYED_TABLES) -> DataFrame:
+    """Every smallest set of columns that identifies the rows of each table."""
+    keys = [(name, key) for name in tables for key in candidate_keys(read_table(spark, tables_dir, name))]
+    return spark.createDataFrame(keys, "table_name string, key_columns array<string>")
+
+
+def load_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months whose transaction amounts are distributed differently from those of the month before."""
+    month = F.date_format(utc_date("transaction_date"), "yyyy-MM")
+    found = value_drift(read_table(spark, tables_dir, "transactions").select(month.alias("period"), F.col("amount").alias("value")))
+    return found.select(F.col("period").alias("txn_month"), F.col("previous_period").alias("previous_month"),
+                        F.col("value_count").alias("amount_count"), "distance", "drifted")
+
+
 # --- reference SQL (DuckDB) --------------------------------------------------
 
 NULL_PERCENTAGE_SQL = """
@@ -279,3 +299,26 @@ def catalog_table_rules(spark: SparkSession, table: str, rules) -> DataFrame:
 def catalog_layer_check(spark: SparkSession, layer: str, table: str, keys=("customer_id",)) -> DataFrame:
     """Validate catalog table ``table`` with the check of ``layer`` (case-insensitive)."""
     return quality.check_layer(spark.table(table), layer, list(keys))
+
+LOAD_DRIFT_SQL = """
+WITH a AS (
+    SELECT strftime(transaction_date, '%Y-%m') AS month, amount, count(*) AS n
+    FROM transactions WHERE amount IS NOT NULL GROUP BY ALL
+),
+months AS (
+    SELECT month, sum(n) AS n, lag(month) OVER (ORDER BY month) AS previous, lag(sum(n)) OVER (ORDER BY month) AS m
+    FROM a GROUP BY month
+),
+sides AS (
+    SELECT month AS pair, amount, n AS own, 0 AS before FROM a
+    UNION ALL SELECT months.month, amount, 0, a.n FROM a JOIN months ON months.previous = a.month
+),
+shares AS (
+    SELECT pair, sum(own) OVER upto AS own, sum(before) OVER upto AS before
+    FROM sides WINDOW upto AS (PARTITION BY pair ORDER BY amount RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT month AS txn_month, previous AS previous_month, CAST(any_value(n) AS BIGINT) AS amount_count,
+       max(abs(own / n - before / m)) AS distance,
+       coalesce(max(abs(own / n - before / m)) > 1.36 * sqrt((any_value(n) + any_value(m)) / (any_value(n) * any_value(m))), false) AS drifted
+FROM months JOIN shares ON pair = month GROUP BY month, previous
+"""

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from lakekit.operators import entitlements, security
@@ -107,3 +109,39 @@ def test_permissions_on_one_object(spark, tables):
     assert listed.count() == grants.where(
         (grants.securable_type == one.securable_type) & (grants.full_name == one.full_name)
     ).count() > 0
+
+
+@pytest.mark.parametrize("table", ["tables", "odd_tables"])
+def test_redundant_grants_match_sql(spark, request, table):
+    folder = request.getfixturevalue(table)
+    assert_same_rows(g.redundant_grants_job(spark, folder), folder, g.REDUNDANT_GRANTS_SQL)
+
+
+def _effective(grants, owners, members, objects):
+    """Every (principal, object, privilege) that holds, by trying each holding on each object."""
+    holdings = set(grants) | {(o, p, "ALL_PRIVILEGES") for o, p in owners.items()}
+    return {(who, obj, privilege) for place, holder, privilege in holdings for obj in objects
+            if obj == place or obj.startswith(place + ".") for who in [holder, *(m for m, group in members if group == holder)]}
+
+
+def test_redundant_grants_are_exactly_those_nobody_needs(spark):
+    draw = random.Random(5)
+    objects = ["a", "a.b", "a.b.c", "a.b.d", "a.e", "ab", "ab.c"]
+    members = [("u1", "g1"), ("u2", "g1"), ("u2", "g2"), ("u2", "g2")]
+    events, grants, owners = [], set(), {}
+    for seq in range(60):
+        obj, who = draw.choice(objects), draw.choice(["u1", "u2", "u3", "g1", "g2"])
+        if draw.random() < 0.1:
+            events.append((seq, "SET_OWNER", "TABLE", obj, who, None))
+            owners[obj] = who
+        else:
+            privilege = draw.choice(["SELECT", "select", "ALL_PRIVILEGES"])
+            events.append((seq, "GRANT", draw.choice(["TABLE", "VIEW"]), obj, who, privilege))
+            grants.add((obj, who, privilege.upper()))
+    log = spark.createDataFrame(events, "seq long, action string, securable_type string, full_name string, principal string, privilege string")
+    groups = spark.createDataFrame(members, "member string, group_name string")
+    found = {tuple(r) for r in entitlements.redundant_grants(log, groups).collect()}
+    everything = _effective(grants, owners, members, objects)
+    assert found and found < grants
+    assert _effective(grants - found, owners, members, objects) == everything
+    assert all(_effective(grants - found - {g}, owners, members, objects) != everything for g in grants - found)
