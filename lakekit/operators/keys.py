@@ -8,7 +8,6 @@ rows that a proposed set does not tell apart, and goes on until it finds none.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from lakekit.session import scratch_dir
 
 # Pairs of rows taken from each failed set at a time.  More of them mean fewer passes; the result is the same.
-PAIRS = 50
+PAIRS = 20
 ROW = "_row"
 
 
@@ -30,15 +29,16 @@ def smallest_covers(differences: Iterable[frozenset]) -> set[frozenset]:
     return covers
 
 
-def _alike(rows: DataFrame, columns: frozenset, label: int) -> DataFrame:
-    """Some pairs of different rows that agree in ``columns``."""
-    pairs = rows.groupBy(*[f"`{c}`" for c in sorted(columns)]).agg(F.min(ROW).alias("a"), F.max(ROW).alias("b"))
-    return pairs.where("a < b").select(F.lit(label).alias("label"), "a", "b").limit(PAIRS)
+def _differences(rows: DataFrame, columns: list[str], sets: list[frozenset]) -> tuple[set[frozenset], set[frozenset]]:
+    """Which of ``sets`` fail to tell all rows apart, and the columns in which some of those rows differ.
 
-
-def _differences(rows: DataFrame, columns: list[str], sets: list[frozenset]) -> tuple[set[int], set[frozenset]]:
-    """Which of ``sets`` fail to tell all rows apart, and the columns in which such rows differ."""
-    found = reduce(DataFrame.unionAll, [_alike(rows, s, i) for i, s in enumerate(sets)]).collect()
+    All sets are checked in one pass.
+    """
+    places = {sum(1 << i for i, c in enumerate(reversed(columns)) if c not in s): s for s in sets}
+    quoted = {c: f"`{c}`" for c in columns}
+    alike = rows.groupingSets([[quoted[c] for c in columns if c in s] for s in places.values()], *quoted.values()).agg(
+        F.grouping_id().alias("place"), F.min(ROW).alias("a"), F.max(ROW).alias("b"))
+    found = alike.where("a < b").groupBy("place", F.col("a") % PAIRS).agg(F.min("a").alias("a"), F.min_by("b", "a").alias("b")).collect()
     if not found:
         return set(), set()
     pairs = rows.sparkSession.createDataFrame([(r.a, r.b) for r in found], "a long, b long").distinct()
@@ -48,15 +48,15 @@ def _differences(rows: DataFrame, columns: list[str], sets: list[frozenset]) ->
     differ = F.array_compact(F.array(*[
         F.when(~F.col("one")[c].eqNullSafe(F.col("other")[c]), F.lit(c)) for c in columns]))
     seen = pairs.join(one, "a").join(other, "b").select(differ.alias("columns")).distinct().collect()
-    return {r.label for r in found}, {frozenset(r.columns) for r in seen}
+    return {places[r.place] for r in found}, {frozenset(r.columns) for r in seen}
 
 
 def candidate_keys(table: DataFrame) -> list[list[str]]:
     """Every set of columns that is unique in ``table`` and has no smaller unique set within it, in schema order.
 
     Rows equal in all columns count as one.  NULL equals NULL, NaN equals NaN and 0.0 equals -0.0.  A table of one
-    row gives each column alone, an empty one nothing.  The distinct rows are stored once; each check reads only the
-    columns of its set and is an aggregate that combines rows before the shuffle.
+    row gives each column alone, an empty one nothing.  The distinct rows are stored once; each pass
+    is an aggregate that combines rows before the shuffle.
     """
     columns, spark = table.columns, table.sparkSession
     path = scratch_dir(spark, "candidate-keys") + "/rows"
@@ -75,5 +75,5 @@ def candidate_keys(table: DataFrame) -> list[list[str]]:
         if not unknown:
             return sorted([c for c in columns if c in key] for key in keys)
         failed, more = _differences(rows, columns, unknown)
-        unique |= {s for i, s in enumerate(unknown) if i not in failed}
+        unique |= set(unknown) - failed
         differences = smallest | more
