@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakekit.session import scratch_dir
 from lakekit.sources.tables import read_table, table_path
 from lakekit.streaming.ingest import ANY_AGE
-from lakekit.streaming.sessions import collect_sessions_run, event_sessions
+from lakekit.streaming.sessions import collect_events_run, collected_events, event_sessions
 
 GAP_SECONDS = 4 * 3600
 # Event times are stored without a zone and are UTC, whatever the session's time zone.
@@ -18,7 +18,7 @@ UTC_TIME = "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01
 def event_sessions_job(spark: SparkSession, tables_dir: str, gap_seconds: int = GAP_SECONDS, work: str | None = None) -> DataFrame:
     """Read ``events`` as a stream and return every user's sessions.
 
-    ``work`` keeps the checkpoint and what was counted; a later call with the same folder reads only new files.
+    ``work`` keeps the checkpoint and the events; a later call with the same folder reads only new files.
     """
     work = work or scratch_dir(spark, "event-sessions")
     schema = read_table(spark, tables_dir, "events").schema
@@ -27,8 +27,8 @@ def event_sessions_job(spark: SparkSession, tables_dir: str, gap_seconds: int =
     events = spark.readStream.options(**ANY_AGE).schema(schema).parquet(path)
     if dict(events.dtypes)["ts"] == "timestamp_ntz":
         events = events.withColumn("ts", F.expr(UTC_TIME))
-    collect_sessions_run(events, f"{work}/slots", f"{work}/checkpoint", gap_seconds)
-    return event_sessions(spark, f"{work}/slots", gap_seconds)
+    collect_events_run(events, f"{work}/events", f"{work}/checkpoint")
+    return event_sessions(collected_events(spark, f"{work}/events", events.schema), gap_seconds)
 
 
 # --- reference SQL (DuckDB) --------------------------------------------------

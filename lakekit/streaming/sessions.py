@@ -1,8 +1,8 @@
 """Sessions of an event stream, right for events that arrive at any time.
 
-Events of one user within one slot as long as the gap always belong together.  Each batch therefore stores, per user and
-slot, only the first and last time and the number of events, and sessions are put together when they are read.
-No watermark drops late events: one that falls between two sessions joins them at the next reading.
+Each batch stores its events; sessions are put together when they are read.  No watermark drops late events: one that
+falls between two sessions joins them at the next reading.  Events of one user within one slot as long as the gap always
+belong together, so a slot is first reduced to its first and last time and its number of events.
 """
 
 from __future__ import annotations
@@ -12,46 +12,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakekit.streaming.handlers import write_batch
-from lakekit.streaming.ingest import Sink, run_until_idle
+from lakekit.streaming.ingest import BATCH_COLUMN, Sink, run_until_idle
 
-SECOND = 1_000_000  # times are kept in microseconds
-SLOT_SCHEMA = "user_id long, slot long, first long, last long, event_count long"
+SECOND = 1_000_000  # times are compared in microseconds
 
 
-def slot_counts(events: DataFrame, gap_seconds: int) -> DataFrame:
-    """``user_id, slot, first, last, event_count`` of the events; those without ``ts`` or ``user_id`` are left out.
+def collect_events_run(events: DataFrame, stored: str, checkpoint: str) -> StreamingQuery:
+    """Add the new rows of the stream ``events`` to the table ``stored``; a replayed batch replaces its part.
 
-    One aggregate that combines rows before the shuffle, so a very busy user is no hot spot.
+    Rows without ``ts`` or ``user_id`` belong to no session and are left out.
     """
-    at = F.unix_micros("ts")
-    slot = at - F.pmod(at, F.lit(gap_seconds * SECOND))
-    return events.where(F.col("ts").isNotNull() & F.col("user_id").isNotNull()).groupBy(
-        "user_id", slot.alias("slot")).agg(
-        F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("event_count"))
+    known = events.where(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
+    return run_until_idle(known, Sink(checkpoint, foreach_batch=lambda batch, batch_id: write_batch(batch, stored, batch_id)))
 
 
-def collect_sessions_run(events: DataFrame, slots: str, checkpoint: str, gap_seconds: int) -> StreamingQuery:
-    """Add the new rows of the stream ``events`` to the stored ``slots``; a replayed batch replaces its part.
-
-    Rows that equal an earlier one in all columns count once, however late they come: the stream's state keeps every row's
-    values.  For long streams set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider, which keeps them on disk.
-    """
-    def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch(slot_counts(batch, gap_seconds), slots, batch_id)
+def collected_events(spark: SparkSession, stored: str, schema) -> DataFrame:
+    """The events of all batches; ``schema`` is that of the stream."""
+    return spark.read.schema(schema).parquet(stored).drop(BATCH_COLUMN)
 
-    return run_until_idle(events.dropDuplicates(), Sink(checkpoint, foreach_batch=store))
 
-
-def event_sessions(spark: SparkSession, slots: str, gap_seconds: int) -> DataFrame:
+def event_sessions(events: DataFrame, gap_seconds: int) -> DataFrame:
     """One row per user and session: events of which each comes at most ``gap_seconds`` after the one before.
 
-    ``gap_seconds`` is that of the runs which stored ``slots``.
+    Rows equal in all columns count once, in whatever batch they came.  Slots are counted by an aggregate that combines
+    rows before the shuffle; only the slots of a user, at most one for each gap of time, are put in order in one task.
     """
-    merged = spark.read.schema(SLOT_SCHEMA).parquet(slots).groupBy("user_id", "slot").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("event_count").alias("event_count"))
+    at = F.unix_micros("ts")
+    slot = at - F.pmod(at, F.lit(gap_seconds * SECOND))
+    slots = events.where(F.col("ts").isNotNull() & F.col("user_id").isNotNull()).distinct().groupBy("user_id", slot.alias("slot")).agg(
+        F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("event_count"))
     in_time = Window.partitionBy("user_id").orderBy("slot")
     starts = F.coalesce(F.col("first") - F.lag("last").over(in_time) > gap_seconds * SECOND, F.lit(True))
-    numbered = merged.withColumn("starts", starts.cast("int")).withColumn("session", F.sum("starts").over(in_time))
+    numbered = slots.withColumn("starts", starts.cast("int")).withColumn("session", F.sum("starts").over(in_time))
     return numbered.groupBy("user_id", "session").agg(
         F.timestamp_micros(F.min("first")).alias("session_start"), F.timestamp_micros(F.max("last")).alias("session_end"),
         F.sum("event_count").alias("event_count")).drop("session")

@@ -115,14 +115,14 @@ def test_event_sessions_match_sql(spark, request, table):
 def test_late_events_join_sessions_and_restarts_repeat_nothing(spark, workdir):
     # Made-up events in seconds after 1970 for the test; some are before it.
     schema = "event_id long, user_id long, ts timestamp"
-    source, slots, checkpoint = f"{workdir}/events", f"{workdir}/slots", f"{workdir}/checkpoint"
+    source, stored, checkpoint = f"{workdir}/landed", f"{workdir}/events", f"{workdir}/checkpoint"
 
     def arrive(*events):
         rows = spark.createDataFrame([(i, u, s) for i, u, s in events], "event_id long, user_id long, s double")
         rows.selectExpr("event_id", "user_id", "timestamp_micros(cast(s * 1000000 as bigint)) ts").write.mode("append").parquet(source)
         stream = spark.readStream.schema(schema).parquet(source)
-        sessions.collect_sessions_run(stream, slots, checkpoint, 10)
-        found = sessions.event_sessions(spark, slots, 10).selectExpr(
+        sessions.collect_events_run(stream, stored, checkpoint)
+        found = sessions.event_sessions(sessions.collected_events(spark, stored, schema), 10).selectExpr(
             "user_id", "unix_micros(session_start) / 1e6", "unix_micros(session_end) / 1e6", "event_count").collect()
         return sorted(tuple(r) for r in found)
 
