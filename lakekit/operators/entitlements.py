@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 ALL_PRIVILEGES = "ALL_PRIVILEGES"
 
+# The members of a set of groups are dealt over so many tasks.
+TEAM_PARTS = 16
+
 
 def _latest_flag(events: DataFrame, keys: list[str], flag) -> DataFrame:
     """Per key tuple: whether the latest event (greatest ``seq``) satisfies ``flag``, and that seq.
@@ -62,28 +65,66 @@ def ancestors_and_self(name) -> F.Column:
     )
 
 
-def effective_privileges(events: DataFrame, principal_groups: DataFrame) -> DataFrame:
-    """Who holds which privilege on which object, after inheritance, groups and ownership.
+def _effective_parts(events: DataFrame, principal_groups: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Effective privileges in a short form, from which no row has to be removed after fanning out.
 
-    Objects are the names appearing in the event log.  One row per distinct
-    ``(principal, full_name, privilege)``; ``ALL_PRIVILEGES`` is not expanded.
+    Returns ``own``, ``shared`` and ``teams``.  ``own`` (``principal, full_name, privilege``) has what principals hold
+    by their own grants and ownership only.  ``shared`` (``full_name, privilege, groups``) has the groups that
+    hold a privilege on an object, and ``teams`` (``groups, principal``) the members of each such set of groups.
     """
     holdings = grant_state(events).select("principal", F.col("full_name").alias("holder"), "privilege").unionByName(
         current_owners(events).select(
             F.col("owner").alias("principal"), F.col("full_name").alias("holder"), F.lit(ALL_PRIVILEGES).alias("privilege")
         )
-    )
-    # A group's holding also holds for each member: expand before fanning out to objects.
-    members = principal_groups.select(F.col("group_name").alias("principal"), "member").distinct()
-    holders = (
-        holdings.join(members, "principal", "left")
-        .select(F.explode(F.array_compact(F.array("principal", "member"))).alias("principal"), "holder", "privilege")
-        .distinct()
-    )
+    ).where(F.col("principal").isNotNull()).distinct()
+    members = principal_groups.select("group_name", "member").dropna().distinct()
     objects = events.select("full_name").distinct()
     # Each object paired with itself and its ancestors: a holding on any of them applies.
     covers = objects.select("full_name", F.explode(ancestors_and_self(F.col("full_name"))).alias("holder"))
-    return covers.join(holders, "holder").select("principal", "full_name", "privilege").distinct()
+
+    of_groups = holdings.join(members.select(F.col("group_name").alias("principal")).distinct(), "principal", "left_semi")
+    shared = covers.join(of_groups, "holder").groupBy("full_name", "privilege").agg(
+        F.sort_array(F.collect_set("principal")).alias("groups"))
+    teams = (
+        shared.select("groups").distinct()
+        .select("groups", F.explode("groups").alias("group_name"))
+        .join(members, "group_name")
+        .select("groups", F.col("member").alias("principal"))
+        .distinct()
+    )
+
+    # A holding below another one of the same principal and privilege adds no object.
+    h, above = holdings.alias("h"), holdings.alias("above")
+    places = h.select("h.*", F.explode(ancestors_and_self(F.col("h.holder"))).alias("place")).where("place <> holder").alias("p")
+    same = (F.col("p.principal") == F.col("above.principal")) & F.col("p.privilege").eqNullSafe(F.col("above.privilege"))
+    lower = places.join(above, same & (F.col("p.place") == F.col("above.holder")), "left_semi").alias("lower")
+    highest = h.join(lower, (F.col("h.principal") == F.col("lower.principal")) & (F.col("h.holder") == F.col("lower.holder"))
+                     & F.col("h.privilege").eqNullSafe(F.col("lower.privilege")), "left_anti")
+    member_of = members.groupBy(F.col("member").alias("principal")).agg(F.collect_set("group_name").alias("member_of"))
+    highest = highest.join(member_of, "principal", "left").alias("h")
+    reached = highest.select("holder", "privilege").distinct().join(covers, "holder").alias("r")
+    reached = reached.join(shared.alias("s"), (F.col("r.full_name") == F.col("s.full_name"))
+                           & F.col("r.privilege").eqNullSafe(F.col("s.privilege")), "left").select("r.*", "s.groups").alias("r")
+    own = highest.join(reached, (F.col("h.holder") == F.col("r.holder")) & F.col("h.privilege").eqNullSafe(F.col("r.privilege")))
+    own = own.where(~F.coalesce(F.arrays_overlap("h.member_of", "r.groups"), F.lit(False)))
+    return own.select("h.principal", "r.full_name", "h.privilege"), shared, teams
+
+
+def effective_privileges(events: DataFrame, principal_groups: DataFrame) -> DataFrame:
+    """Who holds which privilege on which object, after inheritance, groups and ownership.
+
+    Objects are the names appearing in the event log.  One row per distinct
+    ``(principal, full_name, privilege)``; ``ALL_PRIVILEGES`` is not expanded.  The
+    result grows with members times objects, so its rows are made last and never shuffled.
+    """
+    own, shared, teams = _effective_parts(events, principal_groups)
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Large teams are split, so that one set of groups does not fill one task.
+    shared = shared.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(TEAM_PARTS - 1))))
+    teams = teams.withColumn("part", F.pmod(F.xxhash64("principal"), F.lit(TEAM_PARTS)).cast("int"))
+    through_groups = shared.repartition(partitions, "groups", "part").join(
+        teams.repartition(partitions, "groups", "part").hint("shuffle_hash"), ["groups", "part"])
+    return own.unionByName(through_groups.select("principal", "full_name", "privilege"))
 
 
 def redundant_grants(events: DataFrame, principal_groups: DataFrame) -> DataFrame:

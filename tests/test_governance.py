@@ -145,3 +145,31 @@ def test_redundant_grants_are_exactly_those_nobody_needs(spark):
     assert found and found < grants
     assert _effective(grants - found, owners, members, objects) == everything
     assert all(_effective(grants - found - {g}, owners, members, objects) != everything for g in grants - found)
+
+
+def _random_grants(spark):
+    """Events on nested objects with ownership, groups, a group in a group and NULL privileges; also what they should give."""
+    draw = random.Random(11)
+    objects = ["a", "a.b", "a.b.c", "a.b.d", "a.e", "ab", "ab.c"]
+    members = [("u1", "g1"), ("u2", "g1"), ("u2", "g2"), ("u2", "g2"), ("g2", "g1"), ("u4", "g2")]
+    events, grants, owners = [], set(), {}
+    for seq in range(25):
+        obj, who = draw.choice(objects), draw.choice(["u1", "u2", "u3", "g1", "g2"])
+        if draw.random() < 0.2:
+            events.append((seq, "SET_OWNER", "TABLE", obj, who, None))
+            owners[obj] = who
+        else:
+            privilege = draw.choice(["SELECT", "MODIFY", None])
+            events.append((seq, "GRANT", "TABLE", obj, who, privilege))
+            grants.add((obj, who, privilege))
+    log = spark.createDataFrame(events, "seq long, action string, securable_type string, full_name string, principal string, privilege string")
+    groups = spark.createDataFrame(members, "member string, group_name string")
+    return log, groups, _effective(grants, owners, members, {e[3] for e in events})
+
+
+def test_effective_privileges_are_distinct_without_a_shuffle_of_the_result(spark):
+    log, groups, expected = _random_grants(spark)
+    found = entitlements.effective_privileges(log, groups)
+    rows = [tuple(r) for r in found.collect()]
+    assert len(rows) == len(set(rows)) and set(rows) == {(who, obj, privilege) for who, obj, privilege in expected}
+    assert found._jdf.queryExecution().optimizedPlan().nodeName() == "Union"
