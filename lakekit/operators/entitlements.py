@@ -167,13 +167,17 @@ def share_entitlements(events: DataFrame) -> DataFrame:
     return recipients.join(tables, "share_name").select("recipient", "share_name", "table_name")
 
 
-def access_review(effective: DataFrame) -> DataFrame:
+def access_review(events: DataFrame, principal_groups: DataFrame) -> DataFrame:
     """Per principal and privilege: how many objects it holds that privilege on.
 
-    ``effective`` is ``effective_privileges`` output; the review is one
-    aggregate with a map-side partial step.
+    Counts the rows of ``effective_privileges`` without making them: objects held by the same groups
+    are counted once for all of their members.
     """
-    return effective.groupBy("principal", "privilege").agg(F.count(F.lit(1)).alias("object_count"))
+    own, shared, teams = _effective_parts(events, principal_groups)
+    counted = shared.groupBy("groups", "privilege").agg(F.count(F.lit(1)).alias("objects"))
+    through_groups = counted.join(teams, "groups").select("principal", "privilege", "objects")
+    counts = own.groupBy("principal", "privilege").agg(F.count(F.lit(1)).alias("objects")).unionByName(through_groups)
+    return counts.groupBy("principal", "privilege").agg(F.sum("objects").alias("object_count"))
 
 
 def permissions_on(grants: DataFrame, securable_type: str, full_name: str) -> DataFrame:

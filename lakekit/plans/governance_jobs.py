@@ -117,7 +117,9 @@ def redundant_grants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def access_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per principal and privilege, the number of objects it reaches after inheritance and groups."""
-    return entitlements.access_review(effective_privileges_job(spark, tables_dir))
+    return entitlements.access_review(
+        read_table(spark, tables_dir, "grant_events"), read_table(spark, tables_dir, "principal_groups")
+    )
 
 
 def share_entitlements_job(spark: SparkSession, tables_dir: str) -> DataFrame:

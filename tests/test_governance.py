@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -173,3 +174,10 @@ def test_effective_privileges_are_distinct_without_a_shuffle_of_the_result(spark
     rows = [tuple(r) for r in found.collect()]
     assert len(rows) == len(set(rows)) and set(rows) == {(who, obj, privilege) for who, obj, privilege in expected}
     assert found._jdf.queryExecution().optimizedPlan().nodeName() == "Union"
+
+
+def test_access_review_counts_objects_from_the_events(spark):
+    log, groups, expected = _random_grants(spark)
+    counts = Counter((who, privilege) for who, _, privilege in expected)
+    found = [tuple(r) for r in entitlements.access_review(log, groups).collect()]
+    assert len(found) == len(counts) and {(who, privilege): n for who, privilege, n in found} == counts
