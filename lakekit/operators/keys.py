@@ -8,6 +8,7 @@ rows that a proposed set does not tell apart, and goes on until it finds none.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,26 +30,50 @@ def smallest_covers(differences: Iterable[frozenset]) -> set[frozenset]:
     return covers
 
 
-def _differences(rows: DataFrame, columns: list[str], sets: list[frozenset]) -> tuple[set[frozenset], set[frozenset]]:
+def _alike(rows: DataFrame, columns: list[str], sets: list[frozenset], exact: bool) -> DataFrame:
+    """Per set (``place`` in ``sets``) and group of rows that it does not tell apart: the least and greatest row, ``a`` and ``b``.
+
+    Unless ``exact``, rows are grouped by a hash of their values, which keeps wide texts out of the shuffle but may
+    put rows together that differ.
+    """
+    ends = F.min(ROW).alias("a"), F.max(ROW).alias("b")
+    if exact:
+        parts = [rows.groupBy(*[f"`{c}`" for c in columns if c in s]).agg(F.struct(*ends).alias(ROW))
+                 .select(F.lit(i).alias("place"), f"{ROW}.a", f"{ROW}.b") for i, s in enumerate(sets)]
+        return reduce(DataFrame.unionByName, parts).where("a < b")
+    # Hashes pass over NULLs, so a NULL gets a value of its own.
+    hashes = {c: F.when(F.col(f"`{c}`").isNull(), F.lit(0)).otherwise(F.xxhash64(f"`{c}`")) for c in columns}
+    hashed = rows.select(ROW, *[h.alias(f"h{i}") for i, h in enumerate(hashes.values())])
+    checks = [F.struct(F.lit(i).alias("place"), F.xxhash64(*[f"h{k}" for k, c in enumerate(columns) if c in s]).alias("hash"))
+              for i, s in enumerate(sets)]
+    return hashed.select(ROW, F.inline(F.array(*checks))).groupBy("place", "hash").agg(*ends).where("a < b")
+
+
+def _differences(rows: DataFrame, columns: list[str], sets: list[frozenset],
+                 exact: bool = False) -> tuple[set[frozenset], set[frozenset]]:
     """Which of ``sets`` fail to tell all rows apart, and the columns in which some of those rows differ.
 
-    All sets are checked in one pass.
+    All sets are checked in one pass.  A set for which only rows with equal hashes but different values are
+    found is checked again by the values.
     """
-    places = {sum(1 << i for i, c in enumerate(reversed(columns)) if c not in s): s for s in sets}
-    quoted = {c: f"`{c}`" for c in columns}
-    alike = rows.groupingSets([[quoted[c] for c in columns if c in s] for s in places.values()], *quoted.values()).agg(
-        F.grouping_id().alias("place"), F.min(ROW).alias("a"), F.max(ROW).alias("b"))
-    found = alike.where("a < b").groupBy("place", F.col("a") % PAIRS).agg(F.min("a").alias("a"), F.min_by("b", "a").alias("b")).collect()
+    found = _alike(rows, columns, sets, exact).groupBy("place", F.col("a") % PAIRS).agg(
+        F.min("a").alias("a"), F.min_by("b", "a").alias("b")).collect()
     if not found:
         return set(), set()
-    pairs = rows.sparkSession.createDataFrame([(r.a, r.b) for r in found], "a long, b long").distinct()
+    pairs = rows.sparkSession.createDataFrame([(r.place, r.a, r.b) for r in found], "place int, a long, b long")
     wanted = rows.where(F.col(ROW).isin(sorted({n for r in found for n in (r.a, r.b)})))
     one = wanted.select(F.col(ROW).alias("a"), F.struct(*[f"`{c}`" for c in columns]).alias("one"))
     other = wanted.select(F.col(ROW).alias("b"), F.struct(*[f"`{c}`" for c in columns]).alias("other"))
     differ = F.array_compact(F.array(*[
         F.when(~F.col("one")[c].eqNullSafe(F.col("other")[c]), F.lit(c)) for c in columns]))
-    seen = pairs.join(one, "a").join(other, "b").select(differ.alias("columns")).distinct().collect()
-    return {places[r.place] for r in found}, {frozenset(r.columns) for r in seen}
+    seen = pairs.join(one, "a").join(other, "b").select("place", differ.alias("columns")).distinct().collect()
+    failed = {sets[r.place] for r in seen if not sets[r.place] & set(r.columns)}
+    differences = {frozenset(r.columns) for r in seen}
+    unsure = [s for s in {sets[r.place] for r in seen} if s not in failed]
+    if unsure:
+        more_failed, more = _differences(rows, columns, unsure, exact=True)
+        failed, differences = failed | more_failed, differences | more
+    return failed, differences
 
 
 def candidate_keys(table: DataFrame) -> list[list[str]]:

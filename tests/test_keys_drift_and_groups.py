@@ -41,6 +41,15 @@ def test_equal_nans_and_zeros_are_no_key(spark):
     assert keys.candidate_keys(spark.createDataFrame(rows, "x double, y int")) == [["x", "y"]]
 
 
+def test_keys_are_checked_by_hashes_that_tell_null_places_apart(spark):
+    rows = spark.createDataFrame([(0, None, "x", 1), (1, "x", None, 1), (2, "y", "y", 1), (3, "y", "z", 1)],
+                                 f"{keys.ROW} long, a string, b string, c int")
+    columns, sets = ["a", "b", "c"], [frozenset("a"), frozenset("ab"), frozenset("c")]
+    by_hash, by_value = (keys._differences(rows, columns, sets, exact)[0] for exact in (False, True))
+    assert by_hash == by_value == {frozenset("a"), frozenset("c")}
+    assert keys._alike(rows, columns, [frozenset("ab")], exact=False).isEmpty()
+
+
 def test_candidate_keys_of_stored_tables(spark, odd_tables):
     found = quality_jobs.candidate_keys_job(spark, odd_tables, ["account_profiles", "customer_versions"]).collect()
     for name in ["account_profiles", "customer_versions"]:
