@@ -68,6 +68,16 @@ def test_values_that_do_not_fit_the_first_type_keep_their_lines(spark, workdir):
     assert all(r.file_path.endswith("b.json") for r in bad)
 
 
+def test_logs_in_local_folders_are_written_without_shell_commands(spark, workdir):
+    key, seen = "spark.sql.streaming.checkpointFileManagerClass", []
+    _write(f"{workdir}/in", "a.json", [_rec(1)])
+    before = spark.conf.get(key, None)
+    df = read_files(spark, FileSource(f"{workdir}/in", "text", "value STRING"))
+    run_until_idle(df, Sink(f"{workdir}/c", foreach_batch=lambda batch, _: seen.append(batch.sparkSession.conf.get(key))))
+    assert len(seen) == 1 and seen[0].endswith(".FileSystemBasedCheckpointFileManager")
+    assert spark.conf.get(key, None) == before
+
+
 def test_rate_limit_caps_files_per_batch(spark, workdir):
     src, table, ckpt = f"{workdir}/in", f"{workdir}/t", f"{workdir}/c"
     for i in range(5):
