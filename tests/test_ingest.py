@@ -78,6 +78,17 @@ def test_logs_in_local_folders_are_written_without_shell_commands(spark, workdir
     assert spark.conf.get(key, None) == before
 
 
+def test_listing_many_new_files_takes_a_few_tasks_per_core(spark, workdir):
+    key, seen = "spark.sql.sources.parallelPartitionDiscovery.parallelism", []
+    _write(f"{workdir}/in", "a.json", [_rec(1)])
+    before = spark.conf.get(key)
+    df = read_files(spark, FileSource(f"{workdir}/in", "text", "value STRING"))
+    # The file source lists a batch's files under the settings of the session that made it.
+    run_until_idle(df, Sink(f"{workdir}/c", foreach_batch=lambda *_: seen.append(int(spark.conf.get(key)))))
+    assert seen == [4 * spark.sparkContext.defaultParallelism]
+    assert spark.conf.get(key) == before
+
+
 def test_rate_limit_caps_files_per_batch(spark, workdir):
     src, table, ckpt = f"{workdir}/in", f"{workdir}/t", f"{workdir}/c"
     for i in range(5):
