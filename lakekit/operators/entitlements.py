@@ -23,6 +23,9 @@ ALL_PRIVILEGES = "ALL_PRIVILEGES"
 # The members of a set of groups are dealt over so many tasks.
 TEAM_PARTS = 16
 
+# Pairs of recipient and table that one task compares at most, on average.
+PAIRS_PER_TASK = 1_000_000
+
 
 def _latest_flag(events: DataFrame, keys: list[str], flag) -> DataFrame:
     """Per key tuple: whether the latest event (greatest ``seq``) satisfies ``flag``, and that seq.
@@ -192,7 +195,8 @@ def share_audit(events: DataFrame, first_seq: int, last_seq: int) -> DataFrame:
 
     ``gained`` is readable at ``last_seq`` only, ``lost`` at ``first_seq`` only.  A
     table that stays readable through another share is neither.  Both states come
-    from one aggregate over the events.
+    from one aggregate over the events.  Pairs are counted first, so that tasks
+    keep their size however many there are.
     """
     added = (F.upper("action") == "ADD").cast("int")
 
@@ -209,11 +213,17 @@ def share_audit(events: DataFrame, first_seq: int, last_seq: int) -> DataFrame:
     def of_kind(kind: str, name: str) -> DataFrame:
         return members.where(F.col("kind") == kind).select("share_name", F.col("member").alias(name), "before", "after")
 
+    sizes = members.groupBy("share_name").agg(*[F.count_if(F.col("kind") == k).alias(k) for k in ["RECIPIENT", "TABLE"]])
+    pairs = sizes.agg(F.sum(F.col("RECIPIENT").cast("double") * F.col("TABLE"))).first()[0] or 0
     recipients, tables = of_kind("RECIPIENT", "recipient").alias("r"), of_kind("TABLE", "table_name").alias("t")
+    # A share holds a pair once, so pairs are dealt out before they are aggregated, not held by the task that joins a share.
     readable = (
         recipients.join(tables, "share_name")
+        .select("recipient", "table_name", *[(F.col(f"r.{c}") * F.col(f"t.{c}")).alias(c) for c in ["before", "after"]])
+        .where("before + after > 0")
+        .repartition(int(pairs // PAIRS_PER_TASK) + 1, "recipient", "table_name")
         .groupBy("recipient", "table_name")
-        .agg(*[F.max(F.col(f"r.{c}") * F.col(f"t.{c}")).alias(c) for c in ["before", "after"]])
+        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
     )
     return readable.where(F.col("before") != F.col("after")).select(
         "recipient", "table_name", F.when(F.col("after") == 1, "gained").otherwise("lost").alias("change")

@@ -181,3 +181,13 @@ def test_access_review_counts_objects_from_the_events(spark):
     counts = Counter((who, privilege) for who, _, privilege in expected)
     found = [tuple(r) for r in entitlements.access_review(log, groups).collect()]
     assert len(found) == len(counts) and {(who, privilege): n for who, privilege, n in found} == counts
+
+
+def test_share_audit_deals_pairs_over_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(entitlements, "PAIRS_PER_TASK", 10)
+    members = [("RECIPIENT", f"r{i}") for i in range(10)] + [("TABLE", f"t{i}") for i in range(10)]
+    rows = [(seq, "ADD", "s", kind, member) for seq, (kind, member) in enumerate(members, 1)]
+    events = spark.createDataFrame(rows, "seq long, action string, share_name string, kind string, member string")
+    changes = entitlements.share_audit(events, 0, 20)
+    assert changes.rdd.getNumPartitions() == 11
+    assert {tuple(r) for r in changes.collect()} == {(f"r{i}", f"t{j}", "gained") for i in range(10) for j in range(10)}
