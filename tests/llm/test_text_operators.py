@@ -41,6 +41,12 @@ def test_sure_predictions_that_fail_are_coded():
     assert (range_coder.decode(range_coder.encode(ids, 5000)) == ids).all()
 
 
+def test_segments_keep_their_format():
+    """Token files written earlier stay readable: the same ids give the same coded blocks."""
+    n = np.arange(20_000, dtype=np.uint32)
+    assert zlib.crc32(range_coder.encode(n * n % 977 % (1 + n % 300))[-9000:]) == 3409231648
+
+
 def test_damaged_blocks_are_noticed():
     data = bytearray(range_coder.encode(np.arange(5000, dtype=np.uint32) % 700))
     data[-2000] ^= 0xFF
